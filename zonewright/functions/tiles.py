@@ -1,106 +1,111 @@
-"""The step of DBSCAN that runs inside a task: clustering the points of one tile."""
+"""The step of DBSCAN that runs inside a task: clustering the bounded points of one tile."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField
 
-from zonewright.functions.arrays import CHUNK_DISTANCES, expand_ranges, lists, matrix, merge_sets
+from zonewright.functions.arrays import CHUNK_DISTANCES, expand_ranges, lists, merge_sets
 
 # A cell's side in radii. It is just under 1/sqrt(2), so that the cell's diagonal is within the radius.
 CELL_SIDE = 0.7
 # A point's neighbours lie at most this many cells away, and their own neighbours within the margin.
 REACH_CELLS = 2
 MARGIN_CELLS = 3
-# A tile's side. Tile (0, 0) is centred on the origin, where most of a z-scored data set lies.
-TILE_CELLS = 32
 # Dense cells are first compared on this many points each, which links nearly all that can be linked.
 QUICK_POINTS = 4
 
+WHOLE_RESULT = (StructField("_core", BooleanType()), StructField("_number", LongType()))
 TILE_RESULT = (
-    StructField("_owned", BooleanType()),
     StructField("_core", BooleanType()),
-    StructField("_shared", BooleanType()),
-    StructField("_first_in_cell", BooleanType()),
+    StructField("_anchor", BooleanType()),
     StructField("_fragments", ArrayType(LongType())),
 )
 
+_NO_ID = np.iinfo(np.int64).max
 
-def cluster_tile(keep: list[str], tile: pa.Table) -> pa.Table:
-    """Find the cores of one tile and link them into fragments, each named by its smallest core id.
 
-    Returns the columns `keep` of the points that the tile owns and of the `_shared` cores near its edge,
-    which the next tile reports too. `_fragments` lists the fragments with a core within the radius.
+def cluster_whole(keep: list[str], points: pa.Table) -> pa.Table:
+    """Cluster a data set that is a single tile, so that its fragments are its clusters.
+
+    Returns the columns `keep`, `_core`, and the cluster's `_number`, which is null for noise.
+    """
+    grid = _Grid(points)
+    point, fragment = grid.fragments()
+    numbers = np.full(len(points), _NO_ID)
+    np.minimum.at(numbers, point, np.unique(fragment, return_inverse=True)[1])
+    return _extended(grid.points.select(keep), WHOLE_RESULT, grid.core, pa.array(numbers, mask=numbers == _NO_ID))
+
+
+def cluster_tile(keep: list[str], points: pa.Table) -> pa.Table:
+    """Cluster one of a data set's tiles, with its margin.
+
+    Returns the columns `keep`, `_core`, and the `_fragments` that have a core within the radius. Every
+    tile that sees a cell picks the same of its cores as `_anchor`: the first if it is dense, else all.
     """
-    tile = tile.sort_by([("_cell_x", "ascending"), ("_cell_y", "ascending"), ("id", "ascending")])
-    cells = _Cells(tile)
-    min_samples = tile["_min_samples"][0].as_py()
-    dense = (cells.sizes >= min_samples) | tile["_stand_in"].to_numpy()[cells.starts]
-    here, there = cells.nearby_pairs()
-
-    # All points of a dense cell are core. The others count their neighbours.
-    point, cell, n_close = cells.contacts(here[~dense[here]], there[~dense[here]])
-    core = dense[cells.of_point] | (np.bincount(point, n_close, len(tile)) >= min_samples)
-    both_sparse = ~dense[here] & ~dense[there] & (np.bincount(cells.of_point, core) > 0)[there]
-    sparse_point, sparse_cell, _ = cells.contacts(here[both_sparse], there[both_sparse], counted=core)
-    point, cell = np.r_[point[dense[cell]], sparse_point], np.r_[cell[dense[cell]], sparse_cell]
-
-    # The cores of a cell are neighbours, so it is cells that are linked.
-    roots = merge_sets(np.arange(len(dense)), cells.of_point[point[core[point]]], cell[core[point]])
-    for limit in (QUICK_POINTS, len(tile)):
-        apart = dense[here] & dense[there] & (here < there) & (roots[here] != roots[there])
-        dense_point, dense_cell, _ = cells.contacts(here[apart], there[apart], limit=limit)
-        roots = merge_sets(roots, cells.of_point[dense_point], dense_cell)
-    names = np.full(len(roots), np.iinfo(np.int64).max)
-    np.minimum.at(names, roots[cells.of_point[core]], tile["id"].to_numpy()[core])
-
-    point, cell = np.r_[np.flatnonzero(core), point[~core[point]]], np.r_[cells.of_point[core], cell[~core[point]]]
-    point, root = np.divmod(np.unique(point * len(roots) + roots[cell]), len(roots))
-    first_in_cell = np.diff(cells.of_point, prepend=-1) > 0
-    near_edge = (cells.inset >= -REACH_CELLS) & (cells.inset < REACH_CELLS)
-    owned, shared = cells.inset >= 0, core & near_edge & (first_in_cell | ~dense[cells.of_point])
-    added = [owned, core, shared, first_in_cell, lists(point, names[root], len(tile))]
-    result = pa.table([*tile.select(keep).columns, *added], [*keep, *(field.name for field in TILE_RESULT)])
-    return result.filter(owned | shared)
-
-
-class _Cells:
-    """The occupied cells of a tile whose points are sorted by cell."""
-
-    WIDTH = TILE_CELLS + 2 * (MARGIN_CELLS + REACH_CELLS)
-
-    def __init__(self, tile: pa.Table) -> None:
-        column, row = (
-            tile[f"_cell_{axis}"].to_numpy() - tile[f"_tile_{axis}"][0].as_py() * TILE_CELLS + TILE_CELLS // 2
-            for axis in "xy"
-        )
-        # Whole cells between each point and the tile's edge; negative in the margin.
-        self.inset = np.minimum(np.minimum(column, row), TILE_CELLS - 1 - np.maximum(column, row))
-        self.codes, self.starts, self.of_point, self.sizes = np.unique(
-            column * self.WIDTH + row, return_index=True, return_inverse=True, return_counts=True
-        )
-        self.x, self.y = np.ascontiguousarray(matrix(tile["vector"])[:, :2].T)
-        self.squared_radius = np.square(tile["_eps"][0].as_py())
-
-    def nearby_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ordered pairs of cells that can hold neighbours, each cell with itself included."""
-        steps = np.arange(-REACH_CELLS, REACH_CELLS + 1)
-        middles = (self.codes[:, None] + steps * self.WIDTH).ravel()
-        first = np.searchsorted(self.codes, middles - REACH_CELLS)
-        strip, there = expand_ranges(first, np.searchsorted(self.codes, middles + REACH_CELLS + 1) - first)
-        return strip // len(steps), there
-
-    def contacts(
-        self, here: np.ndarray, there: np.ndarray, counted: np.ndarray | None = None, limit: int | None = None
+    grid = _Grid(points)
+    anchor = grid.core & ~grid.dense[grid.cell_of]
+    anchor[grid.starts[grid.dense]] = True
+    return _extended(grid.points.select(keep), TILE_RESULT, grid.core, anchor, lists(*grid.fragments(), len(points)))
+
+
+def _extended(table: pa.Table, fields: tuple[StructField, ...], *columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table([*table.columns, *columns], [*table.column_names, *(field.name for field in fields)])
+
+
+class _Grid:
+    """Points sorted into their occupied cells, with the `dense` cells and the `core` points."""
+
+    def __init__(self, points: pa.Table) -> None:
+        column, row = (_without_wide_gaps(points[name].to_numpy()) for name in ("_cell_x", "_cell_y"))
+        width = row.max() + 2 * REACH_CELLS + 1
+        codes, cell_of, self.sizes = np.unique(column * width + row, return_inverse=True, return_counts=True)
+        order = np.lexsort((points["id"].to_numpy(), cell_of))
+        self.points, self.cell_of, self.starts = points.take(order), cell_of[order], np.cumsum(self.sizes) - self.sizes
+        self.x, self.y = (pc.list_element(self.points["vector"], axis).to_numpy() for axis in (0, 1))
+        self.squared_radius = np.square(points["_eps"][0].as_py())
+        self.here, self.there = _cells_in_reach(codes, width)
+
+        # All points of a dense cell are core. The others count their neighbours.
+        min_samples = points["_min_samples"][0].as_py()
+        self.dense = (self.sizes >= min_samples) | self.points["_stand_in"].to_numpy()[self.starts]
+        point, cell, n_close = self._contacts(~self.dense[self.here])
+        self.core = self.dense[self.cell_of] | (np.bincount(point, n_close, len(points)) >= min_samples)
+        self.dense_contacts = point[self.dense[cell]], cell[self.dense[cell]]
+
+    def fragments(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a fragment with a core in its range. A fragment is named by its smallest core id."""
+        here, there, dense, core, cell_of = self.here, self.there, self.dense, self.core, self.cell_of
+        has_core = np.bincount(cell_of, core) > 0
+        sparse_contacts = self._contacts(~dense[here] & ~dense[there] & has_core[there], counted=core)
+        point, cell = map(np.concatenate, zip(self.dense_contacts, sparse_contacts))
+
+        # The cores of a cell are neighbours, so it is cells that are linked.
+        roots = merge_sets(np.arange(len(dense)), cell_of[point[core[point]]], cell[core[point]])
+        for limit in (QUICK_POINTS, None):
+            apart = dense[here] & dense[there] & (here < there) & (roots[here] != roots[there])
+            dense_point, dense_cell, _ = self._contacts(apart, limit=limit)
+            roots = merge_sets(roots, cell_of[dense_point], dense_cell)
+        names = np.full(len(roots), _NO_ID)
+        np.minimum.at(names, roots[cell_of[core]], self.points["id"].to_numpy()[core])
+
+        border = ~core[point]
+        point, cell = np.r_[np.flatnonzero(core), point[border]], np.r_[cell_of[core], cell[border]]
+        point, root = np.divmod(np.unique(point * len(roots) + roots[cell]), len(roots))
+        return point, names[root]
+
+    def _contacts(
+        self, chosen: np.ndarray, counted: np.ndarray | None = None, limit: int | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For pairs of cells, the points here with neighbours there: point, other cell and how many.
+        """For the chosen pairs of cells, the points here with neighbours there: point, cell and how many.
 
         Only `counted` points count as neighbours, and only the first `limit` points of a cell take part.
         """
         sizes = self.sizes if limit is None else np.minimum(self.sizes, limit)
-        pair, point = expand_ranges(self.starts[here], sizes[here])
-        cell = there[pair]
+        pair, point = expand_ranges(self.starts[self.here[chosen]], sizes[self.here[chosen]])
+        cell = self.there[chosen][pair]
         n_close = np.zeros(len(point), np.int64)
-        step = max(1, CHUNK_DISTANCES // sizes.max())
+        step = max(1, CHUNK_DISTANCES // sizes[cell].max(initial=1))
         for start in range(0, len(point), step):
             points, cells = point[start : start + step], cell[start : start + step]
             entry, other = expand_ranges(self.starts[cells], sizes[cells])
@@ -110,3 +115,18 @@ class _Cells:
                 close &= counted[other]
             n_close[start : start + step] = np.bincount(entry[close], minlength=len(points))
         return point[n_close > 0], cell[n_close > 0], n_close[n_close > 0]
+
+
+def _without_wide_gaps(cells: np.ndarray) -> np.ndarray:
+    """Renumber cells along one axis from 0, closing up the gaps that no point can reach across."""
+    distinct, place = np.unique(cells, return_inverse=True)
+    return np.cumsum(np.minimum(np.diff(distinct, prepend=distinct[0]), REACH_CELLS + 1))[place]
+
+
+def _cells_in_reach(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ordered pairs of cells that can hold neighbours, each cell with itself included."""
+    steps = np.arange(-REACH_CELLS, REACH_CELLS + 1)
+    middles = (codes[:, None] + steps * width).ravel()
+    first = np.searchsorted(codes, middles - REACH_CELLS)
+    strip, there = expand_ranges(first, np.searchsorted(codes, middles + REACH_CELLS + 1) - first)
+    return strip // len(steps), there

@@ -1,26 +1,29 @@
-"""The distance-weighted vote of a row's neighbours, as SQL.
+"""The distance-weighted vote of a row's neighbours, as SQL over arrays that are sorted by distance."""
 
-Each function takes an array of structs with `distance` and `label`, sorted by distance.
-"""
 
+def vote_weights(distances: str) -> str:
+    """Each voter's weight, 1/distance. If any voter is at distance 0, only those count, and equally."""
+    return f"""IF(get({distances}, 0) = 0,
+        transform({distances}, distance -> IF(distance = 0, 1D, 0D)),
+        transform({distances}, distance -> 1 / distance))"""
 
-def tally(neighbours: str) -> str:
-    """One struct per label: `label`, `n_voters` and `weight`.
 
-    A voter weighs 1/distance. If any voter is at distance 0, only those count, and equally.
-    """
-    weight = f"IF(get({neighbours}, 0).distance = 0, IF(voter.distance = 0, 1D, 0D), 1 / voter.distance)"
-    return f"""transform(array_distinct({neighbours}.label), choice -> named_struct(
-        'label', choice,
-        'n_voters', size({neighbours}) - size(array_remove({neighbours}.label, choice)),
-        'weight', aggregate({neighbours}, 0D, (sum, voter) -> sum + IF(voter.label = choice, {weight}, 0D))))"""
+def weight_of(label: str, labels: str, weights: str) -> str:
+    """The total weight of the voters that hold one label."""
+    return total(f"zip_with({labels}, {weights}, (held, weight) -> IF(held = {label}, weight, 0D))")
 
 
-def winner(votes: str) -> str:
-    """The label of a tally with the most weight, ties going to the smallest; null without voters."""
-    return f"array_min(transform({votes}, vote -> struct(-vote.weight AS lack, vote.label AS label))).label"
+def total(weights: str) -> str:
+    """The sum of the weights."""
+    return f"aggregate({weights}, 0D, (sum, part) -> sum + part)"
 
 
-def total_weight(votes: str) -> str:
-    """The weight of all voters in a tally."""
-    return f"aggregate({votes}.weight, 0D, (sum, weight) -> sum + weight)"
+def outcome(labels: str, weights: str) -> str:
+    """A struct of the `predicted` label, the heaviest with ties going to the smallest, and its `vote_share`."""
+    ranking = f"struct(-{weight_of('choice', labels, weights)} AS lack, choice AS label)"
+    best = f"array_min(transform(array_distinct({labels}), choice -> {ranking}))"
+    share = f"try_divide(-best.lack, {total(weights)})"
+    # Higher-order functions are interpreted, so the common unanimous vote is spared them.
+    return f"""IF(array_min({labels}) = array_max({labels}),
+        struct({labels}[0] AS predicted, 1D AS vote_share),
+        transform(array({best}), best -> struct(best.label AS predicted, {share} AS vote_share))[0])"""

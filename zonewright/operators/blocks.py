@@ -21,9 +21,6 @@ from zonewright.functions.expressions import derive, summarize
 from zonewright.operators.skew import Lookup, apply_to_blocks, apply_to_groups, large_groups
 from zonewright.scratch import checkpoint
 
-# Boxes prune less as dimensions grow, so wider vectors get larger blocks and their queries fewer copies.
-BLOCK_ROWS_PER_DIMENSION = 2048
-MAX_BLOCK_ROWS = 32_768
 QUERY_SLICE_ROWS = 8192
 
 MAX_HALVINGS = 7
@@ -52,6 +49,7 @@ class Blocks:
         points: The points. They are read several times, so they should be cheap to recompute.
         by: The columns that tell data sets apart.
         dimensions: The length of every vector.
+        block_rows: The most rows in a block.
         merge_copies: Reduces each set of equal vectors, which no cut can part, to a few rows. It is
             given the points of oversized blocks and the columns that identify a set.
         weight: SQL for how many points a row stands for.
@@ -62,14 +60,15 @@ class Blocks:
         points: DataFrame,
         by: Sequence[str],
         dimensions: int,
+        block_rows: int,
         merge_copies: Callable[[DataFrame, list[str]], DataFrame],
         weight: str = "1",
-        least_rows: int = 1,
     ) -> None:
+        self.by = list(by)
         self.keys = [*by, "block"]
         self.dimensions = dimensions
         self.levels: list[Level] = []
-        self.block_rows = max(min(BLOCK_ROWS_PER_DIMENSION * dimensions, MAX_BLOCK_ROWS), least_rows)
+        self.block_rows = block_rows
 
         finished = []
         pending = self.at_root(points)
@@ -90,11 +89,10 @@ class Blocks:
             oversized = large_groups(pending, self.keys, self.block_rows)
         self.points = reduce(DataFrame.unionByName, [*finished, pending])
 
-    @staticmethod
-    def at_root(rows: DataFrame) -> DataFrame:
+    def at_root(self, rows: DataFrame) -> DataFrame:
         """Put rows into the `block` that stands for their whole data set."""
-        # A constant name would be folded away, and leave the joins of a single data set without a key.
-        return derive(rows, block="string(size(vector))")
+        # Spark folds a literal away, which would leave the joins of a lone data set without any key.
+        return derive(rows, block="''" if self.by else "string(size(vector))")
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Put each query into the `block` that a point with its vector would be in."""
@@ -117,10 +115,14 @@ class Blocks:
         ).select(*queries.columns, "part", "part_weight", "nearest", "farthest")
 
     def visit(
-        self, queries: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+        self,
+        queries: DataFrame,
+        identity: Sequence[str],
+        task: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
     ) -> DataFrame:
         """Call `task` with the queries in each block, a bounded slice at a time, and that block's points."""
-        return apply_to_blocks(queries, self.points, self.keys, task, schema, QUERY_SLICE_ROWS)
+        return apply_to_blocks(queries, self.points, self.keys, identity, task, schema, QUERY_SLICE_ROWS)
 
     def _learn_cuts(self, points: DataFrame) -> Lookup:
         sample = points.where(f"{uniform(len(self.levels), 'cuts', 'id')} * group_rows < {SAMPLE_ROWS}")

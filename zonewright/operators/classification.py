@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import array_of, derive, quoted, summarize
-from zonewright.functions.voting import tally, total_weight, winner
+from zonewright.functions.expressions import array_of, as_numbers, derive, quoted, summarize
+from zonewright.functions.voting import outcome, total, vote_weights, weight_of
 from zonewright.operators.neighbours import NeighbourIndex
 from zonewright.operators.scaling import Scaler
 from zonewright.operators.skew import Lookup
@@ -14,19 +14,41 @@ from zonewright.operators.skew import Lookup
 def with_votes(found: DataFrame, k: int | str) -> DataFrame:
     """Replace `neighbours` by the outcome of the vote of the first `k`, a number or SQL for one.
 
-    Adds the tally as `votes`, the `predicted` label, and its fraction of all weight as `vote_share`.
-    All three are null for a row with fewer than `k` neighbours.
+    That is the `predicted` label and its fraction of all weight, `vote_share`. Both are null for a row
+    with fewer than `k` neighbours.
     """
-    voters = derive(found, neighbours=f"IF(size(neighbours) >= {k}, slice(neighbours, 1, {k}), NULL)")
-    tallied = derive(voters, votes=tally("neighbours")).drop("neighbours")
+    return _decided(_ballots(found, k))
+
+
+def with_votes_up_to(found: DataFrame) -> DataFrame:
+    """One row per query and `k` up to its number of `neighbours`, with the vote of that many."""
+    ballots = _ballots(found.where("size(neighbours) > 0"), "size(neighbours)")
+    ballots = derive(ballots, k="explode(sequence(1, size(_labels)))")
+    return _decided(derive(ballots, _labels="slice(_labels, 1, k)", _weights="slice(_weights, 1, k)"))
+
+
+def vote_tallies(found: DataFrame, k: int | str) -> DataFrame:
+    """One row per query and `voted` label, with its `n_voters`, its `vote_share`, and whether it `is_winner`."""
+    ballots = derive(_ballots(found, k), _winner=f"{outcome('_labels', '_weights')}.predicted")
     return derive(
-        tallied, predicted=winner("votes"), vote_share=f"try_divide(array_max(votes.weight), {total_weight('votes')})"
+        derive(ballots, voted="explode(array_distinct(_labels))"),
+        n_voters="size(_labels) - size(array_remove(_labels, voted))",
+        vote_share=f"try_divide({weight_of('voted', '_labels', '_weights')}, {total('_weights')})",
+        is_winner="voted = _winner",
+    ).drop("_labels", "_weights", "_winner")
+
+
+def _ballots(found: DataFrame, k: int | str) -> DataFrame:
+    voters = f"IF(size(neighbours) >= {k}, {k}, 0)"
+    arrays = derive(
+        found, _labels=f"slice(neighbours.label, 1, {voters})", _distances=f"slice(neighbours.distance, 1, {voters})"
     )
+    return derive(arrays, _weights=vote_weights("_distances")).drop("neighbours", "_distances")
 
 
-def with_votes_up_to(found: DataFrame, max_k: int) -> DataFrame:
-    """One row per query and `k` from 1 to `max_k`, with the label `predicted` by that many voters."""
-    return with_votes(derive(found, k=f"explode(sequence(1, {max_k}))"), "k").drop("votes", "vote_share")
+def _decided(ballots: DataFrame) -> DataFrame:
+    # As a generator's output, the vote is not copied into later filters and counted again there.
+    return ballots.selectExpr("*", f"inline(array({outcome('_labels', '_weights')}))").drop("_labels", "_weights")
 
 
 def knn_classify(
@@ -38,7 +60,7 @@ def knn_classify(
     neither does the row that has the query's own `id`.
     """
     voters = training.where("label IS NOT NULL").select(*by, "id", "vector", "label")
-    return with_votes(NeighbourIndex(voters, k, dimensions, by).search(queries, others_only), k).drop("votes")
+    return with_votes(NeighbourIndex(voters, k, dimensions, by).search(queries, others_only), k)
 
 
 def cross_validate_class_means(
@@ -49,14 +71,19 @@ def cross_validate_class_means(
     `frame` has an int `fold` from 0 to `n_folds` - 1. Scaling is fitted on the other folds too, and a gap
     counts as their mean. Returns `keep`, `fold`, the label and `predicted`, null if the others are empty.
     """
-    training = derive(frame, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
+    training = as_numbers(frame, features, ["fold", label])
+    training = derive(training, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
     scaler = Scaler.fit(training, features, ["fold"])
+    # A class's mean z-score is that of its present values, shrunk by its share of gaps.
     means = summarize(
-        scaler.vectors(training, "fold", f"{quoted(label)} AS label"),
-        ["fold", "label"],
-        centre=array_of(f"avg(vector[{axis}])" for axis in range(len(features))),
+        training,
+        ["fold", label],
+        _present=array_of(f"count({quoted(name)}) / count(*)" for name in features),
+        **{name: f"avg({quoted(name)})" for name in features},
     )
-    classes = Lookup(summarize(means, ["fold"], classes="collect_list(struct(label, centre))"), ["fold"])
+    centres = scaler.vectors(means, "fold", "_present", f"{quoted(label)} AS label")
+    centres = derive(centres, centre="zip_with(vector, _present, (score, share) -> score * share)")
+    classes = Lookup(summarize(centres, ["fold"], classes="collect_list(struct(label, centre))"), ["fold"])
     held_out = scaler.vectors(frame, *map(quoted, [*keep, "fold", label]), how="left")
     gap = "aggregate(zip_with(vector, class.centre, (a, b) -> pow(a - b, 2)), 0D, (sum, part) -> sum + part)"
     nearest = f"array_min(transform(classes, class -> struct({gap} AS gap, class.label AS label))).label"

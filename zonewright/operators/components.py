@@ -9,33 +9,39 @@ from pyspark.sql import DataFrame
 
 from zonewright.functions.arrays import merge_sets
 from zonewright.functions.expressions import summarize
+from zonewright.operators.ranking import with_position
 from zonewright.operators.skew import Lookup, apply_to_groups, large_groups
-from zonewright.scratch import output_folder
+from zonewright.scratch import checkpoint, output_folder
 
 # The most edges of one graph that a single task resolves.
 TASK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Label every `node` of the undirected edges from `a` to `b` with its `component`'s smallest node.
+    """Label every `node` of the undirected edges from `a` to `b` with its `component`.
 
-    An edge from a node to itself lists a node that may have no other edge.
+    A graph's components are numbered from 0 in the order of their smallest nodes. An edge from a node to
+    itself lists a node that may have no other edge.
     """
     large = large_groups(edges, by, TASK_EDGES)
-    schema = edges.selectExpr(*by, "a AS node", "a AS component").schema
+    schema = edges.selectExpr(*by, "a AS node", "0L AS component").schema
     small = apply_to_groups(large.join(edges, "anti").groupBy(*by), partial(_resolve, list(by)), schema)
-    return small.unionByName(_contract_to_stars(large.join(edges, "semi"), by)) if large.rows else small
+    if not large.rows:
+        return small
+    stars = checkpoint(_contract_to_stars(large.join(edges, "semi"), by))
+    numbers = with_position(stars.where("node = root").drop("node"), ["root"], by, "component")
+    return small.unionByName(Lookup(numbers, [*by, "root"]).join(stars).drop("root"))
 
 
 def _resolve(by: list[str], edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.r_[edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     roots = merge_sets(np.arange(len(nodes)), *ends.reshape(2, -1))
     keys = {name: pa.repeat(edges[name][0], len(nodes)) for name in by}
-    return pa.table({**keys, "node": nodes, "component": nodes[roots]})
+    return pa.table({**keys, "node": nodes, "component": np.unique(roots, return_inverse=True)[1]})
 
 
 def _contract_to_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars are left.
+    """Each `node` with the smallest `root` it is linked to (large-star/small-star; Kiveris et al., SoCC 2014).
 
     Every edge points from a larger node `a` to a smaller node `b`. The number of steps grows with the
     logarithm of a component's size, not with the length of its chains.
@@ -48,7 +54,7 @@ def _contract_to_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         downward = _smallest_partners(links, by).join(links)
         links = _stored(downward.selectExpr(*by, "IF(b = smallest, a, b) AS a", "smallest AS b").distinct())
     nodes = edges.selectExpr(*by, "explode(array(a, b)) AS node").selectExpr("*", "node AS b")
-    return summarize(nodes.unionByName(links.withColumnRenamed("a", "node")), [*by, "node"], component="min(b)")
+    return summarize(nodes.unionByName(links.withColumnRenamed("a", "node")), [*by, "node"], root="min(b)")
 
 
 def _smallest_partners(links: DataFrame, by: Sequence[str]) -> Lookup:

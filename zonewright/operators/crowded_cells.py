@@ -48,7 +48,7 @@ def stand_ins(gridded: DataFrame, crowded: Lookup, by: Sequence[str]) -> DataFra
     doubtful = _doubtful_pairs(crowds, cells, by)
     if doubtful.rows:
         chosen = chosen.unionByName(_witnesses(derive(points, vector="array(x, y)"), doubtful, by))
-    return chosen.distinct().selectExpr(*cell, "id", "array(x, y) AS vector")
+    return chosen.distinct().selectExpr(*cell, "id", "array(x, y) AS vector", "true AS _stand_in")
 
 
 def _cells_around(cells: DataFrame) -> DataFrame:

@@ -5,24 +5,28 @@
 2. Cells form tiles. Each tile, with a margin of its neighbours' cells, is clustered in one task into
    fragments. Both the cells of a tile and the rows of a cell are bounded.
 3. Fragments that share a core point in a margin are joined by connected components, and numbered.
+
+A data set of at most `WHOLE_ROWS` points is a single tile, and so takes one shuffle and only step 2.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonewright.functions import tiles
 from zonewright.functions.expressions import derive, quoted, summarize
-from zonewright.functions.tiles import CELL_SIDE, MARGIN_CELLS, TILE_CELLS, TILE_RESULT, cluster_tile
 from zonewright.operators.components import connected_components
-from zonewright.operators.crowded_cells import CELL, find_crowded_cells, stand_ins
-from zonewright.operators.ranking import with_position
-from zonewright.operators.skew import Lookup, apply_to_groups, spread_groups
+from zonewright.operators.crowded_cells import CELL, SETTINGS, find_crowded_cells, stand_ins
+from zonewright.operators.skew import Lookup, apply_to_groups, large_groups, spread_groups
 from zonewright.schema import NOISE
 from zonewright.scratch import checkpoint
 
+WHOLE_ROWS = 16_384
+TILE_CELLS = 32
+
 
 def dbscan(points: DataFrame, eps: float | str, min_samples: int | str, by: Sequence[str] = ()) -> DataFrame:
     """Add `dbscan_cluster` and `point_kind` to points.
@@ -41,56 +45,65 @@ def dbscan(points: DataFrame, eps: float | str, min_samples: int | str, by: Sequ
     """
     gridded = derive(
         points.withColumns({"_eps": _setting(eps).cast("double"), "_min_samples": _setting(min_samples)}),
-        _cell_x=f"floor(vector[0] / (_eps * {CELL_SIDE}D))",
-        _cell_y=f"floor(vector[1] / (_eps * {CELL_SIDE}D))",
+        _cell_x=f"floor(vector[0] / (_eps * {tiles.CELL_SIDE}D))",
+        _cell_y=f"floor(vector[1] / (_eps * {tiles.CELL_SIDE}D))",
+        _stand_in="false",
     )
-    crowded = find_crowded_cells(gridded, by)
-    members = derive(crowded.join(gridded, "anti"), _stand_in="false")
-    if crowded.rows:
-        deputies = derive(stand_ins(gridded, crowded, by), _stand_in="true")
-        members = members.unionByName(deputies, allowMissingColumns=True)
-
-    tiles = checkpoint(_cluster_tiles(members, by))
-    numbered = _cluster_numbers(tiles, by).join(tiles.where("_owned"), "left")
-    columns = [quoted(name) for name in points.columns]
-    clustered = numbered.where("NOT _stand_in").selectExpr(
-        *columns,
+    large = large_groups(points, by, WHOLE_ROWS)
+    parts = _cluster_in_tiles(large.join(gridded, "semi"), by) if large.rows else []
+    if by or not large.rows:
+        small = spread_groups(large.join(gridded, "anti"), by)
+        schema = StructType([*points.schema, *tiles.WHOLE_RESULT])
+        parts.append(checkpoint(apply_to_groups(small, partial(tiles.cluster_whole, points.columns), schema)))
+
+    results = (
+        *map(quoted, points.columns),
         f"coalesce(_number, {NOISE}) AS dbscan_cluster",
         "CASE WHEN _core THEN 'core' WHEN _number IS NULL THEN 'noise' ELSE 'border' END AS point_kind",
     )
-    if not crowded.rows:
-        return clustered
-    cells = Lookup(numbered.where("_stand_in AND _first_in_cell").select(*by, *CELL, "_number"), [*by, *CELL])
-    crowds = cells.join(gridded).selectExpr(*columns, "_number AS dbscan_cluster", "'core' AS point_kind")
-    return clustered.unionByName(crowds)
+    return reduce(DataFrame.unionByName, (part.selectExpr(*results) for part in parts))
 
 
 def _setting(value: float | str) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def _cluster_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Send each point to its own tile and to those whose margin it is in, and cluster every tile."""
-    kept = members.drop("_eps", "_min_samples").schema
-    for axis in "xy":
-        first, last = (
-            f"floor((_cell_{axis} + {TILE_CELLS // 2 + shift}) / {TILE_CELLS})"
-            for shift in (-MARGIN_CELLS, MARGIN_CELLS)
-        )
-        members = derive(members, **{f"_tile_{axis}": f"explode(sequence({first}, {last}))"})
-    tiles = spread_groups(members, [*by, "_tile_x", "_tile_y"])
-    return apply_to_groups(tiles, partial(cluster_tile, kept.names), StructType([*kept, *TILE_RESULT]))
+def _cluster_in_tiles(gridded: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    """The points with `_core` and their cluster's `_number`: those of ordinary cells, and of crowded ones."""
+    crowded = find_crowded_cells(gridded, by)
+    members = crowded.join(gridded, "anti")
+    if crowded.rows:
+        members = members.unionByName(stand_ins(gridded, crowded, by), allowMissingColumns=True)
 
+    tiled = _in_tiles(members)
+    kept = tiled.drop(*SETTINGS, "_tile_x", "_tile_y").schema
+    groups = spread_groups(tiled, [*by, "_tile_x", "_tile_y"])
+    found = apply_to_groups(groups, partial(tiles.cluster_tile, kept.names), StructType([*kept, *tiles.TILE_RESULT]))
+    found = derive(found, _shared=f"_anchor AND _inset BETWEEN -{tiles.REACH_CELLS} AND {tiles.REACH_CELLS - 1}")
+    found = checkpoint(found.where("_inset >= 0 OR _shared"))
 
-def _cluster_numbers(tiles: DataFrame, by: Sequence[str]) -> Lookup:
+    numbered = _cluster_numbers(found, by).join(found.where("_inset >= 0"), "left")
+    if not crowded.rows:
+        return [numbered]
+    cells = Lookup(numbered.where("_stand_in AND _anchor").select(*by, *CELL, "_core", "_number"), [*by, *CELL])
+    return [numbered.where("NOT _stand_in"), cells.join(gridded)]
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """One row per point and tile that sees it. `_inset` counts the cells to the edge, negative in the margin."""
+    insets = []
+    for cell, tile in zip(CELL, ("_tile_x", "_tile_y")):
+        first, last = (f"floor(({cell} {sign} {tiles.MARGIN_CELLS}) / {TILE_CELLS})" for sign in "-+")
+        members = derive(members, **{tile: f"explode(sequence({first}, {last}))"})
+        insets += [f"{cell} - {tile} * {TILE_CELLS}", f"({tile} + 1) * {TILE_CELLS} - 1 - {cell}"]
+    return derive(members, _inset=f"least({', '.join(insets)})")
+
+
+def _cluster_numbers(found: DataFrame, by: Sequence[str]) -> Lookup:
     """The cluster `_number` of the points that touch each set of `_fragments`."""
     # A fragment is named after one of its core points, so fragments and shared points are nodes of one graph.
-    links = tiles.where("size(_fragments) > 0").selectExpr(*by, "_fragments", "IF(_shared, id, NULL) AS id")
+    links = found.selectExpr(*by, "_fragments", "explode(_fragments) AS node", "IF(_shared, id, NULL) AS shared")
     links = checkpoint(links.distinct())
-    edges = links.selectExpr(*by, "id", "explode(_fragments) AS a").selectExpr(*by, "a", "coalesce(id, a) AS b")
-    components = checkpoint(connected_components(edges, by))
-    numbers = with_position(components.where("node = component").drop("node"), ["component"], by, "_number")
-
-    touched = links.selectExpr(*by, "_fragments", "explode(_fragments) AS node").join(components, [*by, "node"])
-    first = summarize(touched, [*by, "_fragments"], component="min(component)")
-    return Lookup(Lookup(numbers, [*by, "component"]).join(first).drop("component"), [*by, "_fragments"])
+    components = connected_components(links.selectExpr(*by, "node AS a", "coalesce(shared, node) AS b"), by)
+    numbers = summarize(links.join(components, [*by, "node"]), [*by, "_fragments"], _number="min(component)")
+    return Lookup(numbers, [*by, "_fragments"])

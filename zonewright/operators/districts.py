@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewright.functions.expressions import derive, literal, melt, quoted, summarize
+from zonewright.functions.expressions import literal, melt, quoted, summarize
 from zonewright.operators.dbscan import dbscan
 from zonewright.operators.neighbours import NeighbourIndex
 from zonewright.operators.radius import in_squares
@@ -55,27 +55,23 @@ def majority_labels(clustered: DataFrame, label: str, by: Sequence[str] = ()) ->
     """Name each cluster by its commonest label, ties going to the smallest, or 'Zone_<number>' without any.
 
     Returns per cluster `zone_dbscan`, its rows as `n_areas`, those with a label as `n_votes`, and the
-    winner's share of those as `purity`.
+    winner's share of those as `purity`. Noise is 'Unclassified' and has no votes.
     """
     cluster = [*by, "dbscan_cluster"]
-    counts = summarize(only_clustered(clustered), [*cluster, label], n="count(*)")
-    labelled = f"FILTER (WHERE {quoted(label)} IS NOT NULL)"
+    counts = summarize(clustered, [*cluster, label], n="count(*)")
+    labelled = f"FILTER (WHERE {quoted(label)} IS NOT NULL AND {CLUSTERED})"
+    fallback = f"IF({CLUSTERED}, concat('Zone_', dbscan_cluster), {literal(UNCLASSIFIED)})"
     commonest = f"min_by({quoted(label)}, struct(-n, {quoted(label)})) {labelled}"
     return summarize(
         counts,
         cluster,
-        zone_dbscan=f"coalesce({commonest}, concat('Zone_', dbscan_cluster))",
+        zone_dbscan=f"coalesce({commonest}, {fallback})",
         n_areas="sum(n)",
         n_votes=f"coalesce(sum(n) {labelled}, 0)",
         purity=f"max(n) {labelled} / sum(n) {labelled}",
     )
 
 
-def with_cluster_names(clustered: DataFrame, names: Lookup) -> DataFrame:
-    """Pass each cluster's row of `names` to its members. Noise gets the `zone_dbscan` 'Unclassified'."""
-    return derive(names.join(clustered, "left"), zone_dbscan=f"coalesce(zone_dbscan, {literal(UNCLASSIFIED)})")
-
-
 def nearest_zones_by_traits(
     clustered: DataFrame,
     known: DataFrame,

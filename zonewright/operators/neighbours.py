@@ -8,20 +8,19 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from zonewright.functions.arrays import lists, matrix, places_in_runs, row_chunks
 from zonewright.functions.draws import random_bits
 from zonewright.functions.expressions import derive, summarize
+from zonewright.functions.nearest import search_block
 from zonewright.operators.blocks import Blocks, step_down
 from zonewright.operators.ranking import first_rows
 from zonewright.scratch import checkpoint
 
+BLOCK_ROWS = 16_384
 # Pruning errs on the side of visiting, so that rounding never hides a neighbour.
 BOUND_MARGIN = 1 + 1e-9
 CALIBRATION_QUERIES = 1000
@@ -43,7 +42,7 @@ class NeighbourIndex:
         self.k = k
         # Of equal vectors only the smallest ids can be found; one more serves a query that skips itself.
         first_copies = partial(first_rows, order=["id"], n=k + 1)
-        self._blocks = Blocks(points, by, dimensions, first_copies, least_rows=2 * (k + 1))
+        self._blocks = Blocks(points, by, dimensions, max(BLOCK_ROWS, 2 * (k + 1)), first_copies)
         carried = ["id", *(name for name in points.columns if name not in (*by, "id", "vector"))]
         fields = [StructField(name, points.schema[name].dataType) for name in carried]
         self._found = ArrayType(StructType([StructField("distance", DoubleType()), *fields]))
@@ -95,8 +94,8 @@ class NeighbourIndex:
 
     def _search_blocks(self, queries: DataFrame, keep: list[str], others_only: bool) -> DataFrame:
         schema = StructType([*(queries.schema[name] for name in keep), StructField("neighbours", self._found)])
-        task = partial(_search_block, self.k, others_only, keep, to_arrow_type(self._found))
-        return self._blocks.visit(queries, task, schema)
+        task = partial(search_block, self.k, others_only, keep, to_arrow_type(self._found))
+        return self._blocks.visit(queries, keep, task, schema)
 
     def _further_blocks(self, near: DataFrame, identity: list[str], reach: float | str) -> DataFrame:
         """One row per query and block, other than its home, that may hold one of its neighbours."""
@@ -130,58 +129,3 @@ def neighbour_rows(found: DataFrame, *keep: str) -> DataFrame:
     """One row per neighbour: the SQL expressions `keep`, `neighbour_no` from 1, `neighbour_id`, `distance`."""
     listed = found.selectExpr("*", "posexplode(neighbours) AS (place, neighbour)")
     return listed.selectExpr(*keep, "place + 1 AS neighbour_no", "neighbour.id AS neighbour_id", "neighbour.distance")
-
-
-def _search_block(
-    k: int, others_only: bool, keep: list[str], found_type: pa.ListType, queries: pa.Table, points: pa.Table
-) -> pa.Table:
-    """Find the nearest points of one block for a slice of queries."""
-    if not (len(queries) and len(points)):
-        return queries.select(keep).append_column("neighbours", pa.array([[]] * len(queries), found_type))
-    points = _without_surplus_copies(points.sort_by("id"), k + 1)
-    asked, stored, bounds = matrix(queries["vector"]), matrix(points["vector"]), queries["bound"].to_numpy()
-    query, point = _shortlist(asked, stored, k + others_only, bounds)
-    distance = np.sqrt(np.square(asked[query] - stored[point]).sum(axis=1))
-
-    wanted = distance <= bounds[query]
-    if others_only:
-        wanted &= queries["id"].to_numpy()[query] != points["id"].to_numpy()[point]
-    order = np.flatnonzero(wanted)[np.lexsort((distance[wanted], query[wanted]))]
-    best = order[places_in_runs(np.diff(query[order], prepend=-1) > 0) < k]
-
-    names = [field.name for field in found_type.value_type]
-    carried = (points[name].combine_chunks().take(point[best]) for name in names[1:])
-    found = pa.StructArray.from_arrays([pa.array(distance[best]), *carried], names)
-    return queries.select(keep).append_column("neighbours", lists(query[best], found, len(queries)))
-
-
-def _without_surplus_copies(points: pa.Table, n_copies: int) -> pa.Table:
-    """Drop the rows that follow `n_copies` others with the same vector, since they lose every tie."""
-    vectors = matrix(points["vector"])
-    order = np.argsort(vectors.sum(axis=1), kind="stable")
-    differs = np.r_[True, (vectors[order[1:]] != vectors[order[:-1]]).any(axis=1)]
-    return points.take(np.sort(order[places_in_runs(differs) < n_copies]))
-
-
-def _shortlist(asked: np.ndarray, stored: np.ndarray, k: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and point index that include every query's `k` nearest points within its bound.
-
-    A matrix product scores the points. It is fast but inexact, so the cut-off allows for its error.
-    """
-    centre = np.median(stored, axis=0)
-    asked, stored = asked - centre, stored - centre
-    offsets = np.square(asked).sum(axis=1)
-    left = np.c_[asked, np.ones(len(asked))]
-    right = np.ascontiguousarray(np.c_[-2 * stored, np.square(stored).sum(axis=1)].T)
-    # The k-th best among the winners of a few dozen lanes is a tight cut-off, and cheaper than a sort.
-    depth = max(1, len(stored) // max(128, 8 * k))
-    lanes = len(stored) // depth
-    place = min(k, lanes) - 1
-    hits = []
-    for chunk in row_chunks(len(asked), len(stored)):
-        scores = left[chunk] @ right
-        winners = scores[:, : depth * lanes].reshape(-1, depth, lanes).min(axis=1)
-        cutoff = np.minimum(np.partition(winners, place, axis=1)[:, place], bounds[chunk] ** 2 - offsets[chunk])
-        cutoff += 1e-12 * (np.abs(cutoff) + 2 * offsets[chunk])
-        hits.append(np.flatnonzero(scores <= cutoff[:, None]) + chunk.start * len(stored))
-    return np.divmod(np.concatenate(hits), len(stored))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewright.functions.expressions import array_of, literal, melt, nan_to_null, quoted, summarize
+from zonewright.functions.expressions import array_of, literal, melt, nan_to_null, quoted, summarize, with_blank_row
 from zonewright.operators.quantiles import sketched_quantiles
 
 # A sketch of 2^15 registers counts distinct values with a standard error of 0.6%.
@@ -15,7 +15,7 @@ DISTINCT_SKETCH_BITS = 15
 def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and `column_name`: the count, mean, sample deviation and range of its present values."""
     return summarize(
-        melt(frame, columns, by),
+        melt(frame if by else with_blank_row(frame), columns, by),
         [*by, "column_name"],
         n_values="count(value)",
         mean_value="avg(value)",
@@ -29,7 +29,7 @@ def sketch_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `column_name`, in one pass: exact `n_values`, and estimates of `n_distinct` and the quartiles."""
     distinct = f"hll_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS}) FILTER (WHERE value IS NOT NULL)"
     sketches = summarize(
-        melt(frame, columns),
+        melt(with_blank_row(frame), columns),
         ["column_name"],
         n_values="count(value)",
         n_distinct=f"least(hll_sketch_estimate({distinct}), count(value))",

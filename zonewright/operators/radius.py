@@ -19,6 +19,7 @@ from zonewright.session import task_count
 JOIN_SQUARE = 2
 LABEL_SQUARE = 256
 JOIN_SLICE_ROWS = 1024
+BLOCK_ROWS = 4096
 
 
 def radius_join(left: DataFrame, right: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +33,7 @@ def radius_join(left: DataFrame, right: DataFrame, radius: float, by: Sequence[s
     homes = in_squares(left, side).selectExpr(*square, f"struct({', '.join(map(quoted, left.columns))}) AS a")
     guests = in_squares(right, side, radius)
     guests = guests.selectExpr(*square, f"struct({', '.join(map(quoted, right.columns))}) AS b")
-    homes, guests, keys = slice_large_groups(homes, guests, square, JOIN_SLICE_ROWS)
+    homes, guests, keys = slice_large_groups(homes, guests, square, ["a"], JOIN_SLICE_ROWS)
     squared = "pow(a.vector[0] - b.vector[0], 2) + pow(a.vector[1] - b.vector[1], 2)"
     homes, guests = (rows.repartition(task_count(left), *keys) for rows in (homes, guests))
     pairs = homes.hint("shuffle_hash").join(guests, keys).where(f"{squared} <= {radius * radius}D")
@@ -51,7 +52,7 @@ def count_within(queries: DataFrame, points: DataFrame, radius: float, by: Seque
     """
     identity = [name for name in queries.columns if name != "vector"]
     points = points.selectExpr(*by, "id", "vector", "weight" if "weight" in points.columns else "1L AS weight")
-    blocks = Blocks(points, by, 2, partial(summarize, id="min(id)", weight="sum(weight)"), weight="weight")
+    blocks = Blocks(points, by, 2, BLOCK_ROWS, partial(summarize, id="min(id)", weight="sum(weight)"), weight="weight")
     limit = float(radius) * radius
 
     visits = blocks.at_root(queries)
@@ -62,7 +63,7 @@ def count_within(queries: DataFrame, points: DataFrame, radius: float, by: Seque
         visits = step_down(parts.where(f"farthest > {limit}D")).unionByName(level.boxes.join(visits, "anti"))
 
     schema = StructType([*(queries.schema[name] for name in identity), StructField("n_within", LongType())])
-    opened = blocks.visit(visits, partial(_count_block, limit, identity), schema)
+    opened = blocks.visit(visits, identity, partial(_count_block, limit, identity), schema)
     if not blocks.levels:
         return opened
     return summarize(reduce(DataFrame.unionByName, counts, opened), identity, n_within="sum(n_within)")

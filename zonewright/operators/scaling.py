@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import array_of, number, quoted, summarize
+from zonewright.functions.expressions import array_of, as_numbers, number, quoted, summarize
 from zonewright.operators.skew import Lookup
 from zonewright.schema import COORDINATES
 
@@ -27,11 +27,11 @@ class Scaler:
         """Measure the present values of each feature."""
         moments = {}
         for name in features:
-            value = number(name)
+            value = quoted(name)
             moments[f"mean_{name}"] = f"avg({value})"
             # The deviation of equal values need not come out as exactly 0, so their range decides.
             moments[f"std_{name}"] = f"IF(min({value}) < max({value}), stddev_pop({value}), NULL)"
-        return cls(summarize(frame, by, **moments), by)
+        return cls(summarize(as_numbers(frame, features, by), by, **moments), by)
 
     def z_scores(self, frame: DataFrame, *keep: str) -> DataFrame:
         """The SQL expressions `keep` and a column `z_<feature>` per feature, null for a missing value."""

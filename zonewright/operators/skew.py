@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from zonewright.functions.draws import uniform
 from zonewright.functions.expressions import derive, quoted, summarize
 from zonewright.scratch import measured_checkpoint
 from zonewright.session import task_count
@@ -16,6 +17,7 @@ BROADCAST_BYTES = 64 << 20
 JOIN_SLICE_ROWS = 1_000_000
 # Keys that a shuffled join spreads over several tasks. Any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 100_000
+COUNTED_PER_SLICE = 128
 
 
 class Lookup:
@@ -62,37 +64,41 @@ class Lookup:
         return frame if how in ("semi", "anti") else frame.withColumns(self._constants)
 
     def _join_salted(self, frame: DataFrame, how: str) -> DataFrame:
-        sizes = _groups_above(frame, self.keys, JOIN_SLICE_ROWS).orderBy(F.desc("group_rows"))
-        hot, found = measured_checkpoint(sizes.limit(HOT_KEYS), n_keys="count(*)")
+        by_size = _slice_counts(frame, self.keys, JOIN_SLICE_ROWS).orderBy(F.desc("_slices"))
+        hot, found = measured_checkpoint(by_size.limit(HOT_KEYS), n_keys="count(*)")
         if not found["n_keys"]:
             return frame.join(self.table, self.keys, how)
         frame, table = (side.join(F.broadcast(hot), self.keys, "left") for side in (frame, self.table))
         # Salting by input partition also spreads rows that are copies of one another.
-        frame, table = _salted(frame, table, JOIN_SLICE_ROWS, "spark_partition_id()")
-        return frame.join(table, [*self.keys, "slice"], how).drop("slice")
+        frame, table = _salted(frame, table, "spark_partition_id()")
+        return frame.join(table, [*self.keys, "_slice"], how).drop("_slice")
 
 
 def large_groups(frame: DataFrame, by: Sequence[str], limit: int) -> Lookup:
     """The groups with more than `limit` rows, each with its `group_rows`."""
-    return Lookup(_groups_above(frame, by, limit), by)
+    return Lookup(summarize(frame, by, group_rows="count(*)").where(f"group_rows > {limit}"), by)
 
 
 def slice_large_groups(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], slice_rows: int
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str], slice_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut each key's distinct `rows` into slices of about `slice_rows`, copying its `partners` to each.
+    """Cut each key's `rows` into slices of about `slice_rows`, copying its `partners` to each.
 
-    Returns both sides and the columns on which they now meet.
+    The columns `identity` tell a key's rows apart. Returns both sides and the columns on which they now meet.
     """
-    large = large_groups(rows, keys, slice_rows)
+    salt = ", ".join(map(quoted, identity))
+    # The sizes only decide the number of slices, so a count of a few rows per slice is close enough.
+    step = max(1, slice_rows // COUNTED_PER_SLICE)
+    counted = rows.where(f"{uniform(0, 'sizes', salt)} * {step} < 1")
+    large = Lookup(_slice_counts(counted, keys, slice_rows // step), keys)
     if not large.rows:
         return rows, partners, list(keys)
-    return *_salted(large.join(rows, "left"), large.join(partners, "left"), slice_rows, "*"), [*keys, "slice"]
+    return *_salted(large.join(rows, "left"), large.join(partners, "left"), salt), [*keys, "_slice"]
 
 
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by `keys` across all cores, however few bytes the groups hold."""
-    return frame.repartition(task_count(frame), *keys).groupBy(*keys)
+    return frame.repartition(task_count(frame), *keys).groupBy(*keys) if keys else frame.groupBy()
 
 
 def apply_to_groups(groups: GroupedData, task: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
@@ -109,26 +115,26 @@ def apply_to_blocks(
     queries: DataFrame,
     blocks: DataFrame,
     keys: Sequence[str],
+    identity: Sequence[str],
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     slice_rows: int,
 ) -> DataFrame:
     """Call `task` with a slice of each key's queries and that key's block, which the caller has bounded."""
-    queries, blocks, keys = slice_large_groups(queries, blocks, keys, slice_rows)
+    queries, blocks, keys = slice_large_groups(queries, blocks, keys, identity, slice_rows)
     # Fresh aliases keep the two sides apart when both come from one table.
     queries, blocks = (side.toDF(*side.columns) for side in (queries, blocks))
     return spread_groups(queries, keys).cogroup(spread_groups(blocks, keys)).applyInArrow(task, schema)
 
 
-def _groups_above(frame: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    return summarize(frame, by, group_rows="count(*)").where(f"group_rows > {limit}")
+def _slice_counts(frame: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    return summarize(frame, keys, _slices=f"ceil(count(*) / {slice_rows})").where("_slices > 1")
 
 
-def _salted(rows: DataFrame, partners: DataFrame, slice_rows: int, salt: str) -> tuple[DataFrame, DataFrame]:
-    n_slices = f"coalesce(ceil(group_rows / {slice_rows}), 1)"
+def _salted(rows: DataFrame, partners: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     return (
-        derive(rows, slice=f"pmod(xxhash64({salt}), {n_slices})").drop("group_rows"),
-        derive(partners, slice=f"explode(sequence(0L, {n_slices} - 1))").drop("group_rows"),
+        derive(rows, _slice=f"pmod(xxhash64({salt}), coalesce(_slices, 1))").drop("_slices"),
+        derive(partners, _slice="explode(sequence(0L, coalesce(_slices, 1) - 1))").drop("_slices"),
     )
 
 

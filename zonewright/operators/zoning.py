@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonewright.functions.expressions import derive, quoted, summarize
 from zonewright.operators.classification import with_votes
 from zonewright.operators.dbscan import dbscan
-from zonewright.operators.districts import CLUSTERED, majority_labels, with_cluster_names
+from zonewright.operators.districts import CLUSTERED, majority_labels
 from zonewright.operators.neighbours import NeighbourIndex
 from zonewright.operators.scaling import Scaler
 from zonewright.operators.skew import Lookup
@@ -62,10 +62,11 @@ class ZoneModel:
         self._max_k = figures["max_k"]
 
         clustered = dbscan(points, "eps", "min_samples", by).drop("eps", "min_samples", "point_kind")
-        names = Lookup(majority_labels(clustered, LABEL, by).drop("n_votes", "purity"), [*by, "dbscan_cluster"])
-        sizes = Lookup(summarize(names.table, by, n_clustered="sum(n_areas)"), by)
-        named = sizes.join(with_cluster_names(clustered, names).drop("n_areas"), "left")
-        self.areas = checkpoint(derive(named, n_clustered="coalesce(n_clustered, 0)"))
+        # Clusters keep a radius apart within a spread of 1, so even a huge data set has few of them.
+        n_clustered = F.sum(F.expr(f"IF({CLUSTERED}, n_areas, 0)")).over(Window.partitionBy(*by))
+        cluster = [*by, "dbscan_cluster"]
+        names = majority_labels(clustered, LABEL, by).select(*cluster, "zone_dbscan", n_clustered.alias("n_clustered"))
+        self.areas = checkpoint(Lookup(names, cluster).join(clustered))
 
     @property
     def training(self) -> DataFrame:
@@ -77,14 +78,14 @@ class ZoneModel:
     def _index(self) -> NeighbourIndex:
         return NeighbourIndex(self.training, self._max_k, len(self.features), self.by)
 
-    def vote(self, queries: DataFrame) -> DataFrame:
-        """Replace the scaled `vector` of queries that carry their `k` by the outcome of the vote."""
-        return with_votes(self._index.search(queries), "k")
+    @property
+    def undecided(self) -> DataFrame:
+        """The rows that are put to the vote: the noise of data sets with enough voters."""
+        return self.areas.where(f"NOT {CLUSTERED} AND n_clustered >= k")
 
-    def noise_votes(self) -> DataFrame:
-        """The noise rows of data sets with enough voters, with `votes`, `predicted` and `vote_share`."""
-        noise = self.areas.where(f"NOT {CLUSTERED} AND n_clustered >= k")
-        return self.vote(derive(noise, scaled="vector")).withColumnRenamed("scaled", "vector")
+    def with_voters(self, queries: DataFrame) -> DataFrame:
+        """Replace each query's scaled `vector` by its nearest voters, as `neighbours`."""
+        return self._index.search(queries)
 
     @cached_property
     def predicted(self) -> DataFrame:
@@ -94,7 +95,8 @@ class ZoneModel:
         """
         decided = self.areas.where(f"{CLUSTERED} OR n_clustered < k")
         decided = derive(decided, zone_knn="IF(n_clustered >= k, zone_dbscan, NULL)")
-        voted = self.noise_votes().selectExpr(*self.areas.columns, "predicted AS zone_knn")
+        voted = with_votes(self.with_voters(derive(self.undecided, scaled="vector")), "k")
+        voted = derive(voted, vector="scaled", zone_knn="predicted").select(*decided.columns)
         return decided.unionByName(checkpoint(voted))
 
     def classified(self) -> DataFrame:

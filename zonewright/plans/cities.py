@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewright.functions.voting import total_weight
 from zonewright.operators import views
 from zonewright.operators.charts import map_layers
+from zonewright.operators.classification import vote_tallies
 from zonewright.operators.cleaning import audit_columns, drop_uninformative, fill_medians, numeric_columns
 from zonewright.operators.zoning import ZoneModel
 from zonewright.plans.preparation import AREA_KEYS, CLEANED_COLUMNS, with_zone_medians
@@ -113,12 +113,6 @@ def classified_map_layers(spark: SparkSession, data_dir: str, settings: ZoneSett
 
 def boundary_area_votes(spark: SparkSession, data_dir: str, settings: ZoneSettings = DEFAULTS) -> DataFrame:
     """Show how the vote went for each noise area, so that planners can look into close calls."""
-    voted = fit_cities(read_table(spark, data_dir, "areas"), settings).noise_votes()
-    return voted.selectExpr("*", f"{total_weight('votes')} AS total", "inline(votes)").selectExpr(
-        "id AS area_id",
-        "label AS voted_zone",
-        *CITY,
-        "n_voters",
-        "weight / total AS vote_share",
-        "label = predicted AS is_winner",
-    )
+    model = fit_cities(read_table(spark, data_dir, "areas"), settings)
+    tallies = vote_tallies(model.with_voters(model.undecided.select(*CITY, "id", "vector")), settings.k)
+    return tallies.selectExpr("id AS area_id", "voted AS voted_zone", *CITY, "n_voters", "vote_share", "is_winner")

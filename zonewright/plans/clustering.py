@@ -83,8 +83,8 @@ def name_clusters_by_reviews(spark: SparkSession, data_dir: str, settings: ZoneS
     verdicts = latest_rows(reviews, ["area_id"], REVIEW_RECENCY).select("area_id", "reviewed_zone")
     clustered = cluster_city_areas(spark, data_dir, settings)
     names = districts.majority_labels(clustered.join(verdicts, "area_id", "left"), "reviewed_zone", CITY)
-    named = districts.with_cluster_names(clustered, Lookup(names, DISTRICT))
-    return named.selectExpr("area_id", *DISTRICT, "zone_dbscan AS zone_expert", "coalesce(n_votes, 0) AS n_votes")
+    named = Lookup(names, DISTRICT).join(clustered)
+    return named.selectExpr("area_id", *DISTRICT, "zone_dbscan AS zone_expert", "n_votes")
 
 
 def name_clusters_by_traits(spark: SparkSession, data_dir: str, settings: ZoneSettings = DEFAULTS) -> DataFrame:

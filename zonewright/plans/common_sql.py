@@ -18,7 +18,7 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
     return separator.join(template.replace("$", name) for name in names)
 
 
-PRESENT = "nullif($::DOUBLE, 'nan'::DOUBLE)"
+PRESENT = "(CASE WHEN NOT isnan($) THEN $::DOUBLE END)"
 ZONES = f"(VALUES {each('($)', [text(zone) for zone in MAIN_ZONES])})"
 
 

@@ -17,7 +17,8 @@ FROM pairs WHERE a.area_id < b.area_id"""
 
 OUTNUMBERED_AREAS = f"""WITH {_GROUND_PAIRS},
 counts AS (
-    SELECT a.area_id AS area_id, a.zone_type AS zone_type, b.zone_type AS label, count(*) AS n FROM pairs GROUP BY ALL)
+    SELECT a.area_id AS area_id, a.zone_type AS zone_type, b.zone_type AS label, count(*) AS n
+    FROM pairs WHERE a.zone_type || b.zone_type IS NOT NULL GROUP BY ALL)
 SELECT area_id, zone_type, first(label ORDER BY n DESC, label) AS local_zone, sum(n)::BIGINT AS n_neighbours,
     max(n) AS n_local, coalesce(max(n) FILTER (label = zone_type), 0) AS n_same
 FROM counts GROUP BY area_id, zone_type HAVING n_local > n_same"""

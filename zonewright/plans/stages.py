@@ -63,28 +63,32 @@ class CensusRun:
     def read(self, name: str, required: tuple[str, ...] = ()) -> DataFrame:
         """Read a handed-over file, check its columns, and restore those that cleaning dropped."""
         schema = StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in _HANDOVER_TYPES.items()))
-        report = self._column_report().collect()
+        report = self.column_report().collect()
         kept = [row.column_name for row in report if row.verdict == "kept"]
         rows = read_csv(self.spark, f"{self.folder}/{name}", schema, ["line_id", *kept, *required])
         dropped = {row.column_name: row.constant_value for row in report if row.verdict != "kept"}
         return rows.withColumns({name: F.lit(value).cast(CENSUS_FIELDS[name]) for name, value in dropped.items()})
 
-    def _column_report(self) -> DataFrame:
+    def column_report(self) -> DataFrame:
+        """What cleaning found out about each census field, as text."""
         required = ["column_name", "verdict", "constant_value"]
         return read_csv(self.spark, f"{self.folder}/column_report", StructType(), required)
 
-    def _clean(self) -> None:
-        clean_census_csv(self.spark, self.data_dir, self.folder)
 
-    def _classify(self) -> None:
-        write_classification(checkpoint(self.read("cleaned")), self._column_report(), self.folder, self.settings)
+def _clean(run: CensusRun) -> None:
+    clean_census_csv(run.spark, run.data_dir, run.folder)
 
-    def _evaluate(self) -> None:
-        classified = checkpoint(self.read("classified", RESULT_COLUMNS))
-        points = scaled_points(classified, "line_id", MODEL_FEATURES, keep=[LABEL, *RESULT_COLUMNS])
-        points = checkpoint(Lookup(cluster_counts(classified).select("n_clustered"), []).join(points))
-        tables = reports.evaluation_tables(classified, points, len(MODEL_FEATURES))
-        write_tables(self.spark, self.folder, tables, write_csv)
+
+def _classify(run: CensusRun) -> None:
+    write_classification(checkpoint(run.read("cleaned")), run.column_report(), run.folder, run.settings)
+
+
+def _evaluate(run: CensusRun) -> None:
+    classified = checkpoint(run.read("classified", RESULT_COLUMNS))
+    points = scaled_points(classified, "line_id", MODEL_FEATURES, keep=[LABEL, *RESULT_COLUMNS])
+    points = checkpoint(Lookup(cluster_counts(classified).select("n_clustered"), []).join(points))
+    tables = reports.evaluation_tables(classified, points, len(MODEL_FEATURES))
+    write_tables(run.spark, run.folder, tables, write_csv)
 
 
 @dataclass(frozen=True)
@@ -96,9 +100,9 @@ class Stage:
 
 
 STAGES = {
-    "clean": Stage(CensusRun._clean, ("cleaned", "column_report", "rejected_lines")),
-    "classify": Stage(CensusRun._classify, ("classified", "cluster_summary", "zone_counts")),
-    "evaluate": Stage(CensusRun._evaluate, ("evaluation_summary", "class_reports", "confusion_matrices", "voter_sweep")),
+    "clean": Stage(_clean, ("cleaned", "column_report", "rejected_lines")),
+    "classify": Stage(_classify, ("classified", "cluster_summary", "zone_counts")),
+    "evaluate": Stage(_evaluate, ("evaluation_summary", "class_reports", "confusion_matrices", "voter_sweep")),
 }
 
 
@@ -118,7 +122,7 @@ def run_census_stages(
     run = CensusRun(spark, data_dir, folder, settings)
     if stage is not None:
         run.run(stage)
-        return run._column_report()
+        return run.column_report()
     if "clean" in run.unfinished():
         run.run("clean")
     # Nothing but the folder carries over, so this is the same as a restart after cleaning.

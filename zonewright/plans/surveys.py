@@ -20,7 +20,7 @@ from zonewright.schema import (
     NUMERIC_COLUMNS,
     SURVEY_RECENCY,
 )
-from zonewright.scratch import checkpoint, output_folder
+from zonewright.scratch import output_folder
 from zonewright.session import run_together
 from zonewright.settings import DEFAULTS, ZoneSettings
 from zonewright.sources.csv_files import write_csv
@@ -51,8 +51,8 @@ def conform_survey_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_area_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each surveyed area's zone-prefixed code and the household count that its population implies."""
-    surveys = _distinct_surveys(spark, data_dir, "area_id", LABEL, "population", "avg_household_size", "household_count")
-    return surveys.select(
+    households = ("population", "avg_household_size", "household_count")
+    return _distinct_surveys(spark, data_dir, "area_id", LABEL, *households).select(
         "survey_id",
         area_code(F.col(LABEL), F.col("area_id")).alias("area_code"),
         truncated_ratio(F.col("population"), F.col("avg_household_size")).alias("implied_households"),

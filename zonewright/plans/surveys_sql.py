@@ -2,7 +2,7 @@
 
 from zonewright.plans.census_sql import MARKS
 from zonewright.plans.cities_sql import CITY_MODELS
-from zonewright.plans.common_sql import CLASSIFIED, PRESENT, each, median_filled, ranked_neighbours, scaled
+from zonewright.plans.common_sql import CLASSIFIED, each, median_filled, ranked_neighbours, scaled
 from zonewright.plans.prediction_sql import WINNERS
 from zonewright.schema import MEASURE_CEILINGS, MEASURE_DECIMALS, MEASURES, MODEL_FEATURES, NUMERIC_COLUMNS
 

@@ -114,7 +114,8 @@ def stream_review_confusion(
         recount(verdicts.read())
 
     reviews = read_stream(spark, data_dir, "zone_reviews").dropna(subset=["reviewed_zone"])
-    latest = summarize(reviews, ["area_id"], reviewed_zone=f"max_by(reviewed_zone, struct({', '.join(REVIEW_RECENCY)}))")
+    recency = f"struct({', '.join(REVIEW_RECENCY)})"
+    latest = summarize(reviews, ["area_id"], reviewed_zone=f"max_by(reviewed_zone, {recency})")
     run_batches(latest, f"{folder}/review_confusion_progress", update, every, "update")
     if not matrix.exists():
         recount(derive(recorded, reviewed_zone="string(NULL)"))
