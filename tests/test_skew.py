@@ -1,5 +1,7 @@
 """Lookups, slices and positions give plain results however the rows are spread."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +43,16 @@ def test_a_lookup_without_keys_becomes_constants(spark, skewed, capsys):
         Lookup(spark.range(2), []).join(skewed)
 
 
-def test_a_hot_key_is_cut_into_slices_that_each_get_its_partners(spark, skewed):
+def test_a_long_chain_of_lookups_keeps_a_short_size_estimate(skewed, capsys):
+    for _ in range(8):
+        skewed = Lookup(skewed.groupBy("key").count(), ["key"]).join(skewed).drop("count")
+    skewed.explain("cost")
+    assert max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out))) < 200
+
+
+@pytest.mark.parametrize("copies_per_task", [3, 256])
+def test_a_hot_key_is_cut_into_slices_that_each_get_its_partners(spark, skewed, monkeypatch, copies_per_task):
+    monkeypatch.setattr(skew, "COPIES_PER_TASK", copies_per_task)
     partners = spark.createDataFrame([(0, "hot"), (31, "cold")], "key long, tag string")
     sliced, copied, keys = slice_large_groups(skewed, partners, ["key"], ["id"], 30)
     assert max(size for *_, size in rows(sliced.groupBy(*keys).count())) < 60

@@ -13,7 +13,7 @@ from tests.support import column, rows
 from zonewright.functions import csv_text
 from zonewright.scratch import shared_folder
 from zonewright.sources import versions
-from zonewright.sources.csv_files import read_csv, write_csv
+from zonewright.sources.csv_files import read_csv, scan_csv, write_csv
 from zonewright.sources.versions import VersionedTable
 
 
@@ -83,11 +83,11 @@ def test_numbers_and_times_survive_csv_files_and_a_rerun_replaces_them(spark, tm
 def test_types_are_inferred_from_all_records(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b'whole,gappy,blank,text\r\n1,NA,,7\r\n 2 ,2,,"x, ""y"""\r\n')
-    frame = read_csv(spark, str(path), line_end=None)
+    frame = scan_csv(spark, str(path))
     assert [kind for _, kind in frame.dtypes] == ["bigint", "double", "double", "string"]
     assert rows(frame) == [(1, None, None, "7"), (2, 2.0, None, 'x, "y"')]
     with pytest.raises(ValueError, match="latitude"):
-        read_csv(spark, str(path), required=["latitude"])
+        read_csv(spark, str(path), frame.schema, required=["latitude"])
 
 
 def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypatch):

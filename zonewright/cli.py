@@ -64,6 +64,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the random draws"},
     "zones": {"nargs": "*", "help": "predicted zones to export"},
     "stage": {"choices": list(stages.STAGES), "help": "run only this stage"},
+    "line_breaks": {"action": "store_true", "help": "quoted fields may span lines"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
 }
 

@@ -11,7 +11,7 @@ from zonewright.functions.arrays import merge_sets
 from zonewright.functions.expressions import summarize
 from zonewright.operators.ranking import with_position
 from zonewright.operators.skew import Lookup, apply_to_groups, large_groups
-from zonewright.scratch import checkpoint, output_folder
+from zonewright.scratch import checkpoint
 
 # The most edges of one graph that a single task resolves.
 TASK_EDGES = 500_000
@@ -46,13 +46,13 @@ def _contract_to_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     Every edge points from a larger node `a` to a smaller node `b`. The number of steps grows with the
     logarithm of a component's size, not with the length of its chains.
     """
-    links = _stored(edges.where("a != b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    links = checkpoint(edges.where("a != b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct())
     while not _only_stars(links, by):
         upward = links.selectExpr(*by, "b AS a", "a AS larger")
         upward = _smallest_partners(links, by).join(upward, "left")
         links = upward.selectExpr(*by, "larger AS a", "coalesce(smallest, a) AS b")
         downward = _smallest_partners(links, by).join(links)
-        links = _stored(downward.selectExpr(*by, "IF(b = smallest, a, b) AS a", "smallest AS b").distinct())
+        links = checkpoint(downward.selectExpr(*by, "IF(b = smallest, a, b) AS a", "smallest AS b").distinct())
     nodes = edges.selectExpr(*by, "explode(array(a, b)) AS node").selectExpr("*", "node AS b")
     return summarize(nodes.unionByName(links.withColumnRenamed("a", "node")), [*by, "node"], root="min(b)")
 
@@ -65,10 +65,3 @@ def _only_stars(links: DataFrame, by: Sequence[str]) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = links.selectExpr(*by, "stack(2, a, true, b, false) AS (node, points_down)")
     return summarize(ends, [*by, "node"], busy="any(points_down) AND count(*) > 1").where("busy").isEmpty()
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    """Continue from a written table. A checkpoint would keep Spark's size estimate, which each join squares."""
-    path = output_folder(links.sparkSession, None)
-    links.write.parquet(path)
-    return links.sparkSession.read.schema(links.schema).parquet(path)

@@ -36,7 +36,7 @@ def radius_join(left: DataFrame, right: DataFrame, radius: float, by: Sequence[s
     homes, guests, keys = slice_large_groups(homes, guests, square, ["a"], JOIN_SLICE_ROWS)
     squared = "pow(a.vector[0] - b.vector[0], 2) + pow(a.vector[1] - b.vector[1], 2)"
     homes, guests = (rows.repartition(task_count(left), *keys) for rows in (homes, guests))
-    pairs = homes.hint("shuffle_hash").join(guests, keys).where(f"{squared} <= {radius * radius}D")
+    pairs = homes.join(guests, keys).where(f"{squared} <= {radius * radius}D")
     return pairs.selectExpr(*by, "a", "b", f"sqrt({squared}) AS distance")
 
 

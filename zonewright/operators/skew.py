@@ -10,14 +10,17 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from zonewright.functions.draws import uniform
 from zonewright.functions.expressions import derive, quoted, summarize
-from zonewright.scratch import measured_checkpoint
+from zonewright.scratch import measured_checkpoint, without_size_estimate
 from zonewright.session import task_count
 
 BROADCAST_BYTES = 64 << 20
 JOIN_SLICE_ROWS = 1_000_000
 # Keys that a shuffled join spreads over several tasks. Any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 100_000
+# A key's size only decides its number of slices, so counting this many rows per slice is close enough.
 COUNTED_PER_SLICE = 128
+# A row that is needed in more slices than this is copied in two steps, so that many tasks share the work.
+COPIES_PER_TASK = 256
 
 
 class Lookup:
@@ -28,19 +31,23 @@ class Lookup:
     values become constants.
 
     Attributes:
-        table: The checkpointed rows.
-        rows: How many there are.
+        rows: How many rows it has.
         figures: The values of the SQL aggregates given as further keyword arguments.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **figures: str) -> None:
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
         self.keys = list(keys)
-        self.table, self.figures = measured_checkpoint(
+        self._stored, self.figures = measured_checkpoint(
             table, n_rows="count(*)", n_bytes=f"coalesce(sum(16 + {row_bytes}), 0)", **figures
         )
         self.rows: int = self.figures["n_rows"]
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """The checkpointed rows."""
+        return without_size_estimate(self._stored)
+
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join `frame`, as the left side, to this table: 'inner', 'left', 'semi' or 'anti'."""
         if how == "anti" and not self.rows:
@@ -55,8 +62,8 @@ class Lookup:
     def _constants(self) -> dict[str, Column]:
         if self.rows > 1:
             raise ValueError("a lookup without keys can hold only one row")
-        row = self.table.first() or [None] * len(self.table.columns)
-        return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(self.table.schema, row)}
+        row = self._stored.first() or [None] * len(self._stored.columns)
+        return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(self._stored.schema, row)}
 
     def _join_constants(self, frame: DataFrame, how: str) -> DataFrame:
         if how == "anti" or (how != "left" and not self.rows):
@@ -64,13 +71,14 @@ class Lookup:
         return frame if how in ("semi", "anti") else frame.withColumns(self._constants)
 
     def _join_salted(self, frame: DataFrame, how: str) -> DataFrame:
-        by_size = _slice_counts(frame, self.keys, JOIN_SLICE_ROWS).orderBy(F.desc("_slices"))
-        hot, found = measured_checkpoint(by_size.limit(HOT_KEYS), n_keys="count(*)")
-        if not found["n_keys"]:
+        by_size = _slice_counts(frame, self.keys, "rand(0)", JOIN_SLICE_ROWS).orderBy(F.desc("_slices"))
+        hot, figures = measured_checkpoint(by_size.limit(HOT_KEYS), most="max(_slices)")
+        if figures["most"] is None:
             return frame.join(self.table, self.keys, how)
-        frame, table = (side.join(F.broadcast(hot), self.keys, "left") for side in (frame, self.table))
+        hot = F.broadcast(without_size_estimate(hot))
+        frame, table = (side.join(hot, self.keys, "left") for side in (frame, self.table))
         # Salting by input partition also spreads rows that are copies of one another.
-        frame, table = _salted(frame, table, "spark_partition_id()")
+        frame, table = _salted(frame, table, self.keys, "spark_partition_id()", figures["most"])
         return frame.join(table, [*self.keys, "_slice"], how).drop("_slice")
 
 
@@ -87,13 +95,11 @@ def slice_large_groups(
     The columns `identity` tell a key's rows apart. Returns both sides and the columns on which they now meet.
     """
     salt = ", ".join(map(quoted, identity))
-    # The sizes only decide the number of slices, so a count of a few rows per slice is close enough.
-    step = max(1, slice_rows // COUNTED_PER_SLICE)
-    counted = rows.where(f"{uniform(0, 'sizes', salt)} * {step} < 1")
-    large = Lookup(_slice_counts(counted, keys, slice_rows // step), keys)
+    large = Lookup(_slice_counts(rows, keys, uniform(0, "sizes", salt), slice_rows), keys, most="max(_slices)")
     if not large.rows:
         return rows, partners, list(keys)
-    return *_salted(large.join(rows, "left"), large.join(partners, "left"), salt), [*keys, "_slice"]
+    rows, partners = large.join(rows, "left"), large.join(partners, "left")
+    return *_salted(rows, partners, keys, salt, large.figures["most"]), [*keys, "_slice"]
 
 
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -127,15 +133,23 @@ def apply_to_blocks(
     return spread_groups(queries, keys).cogroup(spread_groups(blocks, keys)).applyInArrow(task, schema)
 
 
-def _slice_counts(frame: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    return summarize(frame, keys, _slices=f"ceil(count(*) / {slice_rows})").where("_slices > 1")
-
-
-def _salted(rows: DataFrame, partners: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        derive(rows, _slice=f"pmod(xxhash64({salt}), coalesce(_slices, 1))").drop("_slices"),
-        derive(partners, _slice="explode(sequence(0L, coalesce(_slices, 1) - 1))").drop("_slices"),
-    )
+def _slice_counts(frame: DataFrame, keys: Sequence[str], draw: str, slice_rows: int) -> DataFrame:
+    """The keys that need several `_slices`, judging by the rows whose uniform `draw` is low."""
+    step = max(1, slice_rows // COUNTED_PER_SLICE)
+    counted = frame.where(f"{draw} * {step} < 1")
+    return summarize(counted, keys, _slices=f"ceil(count(*) * {step} / {slice_rows})").where("_slices > 1")
+
+
+def _salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str, most_slices: int
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row into one `_slice` of its key, and each partner into all of them."""
+    n_slices = "coalesce(_slices, 1)"
+    partners = derive(partners, _slice=f"explode(sequence(0L, {n_slices} - 1, {COPIES_PER_TASK}L))")
+    if most_slices > COPIES_PER_TASK:
+        partners = partners.repartition(task_count(partners), *keys, "_slice")
+    partners = derive(partners, _slice=f"explode(sequence(_slice, least(_slice + {COPIES_PER_TASK}, {n_slices}) - 1))")
+    return derive(rows, _slice=f"pmod(xxhash64({salt}), {n_slices})").drop("_slices"), partners.drop("_slices")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -47,6 +47,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def without_size_estimate(frame: DataFrame) -> DataFrame:
+    """The same rows as a frame that Spark assumes nothing about.
+
+    A checkpoint keeps its plan's size estimate, and the estimate of a join is the product of its sides'.
+    Joining a table's own summary back to it thus doubles the estimate's digits, and a few dozen such steps
+    would stall planning. This is `createDataFrame(frame.rdd)`, called so that the rows stay in the JVM.
+    """
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
+
+
 def measured_checkpoint(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the frame and evaluate whole-table SQL aggregates in the same pass."""
     observation = Observation()

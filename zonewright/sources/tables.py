@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonewright.session import run_together
 
 COMPLETION_MARK = "_SUCCESS"
+# The mark is how a finished table is told from a half-written one, so no cluster default may turn it off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -23,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the written rows."""
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.options(**MARK_COMPLETION).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
