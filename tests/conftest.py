@@ -27,7 +27,7 @@ SMALL_TASK_LIMITS = (
     (crowded_cells, "CELL_ROWS", 12),
     (dbscan, "WHOLE_ROWS", 50),
     (dbscan, "TILE_CELLS", 8),
-    (neighbours, "BLOCK_ROWS", 50),
+    (neighbours, "MAX_BLOCK_ROWS", 50),
     (quantiles, "SORTED_ROWS", 40),
     (radius, "BLOCK_ROWS", 30),
     (radius, "JOIN_SLICE_ROWS", 10),

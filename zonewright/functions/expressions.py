@@ -47,11 +47,6 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     return derive(frame, **{name: f"nanvl({quoted(name)}, NULL)" for name in floating})
 
 
-def as_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns `keep`, and `columns` as doubles that are null when missing."""
-    return frame.selectExpr(*map(quoted, keep), *(f"{number(name)} AS {quoted(name)}" for name in columns))
-
-
 def with_blank_row(frame: DataFrame) -> DataFrame:
     """Add a row of nulls. It changes no statistic of present values, and makes an empty table list them too."""
     return frame.unionByName(frame.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
@@ -59,4 +54,10 @@ def with_blank_row(frame: DataFrame) -> DataFrame:
 
 def melt(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns into rows of `keep`, `column_name` and `value`, which is null when missing."""
-    return as_numbers(frame, columns, keep).unpivot(list(keep), list(map(quoted, columns)), "column_name", "value")
+    numbers = frame.selectExpr(*map(quoted, keep), *(f"{number(name)} AS {quoted(name)}" for name in columns))
+    return numbers.unpivot(list(keep), list(map(quoted, columns)), "column_name", "value")
+
+
+def by_axis(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like `melt`, but with the column's position as `axis` in place of its name."""
+    return frame.selectExpr(*map(quoted, keep), f"posexplode({array_of(map(number, columns))}) AS (axis, value)")

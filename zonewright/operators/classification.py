@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import array_of, as_numbers, derive, quoted, summarize
+from zonewright.functions.expressions import by_axis, derive, quoted, summarize
 from zonewright.functions.voting import outcome, total, vote_weights, weight_of
 from zonewright.operators.neighbours import NeighbourIndex
 from zonewright.operators.scaling import Scaler
 from zonewright.operators.skew import Lookup
+from zonewright.scratch import checkpoint
 
 
 def with_votes(found: DataFrame, k: int | str) -> DataFrame:
@@ -71,18 +72,27 @@ def cross_validate_class_means(
     `frame` has an int `fold` from 0 to `n_folds` - 1. Scaling is fitted on the other folds too, and a gap
     counts as their mean. Returns `keep`, `fold`, the label and `predicted`, null if the others are empty.
     """
-    training = as_numbers(frame, features, ["fold", label])
-    training = derive(training, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
-    scaler = Scaler.fit(training, features, ["fold"])
-    # A class's mean z-score is that of its present values, shrunk by its share of gaps.
-    means = summarize(
-        training,
-        ["fold", label],
-        _present=array_of(f"count({quoted(name)}) / count(*)" for name in features),
-        **{name: f"avg({quoted(name)})" for name in features},
+    # One pass gives the moments of each fold and class. The rest works on those few rows.
+    moments = summarize(
+        by_axis(frame.withColumnRenamed(label, "label"), features, ["fold", "label"]),
+        ["fold", "label", "axis"],
+        n_rows="count(*)",
+        n="count(value)",
+        own_mean="avg(value)",
+        variance="var_pop(value)",
+        low="min(value)",
+        high="max(value)",
     )
-    centres = scaler.vectors(means, "fold", "_present", f"{quoted(label)} AS label")
-    centres = derive(centres, centre="zip_with(vector, _present, (score, share) -> score * share)")
+    training = derive(moments, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
+    pooled = "OVER (PARTITION BY fold, axis)"
+    training = derive(training, mean=f"sum(n * own_mean) {pooled} / nullif(sum(n) {pooled}, 0)")
+    std = f"sqrt(sum(n * (variance + pow(own_mean - mean, 2))) {pooled} / sum(n) {pooled})"
+    training = checkpoint(derive(training, std=f"IF(min(low) {pooled} < max(high) {pooled}, {std}, NULL)"))
+    scaler = Scaler.from_axes(training.dropDuplicates(["fold", "axis"]), features, ["fold"])
+
+    # A class's mean z-score is that of its present values, shrunk by its share of gaps.
+    centres = derive(training, score="coalesce(try_divide(own_mean - mean, std) * n / n_rows, 0D)")
+    centres = summarize(centres, ["fold", "label"], centre="sort_array(collect_list(struct(axis, score))).score")
     classes = Lookup(summarize(centres, ["fold"], classes="collect_list(struct(label, centre))"), ["fold"])
     held_out = scaler.vectors(frame, *map(quoted, [*keep, "fold", label]), how="left")
     gap = "aggregate(zip_with(vector, class.centre, (a, b) -> pow(a - b, 2)), 0D, (sum, part) -> sum + part)"

@@ -20,7 +20,9 @@ from zonewright.operators.blocks import Blocks, step_down
 from zonewright.operators.ranking import first_rows
 from zonewright.scratch import checkpoint
 
-BLOCK_ROWS = 16_384
+# Boxes prune less as vectors get longer, so those get larger blocks, and their queries fewer visits.
+BLOCK_ROWS_PER_DIMENSION = 8192
+MAX_BLOCK_ROWS = 49_152
 # Pruning errs on the side of visiting, so that rounding never hides a neighbour.
 BOUND_MARGIN = 1 + 1e-9
 CALIBRATION_QUERIES = 1000
@@ -42,7 +44,8 @@ class NeighbourIndex:
         self.k = k
         # Of equal vectors only the smallest ids can be found; one more serves a query that skips itself.
         first_copies = partial(first_rows, order=["id"], n=k + 1)
-        self._blocks = Blocks(points, by, dimensions, max(BLOCK_ROWS, 2 * (k + 1)), first_copies)
+        block_rows = max(min(BLOCK_ROWS_PER_DIMENSION * dimensions, MAX_BLOCK_ROWS), 2 * (k + 1))
+        self._blocks = Blocks(points, by, dimensions, block_rows, first_copies)
         carried = ["id", *(name for name in points.columns if name not in (*by, "id", "vector"))]
         fields = [StructField(name, points.schema[name].dataType) for name in carried]
         self._found = ArrayType(StructType([StructField("distance", DoubleType()), *fields]))
@@ -74,9 +77,10 @@ class NeighbourIndex:
         near = checkpoint(self._search_blocks(at_home, at_home.columns, others_only))
         far = self._search_blocks(self._further_blocks(near, identity, reach), identity, others_only)
         found = near.select(*far.columns).unionByName(far.where("size(neighbours) > 0"))
-        candidates = derive(found, neighbours="explode_outer(neighbours)")
-        best = first_rows(candidates, identity, ["neighbours.distance", "neighbours.id"], self.k + 1)
-        merged = f"slice(sort_array(collect_list(neighbours)), 1, {self.k})"
+        # The k nearest lie in the k lists that begin best. One more makes room for an empty list from home.
+        heads = [F.expr(f"get(neighbours, 0).{name}") for name in ("distance", "id")]
+        best = first_rows(found, identity, heads, self.k + 1)
+        merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})"
         return settled.unionByName(summarize(best, identity, neighbours=merged))
 
     def reach_for_recall(self, points: DataFrame, recall: float) -> float:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import array_of, as_numbers, number, quoted, summarize
+from zonewright.functions.expressions import array_of, by_axis, number, quoted, summarize
 from zonewright.operators.skew import Lookup
 from zonewright.schema import COORDINATES
 
@@ -25,13 +25,21 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> "Scaler":
         """Measure the present values of each feature."""
-        moments = {}
-        for name in features:
-            value = quoted(name)
-            moments[f"mean_{name}"] = f"avg({value})"
-            # The deviation of equal values need not come out as exactly 0, so their range decides.
-            moments[f"std_{name}"] = f"IF(min({value}) < max({value}), stddev_pop({value}), NULL)"
-        return cls(summarize(as_numbers(frame, features, by), by, **moments), by)
+        # The deviation of equal values need not come out as exactly 0, so their range decides.
+        std = "IF(min(value) < max(value), stddev_pop(value), NULL)"
+        axes = summarize(by_axis(frame, features, by), [*by, "axis"], mean="avg(value)", std=std)
+        return cls.from_axes(axes, features, by)
+
+    @classmethod
+    def from_axes(cls, axes: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> "Scaler":
+        """Build a scaler from one row per data set and feature `axis`, with its `mean` and `std`."""
+        listed = summarize(axes, by, axes="sort_array(collect_list(struct(axis, mean, std)))")
+        moments = (
+            f"get(axes, {axis}).{moment} AS {quoted(f'{moment}_{name}')}"
+            for axis, name in enumerate(features)
+            for moment in ("mean", "std")
+        )
+        return cls(listed.selectExpr(*map(quoted, by), *moments), by)
 
     def z_scores(self, frame: DataFrame, *keep: str) -> DataFrame:
         """The SQL expressions `keep` and a column `z_<feature>` per feature, null for a missing value."""
