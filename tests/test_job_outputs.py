@@ -189,7 +189,7 @@ def test_dashboard_panels_agree_with_pandas_and_with_the_other_jobs(spark, awkwa
 
 
 def test_the_command_line_takes_a_csv_file_through_the_whole_workflow(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    monkeypatch.setattr(cli, "start_session", lambda options: spark)
     text = pd.read_parquet(f"{awkward_dir}/upload_files.parquet").csv_text[0]
     (tmp_path / "city.csv").write_text(text.replace(HEADER, HEADER.title()))
     settings = ["--eps", "0.4", "--min-samples", "2", "--k", "15"]

@@ -77,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.split("\n")[0].replace("%", "%%"), description=job.__doc__)
         command.add_argument("input", help="folder of the input tables, or the CSV path for classify_csv")
         command.add_argument("--output-dir", required=True, help="folder for the table 'result' and all others")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         defaults = {key: parameter.default for key, parameter in inspect.signature(job).parameters.items()}
         if "settings" in defaults:
             defaults |= asdict(DEFAULTS)
@@ -98,6 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if "settings" in parameters:
             options["settings"] = ZoneSettings(**{key: options.pop(key) for key in asdict(DEFAULTS)})
-        write_table(job(start_session(), location, **options), f"{folder}/result").show()
+        spark = start_session(options=dict(setting.split("=", 1) for setting in options.pop("conf")))
+        write_table(job(spark, location, **options), f"{folder}/result").show()
     except ValueError as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

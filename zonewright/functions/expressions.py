@@ -26,6 +26,11 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def total(doubles: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({doubles}, 0D, (sum, part) -> sum + part)"
+
+
 def number(name: str) -> str:
     """A numeric column as a double that is null when missing, since Spark aggregates do not skip NaN."""
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"

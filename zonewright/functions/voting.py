@@ -1,5 +1,7 @@
 """The distance-weighted vote of a row's neighbours, as SQL over arrays that are sorted by distance."""
 
+from zonewright.functions.expressions import total
+
 
 def vote_weights(distances: str) -> str:
     """Each voter's weight, 1/distance. If any voter is at distance 0, only those count, and equally."""
@@ -13,11 +15,6 @@ def weight_of(label: str, labels: str, weights: str) -> str:
     return total(f"zip_with({labels}, {weights}, (held, weight) -> IF(held = {label}, weight, 0D))")
 
 
-def total(weights: str) -> str:
-    """The sum of the weights."""
-    return f"aggregate({weights}, 0D, (sum, part) -> sum + part)"
-
-
 def outcome(labels: str, weights: str) -> str:
     """A struct of the `predicted` label, the heaviest with ties going to the smallest, and its `vote_share`."""
     ranking = f"struct(-{weight_of('choice', labels, weights)} AS lack, choice AS label)"

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import by_axis, derive, quoted, summarize
-from zonewright.functions.voting import outcome, total, vote_weights, weight_of
+from zonewright.functions.expressions import by_axis, derive, quoted, summarize, total
+from zonewright.functions.voting import outcome, vote_weights, weight_of
 from zonewright.operators.neighbours import NeighbourIndex
 from zonewright.operators.scaling import Scaler
 from zonewright.operators.skew import Lookup
@@ -72,9 +72,27 @@ def cross_validate_class_means(
     `frame` has an int `fold` from 0 to `n_folds` - 1. Scaling is fitted on the other folds too, and a gap
     counts as their mean. Returns `keep`, `fold`, the label and `predicted`, null if the others are empty.
     """
-    # One pass gives the moments of each fold and class. The rest works on those few rows.
+    training = _moments_of_other_folds(frame.withColumnRenamed(label, "label"), features, n_folds)
+    scaler = Scaler.from_axes(training.dropDuplicates(["fold", "axis"]), features, ["fold"])
+    # Gaps count as 0 in a class's mean z-score.
+    score = "coalesce(sum(n * try_divide(own_mean - mean, std)) / sum(n_rows), 0D)"
+    centres = summarize(training, ["fold", "label", "axis"], score=score)
+    centres = summarize(centres, ["fold", "label"], centre="sort_array(collect_list(struct(axis, score))).score")
+    classes = Lookup(summarize(centres, ["fold"], classes="collect_list(struct(label, centre))"), ["fold"])
+
+    held_out = scaler.vectors(frame, *map(quoted, [*keep, "fold", label]), how="left")
+    gap = total("zip_with(vector, class.centre, (a, b) -> pow(a - b, 2))")
+    nearest = f"array_min(transform(classes, class -> struct({gap} AS gap, class.label AS label))).label"
+    return derive(classes.join(held_out, "left"), predicted=nearest).select(*keep, "fold", label, "predicted")
+
+
+def _moments_of_other_folds(frame: DataFrame, features: Sequence[str], n_folds: int) -> DataFrame:
+    """Per held-out `fold`, a row for each other fold, `label` and `axis`, with the pooled `mean` and `std`.
+
+    One pass gives the moments of every fold and class, and the rest works on those few rows.
+    """
     moments = summarize(
-        by_axis(frame.withColumnRenamed(label, "label"), features, ["fold", "label"]),
+        by_axis(frame, features, ["fold", "label"]),
         ["fold", "label", "axis"],
         n_rows="count(*)",
         n="count(value)",
@@ -83,18 +101,8 @@ def cross_validate_class_means(
         low="min(value)",
         high="max(value)",
     )
-    training = derive(moments, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
+    others = derive(moments, fold=f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
     pooled = "OVER (PARTITION BY fold, axis)"
-    training = derive(training, mean=f"sum(n * own_mean) {pooled} / nullif(sum(n) {pooled}, 0)")
+    others = derive(others, mean=f"try_divide(sum(n * own_mean) {pooled}, sum(n) {pooled})")
     std = f"sqrt(sum(n * (variance + pow(own_mean - mean, 2))) {pooled} / sum(n) {pooled})"
-    training = checkpoint(derive(training, std=f"IF(min(low) {pooled} < max(high) {pooled}, {std}, NULL)"))
-    scaler = Scaler.from_axes(training.dropDuplicates(["fold", "axis"]), features, ["fold"])
-
-    # A class's mean z-score is that of its present values, shrunk by its share of gaps.
-    centres = derive(training, score="coalesce(try_divide(own_mean - mean, std) * n / n_rows, 0D)")
-    centres = summarize(centres, ["fold", "label"], centre="sort_array(collect_list(struct(axis, score))).score")
-    classes = Lookup(summarize(centres, ["fold"], classes="collect_list(struct(label, centre))"), ["fold"])
-    held_out = scaler.vectors(frame, *map(quoted, [*keep, "fold", label]), how="left")
-    gap = "aggregate(zip_with(vector, class.centre, (a, b) -> pow(a - b, 2)), 0D, (sum, part) -> sum + part)"
-    nearest = f"array_min(transform(classes, class -> struct({gap} AS gap, class.label AS label))).label"
-    return derive(classes.join(held_out, "left"), predicted=nearest).select(*keep, "fold", label, "predicted")
+    return checkpoint(derive(others, std=f"IF(min(low) {pooled} < max(high) {pooled}, {std}, NULL)"))

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these. Values given to spark-submit take precedence.
+# Recommended, but not required: the jobs give the same results on any session.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,19 +22,20 @@ SESSION_DEFAULTS = {
 }
 CONCURRENT_ACTIONS = 6
 
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def start_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `options`."""
-    submitted = SparkConf()
-    defaults = {key: submitted.get(key, value) for key, value in SESSION_DEFAULTS.items()}
-    builder = SparkSession.builder.appName("zonewright").config(map=defaults | (options or {}))
+    builder = SparkSession.builder.appName("zonewright").config(map=SESSION_DEFAULTS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def task_count(frame: DataFrame) -> int:
     """Partitions for a stage that computes much per byte, which Spark would otherwise merge by size."""
     spark = frame.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    chosen = (int(spark.conf.get(setting, None) or 0) for setting in _PARTITION_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *chosen)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
