@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Distances computed at once: few enough to stay in the processor's cache.
-CHUNK_DISTANCES = 1 << 17
+CHUNK_DISTANCES = 1 << 15
 
 
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -21,7 +21,7 @@ def lists(owners: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.
 
 def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut a distance matrix into runs of rows that are computed together."""
-    step = max(16, CHUNK_DISTANCES // n_columns)
+    step = max(1, CHUNK_DISTANCES // n_columns)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 

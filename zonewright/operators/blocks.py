@@ -28,6 +28,8 @@ SAMPLE_ROWS = 128 << MAX_HALVINGS
 # Parts aim below the limit, so that sampling error seldom forces another level.
 TARGET_FILL = 0.7
 
+PART_COLUMNS = ("part", "part_weight", "diagonal", "nearest", "farthest")
+
 
 @dataclass(frozen=True)
 class Level:
@@ -102,17 +104,18 @@ class Blocks:
         return placed
 
     def with_parts(self, queries: DataFrame, level: Level) -> DataFrame:
-        """Pair queries with each `part` of their block that this level made, and its `part_weight`.
+        """Pair queries with each `part` of their block that this level made, its `part_weight` and `diagonal`.
 
         `nearest` and `farthest` bound the squared distances from the query to the part's points.
         """
         axes = range(self.dimensions)
-        paired = level.boxes.join(derive(queries, **{f"at_{i}": f"vector[{i}]" for i in axes}))
+        # Flat columns that cannot be null keep the generated code short enough for the JVM to compile it.
+        paired = level.boxes.join(derive(queries, **{f"at_{i}": f"coalesce(get(vector, {i}), 0D)" for i in axes}))
         return derive(
             paired,
             nearest=" + ".join(f"pow(greatest(low_{i} - at_{i}, at_{i} - high_{i}, 0D), 2)" for i in axes),
             farthest=" + ".join(f"pow(greatest(at_{i} - low_{i}, high_{i} - at_{i}), 2)" for i in axes),
-        ).select(*queries.columns, "part", "part_weight", "nearest", "farthest")
+        ).select(*queries.columns, *PART_COLUMNS)
 
     def visit(
         self,
@@ -134,17 +137,18 @@ class Blocks:
 
     def _measure_parts(self, routed: DataFrame, weight: str) -> Lookup:
         extent = {
-            f"{end}_{axis}": f"{extreme}(vector[{axis}])"
+            f"{end}_{axis}": f"coalesce({extreme}(vector[{axis}]), 0D)"
             for axis in range(self.dimensions)
             for end, extreme in (("low", "min"), ("high", "max"))
         }
         boxes = summarize(routed, [*self.keys, "part"], part_rows="count(*)", part_weight=f"sum({weight})", **extent)
-        return Lookup(boxes, self.keys, largest="max(part_rows)")
+        sides = " + ".join(f"pow(high_{axis} - low_{axis}, 2)" for axis in range(self.dimensions))
+        return Lookup(derive(boxes, diagonal=f"sqrt({sides})"), self.keys, largest="max(part_rows)")
 
 
 def step_down(rows: DataFrame) -> DataFrame:
     """Move rows from their block into their `part` of it."""
-    return derive(rows, block="part").drop("part", "part_weight", "nearest", "farthest")
+    return derive(rows, block="part").drop(*PART_COLUMNS)
 
 
 def _with_part(rows: DataFrame, cuts: Lookup) -> DataFrame:

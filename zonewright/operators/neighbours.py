@@ -113,14 +113,19 @@ class NeighbourIndex:
         visits = self._blocks.at_root(visits.drop("neighbours"))
         for level in self._blocks.levels:
             parts = self._blocks.with_parts(visits, level).where("nearest <= horizon")
-            if level is not self._blocks.levels[-1]:
-                # A remote query gets a poor bound from its home. A whole part in view gives a better one.
-                in_view = F.expr(f"IF(part_weight > {self.k}, farthest * {BOUND_MARGIN}D, NULL)")
-                horizon = F.least("horizon", F.min(in_view).over(Window.partitionBy(*identity)))
-                parts = checkpoint(parts.withColumn("horizon", horizon).where("nearest <= horizon"))
-            visits = step_down(parts).unionByName(level.boxes.join(visits, "anti"))
+            parts = step_down(parts) if level is self._blocks.levels[-1] else self._tightened(parts, identity)
+            visits = parts.unionByName(level.boxes.join(visits, "anti"))
         return visits.where("block != home").drop("home", "horizon")
 
+    def _tightened(self, parts: DataFrame, identity: list[str]) -> DataFrame:
+        """Step down into the parts that no other part, with enough points and wholly nearer, rules out.
+
+        A remote query gets a poor bound from its home, and would otherwise visit all of a dense region.
+        """
+        beyond = f"IF(part_weight > {self.k}, pow((sqrt(nearest) + diagonal) * {BOUND_MARGIN}D, 2), NULL)"
+        horizon = F.least("horizon", F.min(F.expr(beyond)).over(Window.partitionBy(*identity)))
+        return checkpoint(step_down(parts.withColumn("horizon", horizon).where("nearest <= horizon")))
+
 
 def nearest_neighbours(
     queries: DataFrame, points: DataFrame, k: int, dimensions: int, by: Sequence[str] = ()
