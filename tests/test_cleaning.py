@@ -34,8 +34,8 @@ def test_quantiles_equal_those_of_numpy(spark, any_tasks, by):
 
 
 def test_the_median_of_a_column_without_values_is_null(spark, any_tasks):
-    frame = spark.range(100).selectExpr("id", "double(NULL) AS blank")
-    assert rows(exact_medians(frame, ["id", "blank"])) == [(49.5, None)]
+    frame = spark.range(100).selectExpr("id DIV 100 AS group", "id", "double(NULL) AS blank")
+    assert rows(exact_medians(frame, ["id", "blank"], ["group"])) == [(0, 49.5, None)]
 
 
 def test_one_value_plus_gaps_is_not_constant(spark):

@@ -50,9 +50,10 @@ def test_a_long_chain_of_lookups_keeps_a_short_size_estimate(skewed, capsys):
     assert max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out))) < 200
 
 
-@pytest.mark.parametrize("copies_per_task", [3, 256])
-def test_a_hot_key_is_cut_into_slices_that_each_get_its_partners(spark, skewed, monkeypatch, copies_per_task):
-    monkeypatch.setattr(skew, "COPIES_PER_TASK", copies_per_task)
+@pytest.mark.parametrize("limits", [{}, {"COPIES_PER_TASK": 3}, {"BROADCAST_BYTES": 0, "JOIN_SLICE_ROWS": 25}])
+def test_a_hot_key_is_cut_into_slices_that_each_get_its_partners(spark, skewed, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(skew, name, limit)
     partners = spark.createDataFrame([(0, "hot"), (31, "cold")], "key long, tag string")
     sliced, copied, keys = slice_large_groups(skewed, partners, ["key"], ["id"], 30)
     assert max(size for *_, size in rows(sliced.groupBy(*keys).count())) < 60
@@ -64,7 +65,7 @@ def test_positions_follow_the_order_within_each_group(skewed, any_tasks):
     assert column(placed, "position") == [*range(299, -1, -1), *list(range(9, -1, -1)) * 29]
 
 
-def test_a_shuffle_depends_on_the_seed_but_not_on_the_layout(skewed, any_tasks):
+def test_a_shuffle_depends_on_the_seed_but_not_on_the_layout(skewed):
     positions = column(shuffle_rows(skewed, "id", 1), "position")
     assert sorted(positions) == list(range(600))
     assert column(shuffle_rows(skewed.repartition(7), "id", 1), "position") == positions

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from zonewright.plans import (
@@ -101,5 +102,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options["settings"] = ZoneSettings(**{key: options.pop(key) for key in asdict(DEFAULTS)})
         spark = start_session(options=dict(setting.split("=", 1) for setting in options.pop("conf")))
         write_table(job(spark, location, **options), f"{folder}/result").show()
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

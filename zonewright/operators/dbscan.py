@@ -6,7 +6,7 @@
    fragments. Both the cells of a tile and the rows of a cell are bounded.
 3. Fragments that share a core point in a margin are joined by connected components, and numbered.
 
-A data set of at most `WHOLE_ROWS` points is a single tile, and so takes one shuffle and only step 2.
+Among many data sets, one of at most `WHOLE_ROWS` points is a single tile: one shuffle, and only step 2.
 """
 
 from collections.abc import Sequence
@@ -49,12 +49,12 @@ def dbscan(points: DataFrame, eps: float | str, min_samples: int | str, by: Sequ
         _cell_y=f"floor(vector[1] / (_eps * {tiles.CELL_SIDE}D))",
         _stand_in="false",
     )
-    large = large_groups(points, by, WHOLE_ROWS)
-    parts = _cluster_in_tiles(large.join(gridded, "semi"), by) if large.rows else []
-    if by or not large.rows:
-        small = spread_groups(large.join(gridded, "anti"), by)
-        schema = StructType([*points.schema, *tiles.WHOLE_RESULT])
-        parts.append(checkpoint(apply_to_groups(small, partial(tiles.cluster_whole, points.columns), schema)))
+    if by:
+        large = large_groups(points, by, WHOLE_ROWS)
+        parts = [_cluster_whole(large.join(gridded, "anti"), points.schema, by)]
+        parts += _cluster_in_tiles(large.join(gridded, "semi"), by) if large.rows else []
+    else:
+        parts = _cluster_in_tiles(gridded, by)
 
     results = (
         *map(quoted, points.columns),
@@ -68,6 +68,12 @@ def _setting(value: float | str) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def _cluster_whole(gridded: DataFrame, kept: StructType, by: Sequence[str]) -> DataFrame:
+    """The `kept` columns of small data sets, with `_core` and their cluster's `_number`."""
+    task = partial(tiles.cluster_whole, kept.names)
+    return checkpoint(apply_to_groups(spread_groups(gridded, by), task, StructType([*kept, *tiles.WHOLE_RESULT])))
+
+
 def _cluster_in_tiles(gridded: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     """The points with `_core` and their cluster's `_number`: those of ordinary cells, and of crowded ones."""
     crowded = find_crowded_cells(gridded, by)

@@ -34,11 +34,11 @@ def exact_quantiles(frame: DataFrame, wanted: Mapping[str, Sequence[float]], by:
         At most one row per group, with an array of quantiles in each wanted column. The quantiles of a
         column without values are null.
     """
+    if not by:
+        return _by_narrowing(frame, wanted, by)
     large = large_groups(frame, by, SORTED_ROWS)
-    if not large.rows:
-        return _by_sorting(frame, wanted, by)
-    narrowed = _by_narrowing(large.join(frame, "semi"), wanted, by)
-    return narrowed.unionByName(_by_sorting(large.join(frame, "anti"), wanted, by)) if by else narrowed
+    small = _by_sorting(large.join(frame, "anti"), wanted, by)
+    return small.unionByName(_by_narrowing(large.join(frame, "semi"), wanted, by)) if large.rows else small
 
 
 def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -20,10 +20,10 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group from 0 in the given order.
 
-    Small groups use a window. Otherwise the table is sorted across partitions, and a row's position is
-    its place in its partition plus the group's rows in earlier partitions.
+    If all groups are small, a window does it. Otherwise the table is sorted across partitions, and a row's
+    position is its place in its partition plus the group's rows in earlier partitions.
     """
-    if not large_groups(frame, by, WINDOW_ROWS).rows:
+    if by and not large_groups(frame, by, WINDOW_ROWS).rows:
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return frame.withColumn(name, place.cast("bigint") - 1)
 

@@ -95,16 +95,18 @@ def slice_large_groups(
     The columns `identity` tell a key's rows apart. Returns both sides and the columns on which they now meet.
     """
     salt = ", ".join(map(quoted, identity))
-    large = Lookup(_slice_counts(rows, keys, uniform(0, "sizes", salt), slice_rows), keys, most="max(_slices)")
+    # Joining these counts may itself need salt, and with it the name `_slices`.
+    counts = _slice_counts(rows, keys, uniform(0, "sizes", salt), slice_rows).withColumnRenamed("_slices", "_needed")
+    large = Lookup(counts, keys, most="max(_needed)")
     if not large.rows:
         return rows, partners, list(keys)
-    rows, partners = large.join(rows, "left"), large.join(partners, "left")
+    rows, partners = (large.join(side, "left").withColumnRenamed("_needed", "_slices") for side in (rows, partners))
     return *_salted(rows, partners, keys, salt, large.figures["most"]), [*keys, "_slice"]
 
 
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by `keys` across all cores, however few bytes the groups hold."""
-    return frame.repartition(task_count(frame), *keys).groupBy(*keys) if keys else frame.groupBy()
+    return frame.repartition(task_count(frame), *keys).groupBy(*keys)
 
 
 def apply_to_groups(groups: GroupedData, task: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
