@@ -10,11 +10,11 @@ from zonewright.operators import (
     components,
     crowded_cells,
     dbscan,
+    distance_sums,
     neighbours,
     quantiles,
     radius,
     ranking,
-    silhouette,
     skew,
 )
 from zonewright.session import start_session
@@ -27,13 +27,12 @@ SMALL_TASK_LIMITS = (
     (crowded_cells, "CELL_ROWS", 12),
     (dbscan, "WHOLE_ROWS", 50),
     (dbscan, "TILE_CELLS", 8),
+    (distance_sums, "BLOCK_ROWS", 30),
     (neighbours, "MAX_BLOCK_ROWS", 50),
     (quantiles, "SORTED_ROWS", 40),
     (radius, "BLOCK_ROWS", 30),
     (radius, "JOIN_SLICE_ROWS", 10),
     (ranking, "WINDOW_ROWS", 40),
-    (silhouette, "BLOCK_SPOTS", 64),
-    (silhouette, "SLICE_SPOTS", 100),
 )
 
 

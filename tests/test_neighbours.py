@@ -11,6 +11,7 @@ from tests.support import column, on_a_line, points_frame, rows
 from zonewright.functions.nearest import search_block
 from zonewright.operators.blocks import Blocks
 from zonewright.operators.classification import knn_classify
+from zonewright.operators.distance_sums import distance_sums
 from zonewright.operators.k_distance import curve_bends, distance_curve
 from zonewright.operators.neighbours import NeighbourIndex, nearest_neighbours
 from zonewright.operators.radius import count_labels_within, count_within, radius_join
@@ -29,7 +30,7 @@ def found_pairs(found):
     return [[(near.distance, near.id) for near in neighbours] for neighbours in column(found, "neighbours")]
 
 
-@pytest.mark.parametrize("dimensions", [2, 15])
+@pytest.mark.parametrize("dimensions", [2, 15, 64])
 def test_each_point_finds_its_exact_nearest_others(spark, any_tasks, dimensions):
     vectors, ids = lumpy_points(900, dimensions)
     groups = np.r_[np.zeros(860, int), np.ones(36, int), 2, 2, 2, 3]
@@ -106,6 +107,14 @@ def test_counts_within_a_radius_are_exact(spark, any_tasks):
     assert column(count_within(points, points, 5, ["group"]), "n_within") == expected[np.argsort(ids)].tolist()
 
 
+def test_distance_sums_equal_those_over_all_pairs(spark, any_tasks):
+    vectors, ids = lumpy_points(1500, 2)
+    weights = np.random.default_rng(0).integers(1, 9, 1500)
+    points = points_frame(spark, vectors, ids, weight=weights)
+    expected = brute_force.distances(vectors, vectors) @ weights
+    assert column(distance_sums(points, points), "total") == pytest.approx(expected[np.argsort(ids)], rel=1e-12)
+
+
 def test_labels_are_counted_across_the_edges_of_squares(spark):
     points = points_frame(spark, [(-1, -1), (1, 1), (1, 1), (9, 9)], label=["a", "b", "b", "a"])
     assert rows(count_labels_within(points, 3), "x", "label", "n_within") == [

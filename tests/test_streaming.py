@@ -1,5 +1,7 @@
 """Streams reach the batch result through several deliveries, restarts and a replayed batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -52,3 +54,16 @@ def streamed(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMS)
 def test_deliveries_restarts_and_replays_do_not_change_the_result(job, streamed, awkward_dir):
     assert_same_table(streamed[job].result(), run_sql(STREAMS[job][1], awkward_dir))
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_dir):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feeds.stream_daily_gaps, spark, awkward_dir, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        ended_early = running.done()
+        query.stop()
+    assert not ended_early
+    assert_same_table(running.result().toArrow(), run_sql(feeds_sql.DAILY_GAPS, awkward_dir))

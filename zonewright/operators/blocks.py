@@ -38,10 +38,12 @@ class Level:
     Attributes:
         cuts: Per block, the `axes` and `limits` of its halvings, in heap order.
         boxes: Per `part` of a block, its `part_weight` and its extent `low_<axis>` to `high_<axis>`.
+        points: The points of the blocks that were cut, each with its `part`.
     """
 
     cuts: Lookup
     boxes: Lookup
+    points: DataFrame
 
 
 class Blocks:
@@ -84,7 +86,7 @@ class Blocks:
             cuts = self._learn_cuts(oversized.join(pending))
             routed = checkpoint(_with_part(pending, cuts))
             boxes = self._measure_parts(routed, weight)
-            self.levels.append(Level(cuts, boxes))
+            self.levels.append(Level(cuts, boxes, routed))
             pending = step_down(routed)
             if boxes.figures["largest"] <= self.block_rows:
                 break

@@ -17,7 +17,7 @@ from zonewright.operators.skew import Lookup
 from zonewright.schema import COORDINATES, LABEL, MODEL_FEATURES, RESULT_COLUMNS, require_columns
 from zonewright.scratch import checkpoint, measured_checkpoint
 from zonewright.settings import DEFAULTS, ZoneSettings
-from zonewright.sources.tables import completed_folders, write_tables
+from zonewright.sources.tables import completed_folders, write_table
 
 
 class ZoneModel:
@@ -109,8 +109,8 @@ class ZoneModel:
 
     def save(self, folder: str) -> None:
         """Write the scaling and the voters, for `SavedZoneModel`."""
-        tables = {"scaling": lambda: self.scaler.moments, "voters": lambda: self.training}
-        write_tables(self.areas.sparkSession, folder, tables)
+        write_table(self.scaler.moments, f"{folder}/scaling")
+        write_table(self.training, f"{folder}/voters")
 
 
 class SavedZoneModel:
@@ -125,7 +125,8 @@ class SavedZoneModel:
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a model whose saving ran to its end."""
-        return {"scaling", "voters"} <= completed_folders(spark, folder).keys()
+        completed = completed_folders(spark, folder)
+        return {"scaling", "voters"} <= completed.keys() and completed["scaling"] <= completed["voters"]
 
     def score(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`keep`, `zone_knn` and `vote_share` per row; both are null if its data set has no model.

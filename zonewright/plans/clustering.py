@@ -119,5 +119,5 @@ def city_silhouettes(spark: SparkSession, data_dir: str, settings: ZoneSettings
 
 
 def approx_city_silhouettes(spark: SparkSession, data_dir: str, settings: ZoneSettings = DEFAULTS) -> DataFrame:
-    """Estimate each city's silhouette score in linear time, for cities too large for the exact one."""
+    """Estimate each city's silhouette score from a summary of its districts, at a fraction of the cost."""
     return silhouettes(_city_districts(spark, data_dir, settings), CITY, exact=False).select(*SILHOUETTE)

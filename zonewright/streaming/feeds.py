@@ -17,7 +17,14 @@ from zonewright.scratch import output_folder
 from zonewright.settings import DEFAULTS, ZoneSettings
 from zonewright.sources.tables import read_table
 from zonewright.sources.versions import VersionedTable
-from zonewright.streaming.runner import append_batch, keep_table, read_batches, read_stream, run_batches
+from zonewright.streaming.runner import (
+    append_batch,
+    first_deliveries,
+    keep_table,
+    read_batches,
+    read_stream,
+    run_batches,
+)
 
 SCORED_SCHEMA = "survey_id bigint, area_id bigint, city_id bigint, zone_knn string, vote_share double"
 # Counted from the epoch, so that the session's time zone has no say.
@@ -26,7 +33,7 @@ _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(surveyed_at) / 86400)))"
 
 def _new_surveys(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stream of surveys, each at its first delivery only."""
-    return read_stream(spark, data_dir, "survey_feed").select("survey_id", *columns).dropDuplicates(["survey_id"])
+    return first_deliveries(read_stream(spark, data_dir, "survey_feed").select("survey_id", *columns), "survey_id")
 
 
 def stream_score_surveys(

@@ -1,7 +1,9 @@
 """Reading a table as a stream, and writing its batches so that a replay does no harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,17 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the rows whose id has been seen before, however long ago."""
+
+    # Streaming deduplication shuffles every copy to one task, so a flood of them is thinned out first.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+
+
 def run_batches(
     stream: DataFrame,
     progress_dir: str,
