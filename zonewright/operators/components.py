@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     small = apply_to_groups(large.join(edges, "anti").groupBy(*by), partial(_resolve, list(by)), schema)
     if not large.rows:
         return small
-    stars = checkpoint(_contract_to_stars(large.join(edges, "semi"), by))
+    stars = checkpoint(contract_to_stars(large.join(edges, "semi"), by))
     numbers = with_position(stars.where("node = root").drop("node"), ["root"], by, "component")
     return small.unionByName(Lookup(numbers, [*by, "root"]).join(stars).drop("root"))
 
@@ -40,11 +40,12 @@ def _resolve(by: list[str], edges: pa.Table) -> pa.Table:
     return pa.table({**keys, "node": nodes, "component": np.unique(roots, return_inverse=True)[1]})
 
 
-def _contract_to_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def contract_to_stars(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each `node` with the smallest `root` it is linked to (large-star/small-star; Kiveris et al., SoCC 2014).
 
     Every edge points from a larger node `a` to a smaller node `b`. The number of steps grows with the
-    logarithm of a component's size, not with the length of its chains.
+    logarithm of a component's size, not with the length of its chains. Nodes may be of any ordered type,
+    and all work stays in the JVM.
     """
     links = checkpoint(edges.where("a != b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct())
     while not _only_stars(links, by):

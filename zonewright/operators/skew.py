@@ -56,7 +56,7 @@ class Lookup:
             return self._join_constants(frame, how)
         if self.figures["n_bytes"] <= BROADCAST_BYTES:
             return frame.join(F.broadcast(self.table), self.keys, how)
-        return self._join_salted(frame, how)
+        return salted_join(frame, self.table, self.keys, how)
 
     @cached_property
     def _constants(self) -> dict[str, Column]:
@@ -70,16 +70,27 @@ class Lookup:
             frame = frame.where("false")
         return frame if how in ("semi", "anti") else frame.withColumns(self._constants)
 
-    def _join_salted(self, frame: DataFrame, how: str) -> DataFrame:
-        by_size = _slice_counts(frame, self.keys, "rand(0)", JOIN_SLICE_ROWS).orderBy(F.desc("_slices"))
-        hot, figures = measured_checkpoint(by_size.limit(HOT_KEYS), most="max(_slices)")
-        if figures["most"] is None:
-            return frame.join(self.table, self.keys, how)
-        hot = F.broadcast(without_size_estimate(hot))
-        frame, table = (side.join(hot, self.keys, "left") for side in (frame, self.table))
-        # Salting by input partition also spreads rows that are copies of one another.
-        frame, table = _salted(frame, table, self.keys, "spark_partition_id()", figures["most"])
-        return frame.join(table, [*self.keys, "_slice"], how).drop("_slice")
+
+def salted_join(
+    frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join by a shuffle in which the commonest keys of `frame` are spread over several tasks.
+
+    `sizes` gives each key's `n_rows` in `frame`. Without it, a further pass over `frame` estimates them.
+    """
+    keys = list(keys)
+    if sizes is None:
+        slices = _slice_counts(frame, keys, "rand(0)", JOIN_SLICE_ROWS)
+    else:
+        slices = sizes.selectExpr(*keys, f"ceil(n_rows / {JOIN_SLICE_ROWS}) AS _slices").where("_slices > 1")
+    hot, figures = measured_checkpoint(slices.orderBy(F.desc("_slices")).limit(HOT_KEYS), most="max(_slices)")
+    if figures["most"] is None:
+        return frame.join(table, keys, how)
+    hot = F.broadcast(without_size_estimate(hot))
+    frame, table = (side.join(hot, keys, "left") for side in (frame, table))
+    # Salting by input partition also spreads rows that are copies of one another.
+    frame, table = _salted(frame, table, keys, "spark_partition_id()", figures["most"])
+    return frame.join(table, [*keys, "_slice"], how).drop("_slice")
 
 
 def large_groups(frame: DataFrame, by: Sequence[str], limit: int) -> Lookup:
