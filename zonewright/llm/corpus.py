@@ -1,16 +1,18 @@
 """Taking the texts out of a corpus, and putting results back beside its other columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from zonewright.functions.draws import uniform
-from zonewright.functions.expressions import derive, quoted
+from zonewright.functions.expressions import derive, literal, quoted
 from zonewright.operators.skew import Lookup
 
+CORPUS_COLUMNS = {"doc_id": "BIGINT", "text": "STRING"}
 # Findings are stored under a document's id and `version`, a hash that tells different texts under one id apart.
 DOCUMENT_KEY = ("doc_id", "version")
 _VERSION = "hash(coalesce(text, ''))"
+_WORD = r"[\p{L}\p{N}\p{M}]+"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -23,22 +25,40 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return derive(texts_of(docs).where("doc_id IS NOT NULL"), version=_VERSION)
 
 
-def with_results(docs: DataFrame, compute: Callable[[DataFrame], DataFrame], **columns: str) -> DataFrame:
-    """Add or replace `columns`, each given as SQL over `doc_id`, `text` and whatever `compute` adds to those.
+def words_of(text: str) -> str:
+    """SQL for a text's words in lower case: its runs of letters and digits."""
+    return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
-    While `compute` runs, the corpus's own columns travel under numbers, so none of their names can clash.
+
+def with_results(
+    table: DataFrame,
+    compute: Callable[[DataFrame], DataFrame],
+    inputs: Mapping[str, str] = CORPUS_COLUMNS,
+    /,
+    **columns: str,
+) -> DataFrame:
+    """Add or replace `columns`, each given as SQL over the typed `inputs` and whatever `compute` adds to those.
+
+    While `compute` runs, the table's own columns travel under numbers, so none of their names can clash.
     """
-    hidden = [f"_column_{no}" for no in range(len(docs.columns))]
-    own = dict(zip(map(str.lower, docs.columns), hidden))
-    rows = derive(docs.toDF(*hidden), doc_id=f"CAST({own['doc_id']} AS BIGINT)", text=f"CAST({own['text']} AS STRING)")
-    kept = [f"{columns.get(name.lower(), alias)} AS {quoted(name)}" for name, alias in zip(docs.columns, hidden)]
+    hidden = [f"_column_{no}" for no in range(len(table.columns))]
+    own = dict(zip(map(str.lower, table.columns), hidden))
+    if missing := sorted(inputs.keys() - own.keys()):
+        raise ValueError(f"the table lacks the columns {', '.join(missing)}")
+    rows = derive(table.toDF(*hidden), **{name: f"CAST({own[name]} AS {kind})" for name, kind in inputs.items()})
+    kept = [f"{columns.get(name.lower(), alias)} AS {quoted(name)}" for name, alias in zip(table.columns, hidden)]
     return compute(rows).selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items() if name not in own))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, **columns: str) -> DataFrame:
-    """Like `with_results`, from a table with at most one row per `DOCUMENT_KEY`. Without one, findings are null."""
+def joiner(findings: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds findings, of which a `DOCUMENT_KEY` has one at most, to documents. Others get nulls."""
     lookup = Lookup(findings, DOCUMENT_KEY)
-    return with_results(docs, lambda rows: lookup.join(derive(rows, version=_VERSION), "left"), **columns)
+    return lambda rows: lookup.join(derive(rows, version=_VERSION), "left")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace `columns`, each given as SQL over a document's `doc_id`, `text` and findings."""
+    return with_results(docs, joiner(findings), **columns)
 
 
 def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:

@@ -5,13 +5,12 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 
-from zonewright.functions.expressions import array_of, derive, literal, summarize
-from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, with_findings
+from zonewright.functions.expressions import array_of, derive, summarize
+from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, joiner, with_findings, with_results, words_of
 from zonewright.llm.linking import linked_groups, shared_buckets
 from zonewright.operators.skew import Lookup
 from zonewright.scratch import checkpoint, without_size_estimate
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
 # One sum counts four bits of the words' hashes at once, in lanes of 16 bits. This many words fit a lane.
 LANE_WORDS = 0x3FFF
 _LANES = 0x0001_0001_0001_0001
@@ -26,6 +25,8 @@ _SLOW_SIMHASH = """aggregate(
 # Lines with the same words in the same order agree in both hashes, and other lines practically never do.
 _LINE_KEY = ("line_hash", "simhash")
 _PLACE = "struct(doc_id, version, line_no)"
+_REMAINING_LINES = r"filter(split(text, '\n'), (line, no) -> NOT array_contains(gone, no))"
+_REMAINING_TEXT = rf"IF(gone IS NULL, text, array_join({_REMAINING_LINES}, '\n'))"
 
 
 @dataclass(frozen=True)
@@ -68,29 +69,24 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
     is in the same document. Rows without an id take no part and do not change. Different texts under one id are
     separate documents, in the order of a hash.
     """
-    texts = identified_texts(docs)
-    occurrences = without_size_estimate(checkpoint(line_fingerprints(texts)))
-    lines = checkpoint(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
-    members = shared_buckets(lines.selectExpr("node", "struct(simhash) AS traits", f"{_buckets(settings)} AS bucket"))
-    groups = linked_groups(
-        members,
-        _normalised_lines(texts, members),
-        may_link=f"bit_count(x.simhash ^ y.simhash) <= {settings.max_distance}",
-        links=_edit_similar(settings.min_similarity),
-    )
-    repeated = Lookup(groups, ["node"]).join(lines, "left").where("n_rows > 1 OR root != node")
-    firsts = Lookup(repeated.selectExpr(*_LINE_KEY, "coalesce(root, node) AS first"), _LINE_KEY)
-    later = firsts.join(occurrences).where(f"{_PLACE} != first")
-    remaining = r"filter(split(text, '\n'), (line, no) -> NOT array_contains(gone, no))"
     return with_findings(
         docs,
-        summarize(later, DOCUMENT_KEY, gone="sort_array(collect_set(line_no))"),
-        text=rf"IF(gone IS NULL, text, array_join({remaining}, '\n'))",
+        _later_lines(docs, settings),
+        text=_REMAINING_TEXT,
         n_lines=r"IF(text != '', size(split(text, '\n')), 0)",
         removed_lines="coalesce(gone, array())",
     )
 
 
+def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """Like `remove_repeated_lines`, but adds no column, and drops the documents that lose their last word."""
+    with_later_lines = joiner(_later_lines(docs, settings))
+    word_stays = f"exists({_REMAINING_LINES}, line -> size({words_of('line')}) > 0)"
+    return with_results(
+        docs, lambda rows: with_later_lines(rows).where(f"gone IS NULL OR {word_stays}"), text=_REMAINING_TEXT
+    )
+
+
 def line_fingerprints(texts: DataFrame) -> DataFrame:
     """For each line with words, its place, the `line_hash` of its words and the `simhash` of the distinct ones.
 
@@ -100,7 +96,7 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     lines = derive(texts, row="monotonically_increasing_id()")
     lines = lines.selectExpr(*DOCUMENT_KEY, "row", r"posexplode(split(text, '\n')) AS (line_no, line)")
     # A generator makes the words a value of their own, so that no later step extracts them again.
-    lines = derive(lines, words=f"explode_outer(array({_words('line')}))")
+    lines = derive(lines, words=f"explode_outer(array({words_of('line')}))")
     lines = derive(lines, line_hash="xxhash64(words)", long_hash=f"IF(size(words) > {LANE_WORDS}, {_SLOW_SIMHASH}, NULL)")
     words = derive(lines, word="explode(IF(long_hash IS NULL, array_distinct(words), array('')))")
     words = derive(words, bits="coalesce(long_hash, xxhash64(word))")
@@ -113,8 +109,22 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     return counts.selectExpr(*place, " | ".join(f"shiftleft({top}, {no})" for no, top in enumerate(tops)) + " AS simhash")
 
 
-def _words(line: str) -> str:
-    return f"regexp_extract_all(lower({line}), {literal(WORD)}, 0)"
+def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
+    """The documents that lose lines, with the numbers of those that are `gone`."""
+    texts = identified_texts(docs)
+    occurrences = without_size_estimate(checkpoint(line_fingerprints(texts)))
+    lines = checkpoint(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
+    members = shared_buckets(lines.selectExpr("node", "struct(simhash) AS traits", f"{_buckets(settings)} AS bucket"))
+    groups = linked_groups(
+        members,
+        _normalised_lines(texts, members),
+        may_link=f"bit_count(x.simhash ^ y.simhash) <= {settings.max_distance}",
+        links=_edit_similar(settings.min_similarity),
+    )
+    repeated = Lookup(groups, ["node"]).join(lines, "left").where("n_rows > 1 OR root != node")
+    firsts = Lookup(repeated.selectExpr(*_LINE_KEY, "coalesce(root, node) AS first"), _LINE_KEY)
+    later = firsts.join(occurrences).where(f"{_PLACE} != first")
+    return summarize(later, DOCUMENT_KEY, gone="sort_array(collect_set(line_no))")
 
 
 def _buckets(settings: LineSettings) -> str:
@@ -135,7 +145,7 @@ def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
     lines = lines.selectExpr(*DOCUMENT_KEY, "numbers", r"posexplode(split(text, '\n')) AS (line_no, line)")
     contents = lines.where("array_contains(numbers, line_no)")
-    contents = contents.selectExpr(f"{_PLACE} AS node", f"array_join({_words('line')}, ' ') AS content")
+    contents = contents.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('line')}, ' ') AS content")
     return without_size_estimate(checkpoint(contents))
 
 

@@ -9,16 +9,49 @@ from pyspark.sql import functions as F
 from zonewright.functions.expressions import derive
 from zonewright.llm import bpe
 from zonewright.llm.batches import packed_ids
+from zonewright.llm.domains import DomainClassifier
 from zonewright.llm.exact_dedup import exact_duplicates
 from zonewright.llm.fuzzy_lines import remove_repeated_lines
 from zonewright.llm.jaccard_join import jaccard_components
+from zonewright.llm.mixing import MixTargets, Mixture
 from zonewright.llm.records import read_records, write_records
+from zonewright.llm.repeated_spans import remove_repeated_spans
+from zonewright.llm.toxicity import ToxicityModel
+from zonewright.llm.vector_search import quantized, top_k
 from zonewright.scratch import output_folder
 from zonewright.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# A fixed fifth of the documents, whose toxicity labels are never learned from.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+# The share of the tokens that each language is to have in the training mix.
+LANGUAGE_MIX = MixTargets({"en": 0.5, "de": 0.175, "fr": 0.175, "es": 0.15})
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, the verdict at one half, the terms found, and whether it was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(spark, data_dir).score(docs.select("doc_id", "text"))
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "matches")
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of sentences that occur earlier in the corpus."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def plan_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language posteriors, and the rate and copies that bring the corpus to `LANGUAGE_MIX`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return Mixture(docs, language_classifier(spark, data_dir), LANGUAGE_MIX).rates().drop("text")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every fiftieth embedding, the `k` others with the highest inner product, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{quantized('embedding', 256)} AS vector")
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +91,19 @@ def export_token_records(
     return stored.select("doc_id", "start", _token_count(), F.crc32(_id_bytes()).alias("ids_crc32"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """The classifier learned from the recorded language of the documents that have been labelled."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = docs.join(read_table(spark, data_dir, "labels").select("doc_id"), "doc_id", "semi")
+    return DomainClassifier(docs, labelled.selectExpr("doc_id", "lang AS domain"))
+
+
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every row's byte-level BPE `ids`, their number, and SHA-256 digests of the ids and of their decoded text."""
     tokenizer = _tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
