@@ -42,6 +42,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.zonewright.output.dir": str(tmp_path_factory.mktemp("outputs")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from zonewright.functions.arrays import merge_sets
 from zonewright.functions.expressions import summarize
 from zonewright.operators.ranking import with_position
-from zonewright.operators.skew import Lookup, apply_to_groups, large_groups
+from zonewright.operators.skew import Lookup, apply_to_groups, large_groups, stored
 from zonewright.scratch import checkpoint
 
 # The most edges of one graph that a single task resolves.
@@ -47,13 +47,13 @@ def contract_to_stars(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     logarithm of a component's size, not with the length of its chains. Nodes may be of any ordered type,
     and all work stays in the JVM.
     """
-    links = checkpoint(edges.where("a != b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    links = stored(edges.where("a != b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct())
     while not _only_stars(links, by):
         upward = links.selectExpr(*by, "b AS a", "a AS larger")
         upward = _smallest_partners(links, by).join(upward, "left")
         links = upward.selectExpr(*by, "larger AS a", "coalesce(smallest, a) AS b")
         downward = _smallest_partners(links, by).join(links)
-        links = checkpoint(downward.selectExpr(*by, "IF(b = smallest, a, b) AS a", "smallest AS b").distinct())
+        links = stored(downward.selectExpr(*by, "IF(b = smallest, a, b) AS a", "smallest AS b").distinct())
     nodes = edges.selectExpr(*by, "explode(array(a, b)) AS node").selectExpr("*", "node AS b")
     return summarize(nodes.unionByName(links.withColumnRenamed("a", "node")), [*by, "node"], root="min(b)")
 

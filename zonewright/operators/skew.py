@@ -1,12 +1,13 @@
 """Joins and grouped work that stay balanced when one key holds much of the table."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from zonewright.functions.draws import uniform
 from zonewright.functions.expressions import derive, quoted, summarize
@@ -14,7 +15,11 @@ from zonewright.scratch import measured_checkpoint, without_size_estimate
 from zonewright.session import task_count
 
 BROADCAST_BYTES = 64 << 20
+# A stored table is read by about one task for this many bytes, however many wrote it.
+TASK_BYTES = 16 << 20
 JOIN_SLICE_ROWS = 1_000_000
+# Up to this many wanted keys are also given to the scan as a list, so that it can skip files and row groups.
+LISTED_KEYS = 1000
 # Keys that a shuffled join spreads over several tasks. Any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 100_000
 # A key's size only decides its number of slices, so counting this many rows per slice is close enough.
@@ -46,7 +51,8 @@ class Lookup:
     @cached_property
     def table(self) -> DataFrame:
         """The checkpointed rows."""
-        return without_size_estimate(self._stored)
+        cores = self._stored.sparkSession.sparkContext.defaultParallelism
+        return without_size_estimate(self._stored.coalesce(max(cores, math.ceil(self.figures["n_bytes"] / TASK_BYTES))))
 
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join `frame`, as the left side, to this table: 'inner', 'left', 'semi' or 'anti'."""
@@ -71,6 +77,19 @@ class Lookup:
         return frame if how in ("semi", "anti") else frame.withColumns(self._constants)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame that several joins will read, in as many tasks as its measured size calls for."""
+    return Lookup(frame, []).table
+
+
+def with_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in `wanted`. If it is sorted by the first key, little is read."""
+    lookup = Lookup(wanted.select(*keys).distinct(), keys)
+    if lookup.rows <= LISTED_KEYS:
+        table = table.where(F.col(keys[0]).isin(list({row[0] for row in lookup.table.collect()})))
+    return lookup.join(table, "semi")
+
+
 def salted_join(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -174,6 +193,8 @@ def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, MapType):
         keys = _bytes_of(f"map_keys({value})", ArrayType(kind.keyType))
         return f"{keys} + {_bytes_of(f'map_values({value})', ArrayType(kind.valueType))}"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 24L, (sum, item) -> sum + {_bytes_of('item', kind.elementType)}), 8)"
     return "8L"

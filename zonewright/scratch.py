@@ -1,6 +1,7 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor, and the default place for outputs."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import threading
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.zonewright.output.dir"
 
+log = logging.getLogger(__name__)
 _setup_lock = threading.Lock()
 
 
@@ -23,24 +26,42 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
             context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def scratch_folder(spark: SparkSession) -> str:
+    """Return a fresh folder on shared storage, for tables that only this application needs."""
+    return f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Return `output_dir` or, when the caller names none, a fresh folder that outlives the application.
+
+    It lies below `spark.zonewright.output.dir`. Without that setting a cluster uses its warehouse folder, and a
+    local session the system's temporary one. The choice is logged.
+    """
+    if output_dir:
+        return output_dir
+    fallback = tempfile.gettempdir() if _is_local(spark) else spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{spark.conf.get(OUTPUT_SETTING, None) or fallback}/zonewright-output-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not _is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="zonewright-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Return `output_dir`, or a fresh folder on shared storage when the caller names none."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once and continue from its copy on shared storage."""
     shared_folder(frame.sparkSession)
