@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from zonewright.functions.expressions import array_of, derive, summarize
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, joiner, with_findings, with_results, words_of
 from zonewright.llm.linking import linked_groups, shared_buckets
-from zonewright.operators.skew import Lookup
-from zonewright.scratch import checkpoint, without_size_estimate
+from zonewright.operators.skew import Lookup, stored
 
 # One sum counts four bits of the words' hashes at once, in lanes of 16 bits. This many words fit a lane.
 LANE_WORDS = 0x3FFF
@@ -112,8 +111,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
 def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The documents that lose lines, with the numbers of those that are `gone`."""
     texts = identified_texts(docs)
-    occurrences = without_size_estimate(checkpoint(line_fingerprints(texts)))
-    lines = checkpoint(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
+    occurrences = stored(line_fingerprints(texts))
+    lines = stored(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
     members = shared_buckets(lines.selectExpr("node", "struct(simhash) AS traits", f"{_buckets(settings)} AS bucket"))
     groups = linked_groups(
         members,
@@ -144,12 +143,21 @@ def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = summarize(members.select("node.*"), DOCUMENT_KEY, numbers="collect_set(line_no)")
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
     lines = lines.selectExpr(*DOCUMENT_KEY, "numbers", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    contents = lines.where("array_contains(numbers, line_no)")
-    contents = contents.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('line')}, ' ') AS content")
-    return without_size_estimate(checkpoint(contents))
+    lines = derive(lines.where("array_contains(numbers, line_no)"), words=f"explode_outer(array({words_of('line')}))")
+    # In its outline, each word is one character: four bytes of UTF-8 that hold 18 bits of the word's hash.
+    symbols = f"transform(words, word -> hex(xxhash64(word) & {0x003F3F3F} | {0xF1808080}))"
+    content = f"""struct(
+        array_join(words, ' ') AS text,
+        string(unhex(array_join({symbols}, ''))) AS outline,
+        array_max(transform(words, word -> octet_length(word))) AS longest_word)"""
+    return stored(lines.selectExpr(f"{_PLACE} AS node", f"{content} AS content"))
 
 
 def _edit_similar(min_similarity: float) -> str:
-    """A comparison costs the length times the edits allowed, so a narrow one first settles the close pairs."""
-    edits = f"int(greatest(length(x), length(y)) * {1 - min_similarity}D + 1e-9)"
-    return f"levenshtein(x, y, int({edits} / 6)) >= 0 OR levenshtein(x, y, {edits}) >= 0"
+    """Comparing costs the square of the length, so the far shorter outlines first settle the close pairs.
+
+    One edit of a word takes no more edits of characters than the longest word and a space have.
+    """
+    edits = f"int(greatest(length(x.text), length(y.text)) * {1 - min_similarity}D + 1e-9)"
+    word_edits = f"int({edits} / (greatest(x.longest_word, y.longest_word) + 1))"
+    return f"levenshtein(x.outline, y.outline, {word_edits}) >= 0 OR levenshtein(x.text, y.text, {edits}) >= 0"
