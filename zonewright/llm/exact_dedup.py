@@ -1,11 +1,12 @@
 """Exact deduplication by a tree merge of sorted digest runs. All work stays in the JVM."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import derive, summarize
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts
 from zonewright.operators.skew import Lookup, salted_join
-from zonewright.scratch import checkpoint
 from zonewright.session import task_count
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -14,9 +15,10 @@ DIGEST = "unhex(sha2(normal_text, 256))"
 
 # Entries of two runs merge only if they agree in all of these.
 _IDENTITY = ("digest", "n_bytes")
+_SHARE_OF_DIGESTS_BELOW = f"bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) / {2**32}D"
 
 
-def exact_duplicates(docs: DataFrame, fan_in: int = 4, compare_texts: bool = True) -> DataFrame:
+def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) -> DataFrame:
     """Group the documents whose texts are equal once white space is deleted, and choose one of each group.
 
     The document with the most characters stays, then the one with the smallest id. Returns for every row its
@@ -27,7 +29,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 4, compare_texts: bool = Tru
     and is kept each time or never. Different texts under one id are judged separately.
 
     Args:
-        fan_in: Runs that merge into one in a round. Any power of two does several binomial rounds in one shuffle.
+        fan_in: Runs that merge into one per shuffle: 2 is the binomial tree, and 8 takes three of its levels at once.
         compare_texts: Also compare every member's text with that of its keeper, so that the result does not rest
             on the digest. This shuffles the texts of the documents that have copies.
     """
@@ -37,48 +39,49 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 4, compare_texts: bool = Tru
 
 
 def merge_runs(entries: DataFrame, n_runs: int, fan_in: int) -> DataFrame:
-    """Merge the runs numbered below `n_runs` into one entry per text, with its `best` row and its `n_rows`.
+    """Merge the `run`s numbered below `n_runs` into one entry per text, with its `best` row and its `n_rows`.
 
-    In each round the runs whose numbers differ only in the last digit to the base `fan_in` meet, and equal
-    neighbours in digest order collapse to their best row. A merged run is held in as many digest ranges as it has
-    absorbed runs, so tasks do not grow towards the root, and a text reaches a task at most `fan_in` times.
+    Each partition's entries first become a run without repeats. In each round the runs whose numbers differ only in
+    their last digit to the base `fan_in` then meet, and equal neighbours in digest order collapse to their best row.
+    A merged run is held in at least as many digest ranges as it has absorbed runs, so tasks do not grow towards the
+    root, and however many copies a text has, it reaches a range at most `fan_in` times.
     """
-
-    def collapsed(runs: DataFrame, *place: str) -> DataFrame:
-        ordered = runs.sortWithinPartitions(*place, *_IDENTITY)
-        return summarize(ordered, [*place, *_IDENTITY], best="min(best)", n_rows="sum(n_rows)")
-
-    n_ranges = 1
-    while n_ranges == 1 or n_ranges < n_runs:
-        n_ranges *= fan_in
-        share = f"CAST(conv(hex(substring(digest, 1, 4)), 16, 10) AS BIGINT) / {2**32}D"
-        ranges = max(n_ranges, task_count(entries))
-        entries = collapsed(derive(entries, run=f"run DIV {fan_in}", range=f"floor({share} * {ranges})"), "run", "range")
-    return entries.select(*_IDENTITY, "best", "n_rows")
+    collapse = partial(summarize, best="min(best)", n_rows="sum(n_rows)")
+    runs, n_absorbed = collapse(entries, ["run", *_IDENTITY]), 1
+    order = ["run", "range", *_IDENTITY]
+    while n_absorbed < n_runs:
+        n_absorbed *= fan_in
+        n_ranges = max(n_absorbed, task_count(runs))
+        runs = derive(runs, run=f"run DIV {fan_in}", range=f"floor({_SHARE_OF_DIGESTS_BELOW} * {n_ranges})")
+        runs = collapse(runs.repartition("run", "range").sortWithinPartitions(*order), order)
+    return runs.select(*_IDENTITY, "best", "n_rows")
 
 
 def _deduplicate(texts: DataFrame, fan_in: int, compare_texts: bool) -> DataFrame:
-    entries = checkpoint(
-        _normalised(texts).selectExpr(
-            *DOCUMENT_KEY,
-            f"{DIGEST} AS digest",
-            "octet_length(normal_text) AS n_bytes",
-            "struct(-char_length(text) AS shortness, doc_id, version) AS best",
-            "spark_partition_id() AS run",
-        )
+    entries = _normalised(texts).selectExpr(
+        *DOCUMENT_KEY,
+        f"{DIGEST} AS digest",
+        "octet_length(normal_text) AS n_bytes",
+        "struct(-char_length(text) AS shortness, doc_id, version) AS best",
+        "spark_partition_id() AS run",
     )
-    merged = merge_runs(derive(entries, n_rows="1L"), entries.rdd.getNumPartitions(), fan_in)
+    entries = Lookup(entries, DOCUMENT_KEY, n_runs="coalesce(max(run), 0) + 1")
+    merged = merge_runs(derive(entries.table, n_rows="1L"), entries.figures["n_runs"], fan_in)
     groups = Lookup(merged.where("n_rows > 1").withColumnRenamed("best", "keeper"), _IDENTITY)
-    members = groups.join(entries, "left")
-    if not (compare_texts and groups.rows):
-        return _verdicts(members)
-    strangers = Lookup(_unlike_their_keepers(texts, members, groups.table), DOCUMENT_KEY)
-    verdicts = _verdicts(members)
-    if strangers.rows:
-        # Each side is smaller than before, and the first now holds only texts that equal their keeper's.
-        verdicts = _deduplicate(strangers.join(texts, "anti"), fan_in, compare_texts=False)
-        verdicts = verdicts.unionByName(_deduplicate(strangers.join(texts, "semi"), fan_in, compare_texts=True))
-    return verdicts
+    members = groups.join(entries.table, "left")
+    if compare_texts and groups.rows:
+        strangers = Lookup(_unlike_their_keepers(texts, members, groups.table), DOCUMENT_KEY)
+        if strangers.rows:
+            # Both sides are smaller than before, and in the first every text equals that of its keeper.
+            verified = _deduplicate(strangers.join(texts, "anti"), fan_in, compare_texts=False)
+            return verified.unionByName(_deduplicate(strangers.join(texts, "semi"), fan_in, compare_texts=True))
+    return members.selectExpr(
+        "doc_id",
+        "coalesce(keeper.doc_id, doc_id) AS keep_id",
+        "coalesce(n_rows, 1L) AS group_size",
+        "coalesce(best = keeper, true) AS kept",
+        "digest",
+    )
 
 
 def _normalised(texts: DataFrame) -> DataFrame:
@@ -100,13 +103,3 @@ def _unlike_their_keepers(texts: DataFrame, members: DataFrame, groups: DataFram
     copies = with_texts(grouped.where("NOT kept"), "own_text").drop("text")
     pairs = salted_join(copies, keepers, _IDENTITY, sizes=groups)
     return pairs.where("own_text != kept_text").select(*DOCUMENT_KEY).distinct()
-
-
-def _verdicts(members: DataFrame) -> DataFrame:
-    return members.selectExpr(
-        "doc_id",
-        "coalesce(keeper.doc_id, doc_id) AS keep_id",
-        "coalesce(n_rows, 1L) AS group_size",
-        "coalesce(best = keeper, true) AS kept",
-        "digest",
-    )

@@ -13,8 +13,7 @@ from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, with_results
 from zonewright.llm.linking import linked_groups, shared_buckets
 from zonewright.llm.shingles import JaccardSettings, frequency_levels, shingle_sets, signatures, spare_shingles
 from zonewright.llm.text_blocks import TextBlocks
-from zonewright.operators.skew import Lookup
-from zonewright.scratch import checkpoint, without_size_estimate
+from zonewright.operators.skew import Lookup, stored
 
 # A block's shingles need about twelve times its size in memory.
 BLOCK_BYTES = 8 << 20
@@ -60,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
 
 
 def _components(texts: DataFrame, settings: JaccardSettings, block_bytes: int) -> DataFrame:
-    digests = checkpoint(texts.selectExpr(*DOCUMENT_KEY, f"{_TEXT_DIGEST} AS digest"))
+    digests = stored(texts.selectExpr(*DOCUMENT_KEY, f"{_TEXT_DIGEST} AS digest"))
     equal = summarize(digests, ["digest"], original="min(doc_id)", last="max(doc_id)").where("original < last")
     rows = Lookup(equal.drop("last"), ["digest"]).join(digests, "left")
     rows = rows.selectExpr(*DOCUMENT_KEY, "coalesce(original, doc_id) AS node")
@@ -92,7 +91,7 @@ def _profiles(texts: DataFrame, settings: JaccardSettings, block_bytes: int) ->
     """Each text's size and, if it can link at all, the shingles that it shares with any text and its signatures."""
     blocks = TextBlocks(texts, block_bytes)
     ask, finish = (partial(step, settings, blocks.n_shards) for step in (_ask_for_counts, _sign))
-    return without_size_estimate(checkpoint(blocks.join_distinct_keys(ask, _count_texts, finish, _PROFILE)))
+    return stored(blocks.join_distinct_keys(ask, _count_texts, finish, _PROFILE))
 
 
 def _block_sets(rows: pa.Table, settings: JaccardSettings) -> list[np.ndarray]:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import derive, summarize
 from zonewright.operators.components import contract_to_stars
-from zonewright.operators.skew import Lookup, salted_join
-from zonewright.scratch import checkpoint, measured_checkpoint, without_size_estimate
+from zonewright.operators.skew import Lookup, salted_join, stored
 from zonewright.session import task_count
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold more than one."""
     crowded = summarize(members, ["bucket"], n_rows="count(*)").where("n_rows > 1").select("bucket")
-    return without_size_estimate(checkpoint(Lookup(crowded, ["bucket"]).join(members, "semi")))
+    return stored(Lookup(crowded, ["bucket"]).join(members, "semi"))
 
 
 def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links: str) -> DataFrame:
@@ -33,10 +32,10 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
     pivots = Lookup(pivots.selectExpr("bucket", "pivot.node AS b", "pivot.traits AS y"), ["bucket"])
     others = pivots.join(members).where("node != b")
     spokes = others.selectExpr("node AS a", "traits AS x", "b", "y").where(may_link)
-    groups = Lookup(contract_to_stars(_verified(spokes, contents, links)[0]), ["node"])
+    groups = Lookup(contract_to_stars(_verified(spokes, contents, links).table), ["node"])
 
     placed = groups.join(others.select(*members.columns), "left")
-    placed = without_size_estimate(checkpoint(derive(placed, root="coalesce(root, node)")))
+    placed = stored(derive(placed, root="coalesce(root, node)"))
     sizes = summarize(placed, ["bucket", "root"], n_rows="count(*)")
     divided = summarize(sizes, ["bucket"], main="max(struct(n_rows, root)).root", n_groups="count(*)")
     divided = Lookup(divided.where("n_groups > 1").drop("n_groups"), ["bucket"])
@@ -45,17 +44,16 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
     placed = divided.join(placed)
     outsiders = placed.where("root != main").selectExpr("bucket", "node AS b", "traits AS y", "root AS other_root")
     pairs = Lookup(outsiders, ["bucket"]).join(placed.withColumnsRenamed({"node": "a", "traits": "x"}))
-    bridges, n_bridges = _verified(pairs.where(f"(root = main OR root < other_root) AND ({may_link})"), contents, links)
-    if not n_bridges:
+    bridges = _verified(pairs.where(f"(root = main OR root < other_root) AND ({may_link})"), contents, links)
+    if not bridges.rows:
         return groups.table
-    return contract_to_stars(bridges.unionByName(groups.table.selectExpr("node AS a", "root AS b")))
+    return contract_to_stars(bridges.table.unionByName(groups.table.selectExpr("node AS a", "root AS b")))
 
 
-def _verified(candidates: DataFrame, contents: DataFrame, links: str) -> tuple[DataFrame, int]:
-    """The distinct pairs of `a` and `b` whose contents link, and their number. One `b` may be in most of them."""
-    pairs = without_size_estimate(checkpoint(candidates.select("a", "b").distinct()))
+def _verified(candidates: DataFrame, contents: DataFrame, links: str) -> Lookup:
+    """The distinct pairs of `a` and `b` whose contents link. One `b` may be in most of them."""
+    pairs = stored(candidates.select("a", "b").distinct())
     pairs = salted_join(pairs, contents.selectExpr("node AS b", "content AS y"), ["b"])
     # Comparing costs much per byte, so the pairs are spread over all cores however small they are.
     pairs = pairs.repartition(task_count(pairs), "a").join(contents.selectExpr("node AS a", "content AS x"), "a")
-    linked, figures = measured_checkpoint(pairs.where(links).select("a", "b"), n_pairs="count(*)")
-    return without_size_estimate(linked), figures["n_pairs"]
+    return Lookup(pairs.where(links).select("a", "b"), ["a", "b"])

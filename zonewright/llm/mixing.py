@@ -11,6 +11,7 @@ from zonewright.functions.draws import uniform
 from zonewright.functions.expressions import array_of, derive, literal
 from zonewright.llm.corpus import DOCUMENT_KEY, joiner, with_findings, with_results
 from zonewright.llm.domains import DomainClassifier
+from zonewright.operators.skew import stored
 from zonewright.scratch import checkpoint
 
 # The fit ends when a step moves no domain's total by more than this share of the budget.
@@ -57,7 +58,7 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, classifier: DomainClassifier, wanted: MixTargets, seed: int = 0) -> None:
         self._docs, self._domains = docs, classifier.domains
-        rates = derive(checkpoint(classifier.posteriors(docs)), rate="1D")
+        rates = derive(stored(classifier.posteriors(docs)), rate="1D")
         sizes = _domain_tokens(rates, len(self._domains))
         weights = [wanted.weights.get(domain, 0.0) for domain in self._domains]
         weights = weights if any(weights) else sizes

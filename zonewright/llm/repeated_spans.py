@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from zonewright.functions.expressions import derive, summarize
 from zonewright.llm.batches import offsets_of, text_chunks
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, with_findings
-from zonewright.operators.skew import salted_join
-from zonewright.scratch import checkpoint, without_size_estimate
+from zonewright.operators.skew import salted_join, stored
 
 # A sentence ends at a stop that white space follows, at an ideographic stop, or with its line.
 SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？]+\s*|\n\s*""")
@@ -56,7 +55,7 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
     """
     spans = sentence_spans(identified_texts(docs), settings)
     repeated = summarize(spans, _HASH, first_id="min(doc_id)", n_rows="count(*)").where("n_rows > 1")
-    repeated = without_size_estimate(checkpoint(repeated))
+    repeated = stored(repeated)
     later = salted_join(spans, repeated.drop("n_rows"), _HASH, sizes=repeated).where("doc_id > first_id OR again")
     # No span lies strictly inside another, so ends rise with starts and only neighbours need comparing.
     ranges = derive(

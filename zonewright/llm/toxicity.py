@@ -12,8 +12,7 @@ from zonewright.functions.expressions import derive, summarize
 from zonewright.llm.batches import text_chunks
 from zonewright.llm.corpus import sample_labels, texts_of, with_results, words_of
 from zonewright.llm.lexicon import TermMatcher, find_terms
-from zonewright.operators.skew import Lookup
-from zonewright.scratch import checkpoint
+from zonewright.operators.skew import Lookup, stored
 
 # The lexicon and its list of harmless words are broadcast. Each holds at most this many words, the best attested.
 MAX_WORDS = 100_000
@@ -72,7 +71,7 @@ class ToxicityModel:
         if examples.figures["n_toxic"] in (0, examples.rows):
             return cls({})
         texts = examples.join(texts_of(docs))
-        counts = checkpoint(_document_counts(texts))
+        counts = stored(_document_counts(texts))
         terms = _telling_words(texts, counts, examples.figures["n_toxic"] / examples.rows)
         model = cls(terms, _harmless_words(counts, terms))
         sample = Lookup(sample_labels(examples.table, max_examples), ["doc_id"]).join(texts_of(docs))

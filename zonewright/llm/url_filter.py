@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import derive, literal, summarize
 from zonewright.llm.corpus import with_results
-from zonewright.operators.skew import Lookup
-from zonewright.scratch import checkpoint
+from zonewright.operators.skew import Lookup, stored
 
 # Of a pattern's entries with the same date, the one whose action comes last here holds.
 ACTIONS = ("remove", "allow", "block")
@@ -47,7 +46,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     A capture whose URL or time is null, or whose URL has no host, matches nothing and is not blocked. Repeated
     captures get the same verdict. With an empty list, nothing is blocked.
     """
-    intervals = _on_time_grid(checkpoint(_intervals(entries)))
+    intervals = _on_time_grid(stored(_intervals(entries)))
     listed = Lookup(
         summarize(intervals, ["pattern"], levels="collect_set(level)", depth="max(depth)"),
         ["pattern"],
