@@ -145,6 +145,8 @@ def _split(texts: pa.Array | pa.ChunkedArray, word_starts: np.ndarray) -> tuple[
     data, offsets = bytes_of(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & word_starts[data[1:]]
+    # A blank that ends a text leads no word, whatever the next text begins with.
+    cuts[offsets - 1] = False
     cuts[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
