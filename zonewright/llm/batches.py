@@ -7,9 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Text handled at once. Its words take many times this much memory.
 CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session pass small batches to Python, unless its owner has chosen a size. No result changes.
+
+    Spark's default suits short rows. With whole documents, it costs every task some hundred megabytes off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonewright.llm.batches import bounded_runs, bytes_of, cut_at, hashes_of, offsets_of, text_chunks
+from zonewright.llm.batches import bounded_runs, bytes_of, cut_at, hashes_of, limit_batches, offsets_of, text_chunks
 from zonewright.llm.corpus import texts_of
 from zonewright.llm.text_blocks import TextBlocks
 
 # Larger blocks send fewer words per byte of text, and need about eight times their size in memory.
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 12 << 20
 WORDS_PER_CALL = 10_000
 IDS_PER_CHUNK = 1 << 19
 
@@ -62,6 +62,7 @@ def decode(sequences: DataFrame, tokenizer_path: str, name: str = "text") -> Dat
     broadcast, and no token is shuffled. Null and unknown ids spell nothing, a null list gives an empty text, and
     bytes that are not UTF-8 become U+FFFD. A column called `name` is replaced.
     """
+    limit_batches(sequences.sparkSession)
     pieces = sequences.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
     @F.arrow_udf("string")

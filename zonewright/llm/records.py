@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from zonewright.functions.draws import random_bits
 from zonewright.functions.expressions import derive, summarize
-from zonewright.llm.batches import CHUNK_BYTES, bounded_runs, equal_runs, offsets_of, packed_ids
+from zonewright.llm.batches import CHUNK_BYTES, bounded_runs, equal_runs, limit_batches, offsets_of, packed_ids
 from zonewright.operators.skew import Lookup
 from zonewright.scratch import checkpoint
 from zonewright.session import task_count
@@ -60,6 +60,7 @@ def write_records(sequences: DataFrame, folder: str, id_type: str = "<u4", shard
         raise ValueError(f"{folder} already holds records")
     store.create_dir(f"{path}/records")
 
+    limit_batches(sequences.sparkSession)
     rows = sequences.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "ids", f"{shard or 0} AS shard")
     if shard is None:
         rows = rows.repartitionByRange(task_count(rows), "doc_id").sortWithinPartitions("doc_id", "ids")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import derive, summarize
-from zonewright.llm.batches import offsets_of, text_chunks
+from zonewright.llm.batches import limit_batches, offsets_of, text_chunks
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, with_findings
 from zonewright.operators.skew import salted_join, stored
 
@@ -84,6 +84,7 @@ def sentence_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
             keys = {name: rows[name].take(owners) for name in DOCUMENT_KEY}
             yield pa.record_batch(keys | {name: spans[name].copy() for name in _SPAN.names})
 
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(list_spans, _SPAN_SCHEMA)
 
 

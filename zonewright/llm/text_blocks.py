@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from zonewright.functions.draws import uniform
-from zonewright.llm.batches import CHUNK_BYTES, equal_runs, text_chunks
+from zonewright.llm.batches import CHUNK_BYTES, equal_runs, limit_batches, text_chunks
 from zonewright.operators.ranking import with_position
 from zonewright.operators.skew import spread_groups
 from zonewright.scratch import measured_checkpoint
@@ -39,6 +39,7 @@ class TextBlocks:
     """
 
     def __init__(self, texts: DataFrame, block_bytes: int) -> None:
+        limit_batches(texts.sparkSession)
         limits = _block_limits(texts, block_bytes)
         shared_limits = texts.sparkSession.sparkContext.broadcast(limits)
 
@@ -116,5 +117,6 @@ def _rows(parts: pa.Table) -> pa.Table:
 
 def _tidy(result: pa.Table) -> pa.Table:
     """Hand a block's working memory back, since the worker may now sit idle while others need it."""
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return result
