@@ -1,5 +1,7 @@
 """Scoring documents for toxicity with a lexicon that is learned from labels and matched despite misspellings."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -7,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from zonewright.functions.expressions import derive, summarize
-from zonewright.llm.batches import text_chunks
+from zonewright.llm.batches import limit_batches, text_chunks
 from zonewright.llm.corpus import sample_labels, texts_of, with_results, words_of
 from zonewright.llm.lexicon import TermMatcher, find_terms
 from zonewright.operators.skew import Lookup, stored
@@ -19,27 +22,18 @@ MAX_WORDS = 100_000
 MAX_WORD_LENGTH = 40
 # Forms of a word share this many first letters, and lend one another evidence.
 STEM_LENGTH = 4
-# The least share of toxic documents among those with a term.
-MIN_PRECISION = 0.9
 # A word becomes a term only if, in some toxic document, no other word is this much more telling.
 EXPLAINED_AWAY = 1.25
 # What a find counts for after each edit.
 EDIT_DISCOUNT = 0.6
+# A spelling counts this often at most in one text, so that repeating a doubtful word does not make it certain.
+COUNTED_REPEATS = 2
 # How far fitting may move the coefficients from their defaults: the deviation of a normal prior.
 PRIOR_DEVIATION = 3.0
 
-_FINDINGS = pa.struct(
-    {
-        "evidence": pa.float64(),
-        "n_words": pa.int64(),
-        "matches": pa.list_(
-            pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.float64()})
-        ),
-    }
-)
-_FINDINGS_SQL = "evidence double, n_words bigint, matches array<struct<word string, term string, edits int, context double>>"
-# A long text has more chances of a stray find, so its length is weighed against the evidence.
-_FEATURES = ("1D", "log1p(findings.evidence)", "log1p(findings.n_words / 1000)")
+_MATCH = pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.float64()})
+_FINDINGS = pa.struct({"evidence": pa.float64(), "matches": pa.list_(_MATCH)})
+_FEATURES = ("1D", "log1p(findings.evidence)")
 
 
 @dataclass(frozen=True)
@@ -49,12 +43,12 @@ class ToxicityModel:
     Attributes:
         terms: Single lower-case words, each with a weight from 0 to 1.
         harmless: Ordinary words that are spelled nearly like a term.
-        coefficients: Of a constant, of the logarithm of the evidence, and of that of the text's length.
+        coefficients: The log-odds of a text without finds, and their slope over the logarithm of the evidence.
     """
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    coefficients: tuple[float, float, float] = (-3.0, 8.0, 0.0)
+    coefficients: tuple[float, float] = (-3.0, 8.0)
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> "ToxicityModel":
@@ -71,7 +65,8 @@ class ToxicityModel:
         if examples.figures["n_toxic"] in (0, examples.rows):
             return cls({})
         texts = examples.join(texts_of(docs))
-        counts = stored(_document_counts(texts))
+        counts = summarize(_distinct_words(texts), ["word"], n_toxic="count_if(toxic)", n_clean="count_if(NOT toxic)")
+        counts = stored(counts)
         terms = _telling_words(texts, counts, examples.figures["n_toxic"] / examples.rows)
         model = cls(terms, _harmless_words(counts, terms))
         sample = Lookup(sample_labels(examples.table, max_examples), ["doc_id"]).join(texts_of(docs))
@@ -98,9 +93,10 @@ class ToxicityModel:
         return f"1 / (1 + exp(-({logit})))"
 
     def _with_findings(self, rows: DataFrame) -> DataFrame:
+        limit_batches(rows.sparkSession)
         lexicon = rows.sparkSession.sparkContext.broadcast((dict(self.terms), self.harmless))
 
-        @F.arrow_udf(_FINDINGS_SQL)
+        @F.arrow_udf(from_arrow_type(_FINDINGS))
         def findings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             terms, harmless = lexicon.value
             matcher = TermMatcher(terms)
@@ -116,39 +112,33 @@ def _findings(
     texts: pa.Array, matcher: TermMatcher, terms: Mapping[str, float], harmless: frozenset[str]
 ) -> pa.StructArray:
     finds, lengths = find_terms(texts, matcher, harmless)
-    rows = [{"evidence": 0.0, "n_words": n_words, "matches": []} for n_words in lengths]
+    rows, contexts = [{"evidence": 0.0, "matches": []} for _ in lengths], defaultdict(list)
     for find in finds:
-        rows[find.row]["evidence"] += terms[find.term] * EDIT_DISCOUNT**find.edits * find.context
         rows[find.row]["matches"].append(find[1:])
+        contexts[find[:-1]].append(find.context)
+    for (row, _, term, edits), scores in contexts.items():
+        # A long text has more chances of a stray find, so there a doubtful one counts for less and a certain one alike.
+        certainty = (terms[term] * EDIT_DISCOUNT**edits) ** (1 + math.log1p(lengths[row] / 1000))
+        rows[row]["evidence"] += certainty * sum(sorted(scores)[-COUNTED_REPEATS:])
     return pa.array(rows, _FINDINGS)
 
 
 def _distinct_words(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("doc_id", "toxic", f"explode_outer(array(array_distinct({words_of('text')}))) AS words")
-
-
-def _stem(word: str) -> str:
-    return f"concat(left({word}, {STEM_LENGTH}), '-')"
-
-
-def _document_counts(texts: DataFrame) -> DataFrame:
-    """How many toxic and clean documents have each `word`, and each stem, which is written with a final hyphen."""
-    stems = f"array_distinct(transform(words, word -> {_stem('word')}))"
-    words = _distinct_words(texts).selectExpr("toxic", f"explode(concat(words, {stems})) AS word")
-    counts = summarize(words, ["word"], n_toxic="count_if(toxic)", n_clean="count_if(NOT toxic)")
-    return counts.where(f"length(word) <= {MAX_WORD_LENGTH} AND n_toxic + n_clean > 1")
+    words = texts.selectExpr("doc_id", "toxic", f"explode(array_distinct({words_of('text')})) AS word")
+    return words.where(f"length(word) <= {MAX_WORD_LENGTH}")
 
 
 def _telling_words(texts: DataFrame, counts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The words that best explain why some document is toxic, each with a cautious estimate of its precision.
 
-    The estimate is the lower end of the Wilson interval of two deviations, for the word or for its stem.
+    The estimate is the lower end of the Wilson interval of two deviations, for the word or for all words with its
+    stem. It must lie a third of the way from the share of toxic documents to certainty.
     """
-    counts = derive(counts, n="n_toxic + n_clean").where(f"n_toxic >= {MIN_PRECISION}D * n")
-    weights = counts.selectExpr("word AS key", "(n_toxic + 2 - 2 * sqrt(n_toxic / n * n_clean + 1)) / (n + 4) AS weight")
+    word_and_stem = f"explode(array(word, concat(left(word, {STEM_LENGTH}), '-')))"
+    counts = summarize(derive(counts, key=word_and_stem), ["key"], hits="sum(n_toxic)", n="sum(n_toxic + n_clean)")
+    weights = counts.selectExpr("key", "(hits + 2 - 2 * sqrt(hits / n * (n - hits) + 1)) / (n + 4) AS weight")
     suspects = Lookup(weights.where(f"weight > {toxic_share + (1 - toxic_share) / 3}D"), ["key"])
-    words = _distinct_words(texts.where("toxic")).selectExpr("doc_id", "explode(words) AS word")
-    keys = derive(words.where(f"length(word) <= {MAX_WORD_LENGTH}"), key=f"explode(array(word, {_stem('word')}))")
+    keys = derive(_distinct_words(texts.where("toxic")), key=word_and_stem)
     found = summarize(suspects.join(keys), ["doc_id"], words="collect_set(struct(word, weight))", best="max(weight)")
     chosen = found.selectExpr("best", "inline(words)").where(f"weight * {EXPLAINED_AWAY}D >= best")
     terms = summarize(chosen, ["word"], weight="max(weight)").orderBy(F.desc("weight"), "word")
@@ -164,7 +154,7 @@ def _harmless_words(counts: DataFrame, terms: Mapping[str, float]) -> frozenset[
         for batch in batches:
             yield batch.filter([matcher.closest(word) is not None for word in batch["word"].to_pylist()])
 
-    clean = counts.where("n_clean > greatest(n_toxic, 1) AND NOT endswith(word, '-')")
+    clean = counts.where("n_clean > greatest(n_toxic, 1)")
     near = clean.mapInArrow(near_a_term, clean.schema).orderBy(F.desc("n_clean"), "word")
     return frozenset(row.word for row in near.take(MAX_WORDS))
 
