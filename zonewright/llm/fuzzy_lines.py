@@ -1,21 +1,27 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by SimHash. All work stays in the JVM."""
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import array_of, derive, summarize
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, joiner, with_findings, with_results, words_of
-from zonewright.llm.linking import linked_groups, shared_buckets
-from zonewright.operators.skew import Lookup, stored
-
-# One sum counts four bits of the words' hashes at once, in lanes of 16 bits. This many words fit a lane.
+from zonewright.llm.linking import linked_groups
+from zonewright.operators.skew import Lookup, large_groups, stored
+
+# The most SimHashes that are sorted as one array.
+LISTED_LINES = 500_000
+# Lines are first compared in pieces of at most this many characters, which end with their word.
+PIECE_LENGTH = 9
+# Bits are counted side by side in one number: those of a few words in lanes of 4 bits, and a line's in lanes of 16.
+NIBBLE_WORDS = 7
 LANE_WORDS = 0x3FFF
+_NIBBLES = 0x1111_1111_1111_1111
 _LANES = 0x0001_0001_0001_0001
 # The same SimHash, counted bit by bit, for the rare line with more words.
 _SLOW_SIMHASH = """aggregate(
-    transform(array_distinct(words), word -> xxhash64(word)),
+    array_distinct(hashes),
     array_repeat(0, 64),
     (votes, bits) -> transform(votes, (vote, no) -> vote + 2 * getbit(bits, 63 - no) - 1),
     votes -> aggregate(votes, 0L, (bits, vote) -> shiftleft(bits, 1) | IF(vote > 0, 1L, 0L))
@@ -94,14 +100,16 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     # Each row is summed on its own, so that repeated rows cannot overflow a lane.
     lines = derive(texts, row="monotonically_increasing_id()")
     lines = lines.selectExpr(*DOCUMENT_KEY, "row", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    # A generator makes the words a value of their own, so that no later step extracts them again.
-    lines = derive(lines, words=f"explode_outer(array({words_of('line')}))")
-    lines = derive(lines, line_hash="xxhash64(words)", long_hash=f"IF(size(words) > {LANE_WORDS}, {_SLOW_SIMHASH}, NULL)")
-    words = derive(lines, word="explode(IF(long_hash IS NULL, array_distinct(words), array('')))")
-    words = derive(words, bits="coalesce(long_hash, xxhash64(word))")
+    lines = derive(lines, hashes=_once(f"transform({words_of('line')}, word -> xxhash64(word))")).where("size(hashes) > 0")
+    features = f"IF(size(hashes) > {LANE_WORDS}, array({_SLOW_SIMHASH}), array_distinct(hashes))"
+    lines = derive(derive(lines, line_hash="xxhash64(hashes)"), features=_once(features))
+    runs = derive(lines, first=f"explode(sequence(0, size(features) - 1, {NIBBLE_WORDS}))")
+    words = {f"word_{no}": f"coalesce(get(features, first + {no}), 0L)" for no in range(NIBBLE_WORDS)}
+    nibbles = (" + ".join(f"(shiftright({word}, {no}) & {_NIBBLES}L)" for word in words) for no in range(4))
+    runs = derive(derive(runs, **words), **{f"nibbles_{no}": total for no, total in enumerate(nibbles)})
     place = [*DOCUMENT_KEY, "line_no", "line_hash"]
-    lanes = {f"lanes_{no}": f"sum(shiftright(bits, {no}) & {_LANES}L)" for no in range(16)}
-    counts = summarize(words, [*place, "row"], n_words="count(*)", **lanes)
+    lanes = {f"lanes_{no}": f"sum(shiftright(nibbles_{no % 4}, {no // 4 * 4}) & {15 * _LANES}L)" for no in range(16)}
+    counts = summarize(runs, [*place, "row"], n_words="max(size(features))", **lanes)
     # Taking a majority from a lane whose top bit is set leaves that bit set only if the lane held as much.
     counts = derive(counts, majority=f"(n_words DIV 2 + 1) * {_LANES}L")
     tops = (f"shiftright((lanes_{no} | {_LANES << 14}L) - majority, 14) & {_LANES}L" for no in range(16))
@@ -113,7 +121,7 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     texts = identified_texts(docs)
     occurrences = stored(line_fingerprints(texts))
     lines = stored(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
-    members = shared_buckets(lines.selectExpr("node", "struct(simhash) AS traits", f"{_buckets(settings)} AS bucket"))
+    members = _bucket_members(lines, settings)
     groups = linked_groups(
         members,
         _normalised_lines(texts, members),
@@ -126,16 +134,42 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     return summarize(later, DOCUMENT_KEY, gone="sort_array(collect_set(line_no))")
 
 
-def _buckets(settings: LineSettings) -> str:
-    """A generator of a line's buckets: for each choice of blocks, its number followed by the bits of those blocks."""
-    buckets = []
-    for no, chosen in enumerate(combinations(settings.blocks(), settings.equal_blocks)):
-        bucket = f"{no}L"
-        for start, end in chosen:
-            block = f"shiftrightunsigned(shiftleft(simhash, {64 - end}), {64 - end + start})"
-            bucket = f"(shiftleft({bucket}, {end - start}) | {block})"
-        buckets.append(bucket)
-    return f"explode({array_of(buckets)})"
+def _once(value: str) -> str:
+    """As a generator's output, a costly value is not copied into later steps and computed again there."""
+    return f"explode_outer(array({value}))"
+
+
+def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line in every `bucket` that it shares with another: a choice of blocks, and its bits in those.
+
+    Almost all buckets hold one line, so their entries are not shuffled. Lines are listed by the first block of a
+    choice instead, and a list is sorted once for each choice that begins with its block. Only the lines of an
+    oversized list are counted bucket by bucket.
+    """
+    by_first_block = {}
+    for chosen in combinations((2**end - 2**start for start, end in settings.blocks()), settings.equal_blocks):
+        by_first_block.setdefault(_bits(chosen[0]), []).append(_bits(sum(chosen)))
+    masks = f"CASE first {' '.join(f'WHEN {first} THEN {array_of(of)}' for first, of in by_first_block.items())} END"
+
+    entries = lines.selectExpr("simhash", f"explode({array_of(by_first_block)}) AS first")
+    entries, listed = derive(entries, block="simhash & first"), ["block", "first"]
+    oversized = large_groups(entries, listed, LISTED_LINES)
+    lists = summarize(oversized.join(entries, "anti"), listed, simhashes="collect_list(simhash)")
+    lists = derive(derive(lists, mask=f"explode({masks})"), bits=_once("sort_array(transform(simhashes, s -> s & mask))"))
+    shared = lists.selectExpr("mask", "explode(array_distinct(filter(bits, (own, no) -> own = get(bits, no - 1)))) AS bits")
+    if oversized.rows:
+        rest = derive(derive(oversized.join(entries, "semi"), mask=f"explode({masks})"), bits="simhash & mask")
+        shared = shared.union(summarize(rest, ["mask", "bits"], n="count(*)").where("n > 1").drop("n"))
+
+    shared = Lookup(shared.selectExpr("xxhash64(mask, bits) AS bucket"), ["bucket"])
+    members = derive(lines, mask=f"explode({array_of(chain(*by_first_block.values()))})")
+    members = members.selectExpr("node", "struct(simhash) AS traits", "xxhash64(mask, simhash & mask) AS bucket")
+    return stored(shared.join(members, "semi"))
+
+
+def _bits(mask: int) -> str:
+    """64 bits as a signed SQL number."""
+    return f"{(mask + 2**63) % 2**64 - 2**63}L"
 
 
 def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -143,21 +177,19 @@ def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = summarize(members.select("node.*"), DOCUMENT_KEY, numbers="collect_set(line_no)")
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
     lines = lines.selectExpr(*DOCUMENT_KEY, "numbers", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = derive(lines.where("array_contains(numbers, line_no)"), words=f"explode_outer(array({words_of('line')}))")
-    # In its outline, each word is one character: four bytes of UTF-8 that hold 18 bits of the word's hash.
-    symbols = f"transform(words, word -> hex(xxhash64(word) & {0x003F3F3F} | {0xF1808080}))"
-    content = f"""struct(
-        array_join(words, ' ') AS text,
-        string(unhex(array_join({symbols}, ''))) AS outline,
-        array_max(transform(words, word -> octet_length(word))) AS longest_word)"""
+    lines = derive(lines.where("array_contains(numbers, line_no)"), text=_once(f"array_join({words_of('line')}, ' ')"))
+    # In its outline, each short piece of a line is one character: four bytes of UTF-8 with 18 bits of its hash.
+    pieces = f"regexp_extract_all(text, '[^ ]{{1,{PIECE_LENGTH - 1}}}+ ?', 0)"
+    symbols = f"transform({pieces}, piece -> hex(xxhash64(piece) & {0x003F3F3F} | {0xF1808080}))"
+    content = f"struct(text, length(text) AS length, string(unhex(array_join({symbols}, ''))) AS outline)"
     return stored(lines.selectExpr(f"{_PLACE} AS node", f"{content} AS content"))
 
 
 def _edit_similar(min_similarity: float) -> str:
     """Comparing costs the square of the length, so the far shorter outlines first settle the close pairs.
 
-    One edit of a word takes no more edits of characters than the longest word and a space have.
+    Editing one piece takes no more edits of characters than a piece is long.
     """
-    edits = f"int(greatest(length(x.text), length(y.text)) * {1 - min_similarity}D + 1e-9)"
-    word_edits = f"int({edits} / (greatest(x.longest_word, y.longest_word) + 1))"
-    return f"levenshtein(x.outline, y.outline, {word_edits}) >= 0 OR levenshtein(x.text, y.text, {edits}) >= 0"
+    edits = f"int(greatest(x.length, y.length) * {1 - min_similarity}D + 1e-9)"
+    close = f"levenshtein(x.outline, y.outline, int({edits} / {PIECE_LENGTH})) >= 0"
+    return f"{close} OR levenshtein(x.text, y.text, {edits}) >= 0"
