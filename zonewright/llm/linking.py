@@ -52,8 +52,12 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
 
 def _verified(candidates: DataFrame, contents: DataFrame, links: str) -> Lookup:
     """The distinct pairs of `a` and `b` whose contents link. One `b` may be in most of them."""
-    pairs = stored(candidates.select("a", "b").distinct())
-    pairs = salted_join(pairs, contents.selectExpr("node AS b", "content AS y"), ["b"])
+    candidates = Lookup(candidates.select("a", "b").distinct(), ["a", "b"])
+    if not candidates.rows:
+        return candidates
+    involved = Lookup(candidates.table.selectExpr("explode(array(a, b)) AS node").distinct(), ["node"])
+    contents = involved.join(contents, "semi")
+    pairs = salted_join(candidates.table, contents.selectExpr("node AS b", "content AS y"), ["b"])
     # Comparing costs much per byte, so the pairs are spread over all cores however small they are.
     pairs = pairs.repartition(task_count(pairs), "a").join(contents.selectExpr("node AS a", "content AS x"), "a")
     return Lookup(pairs.where(links).select("a", "b"), ["a", "b"])
