@@ -41,8 +41,9 @@ def test_every_row_comes_back_from_its_ids(spark, byte_tokenizer):
 
 def test_any_ids_decode_as_the_tokenizer_has_it(spark, byte_tokenizer):
     draw, tokenizer = random.Random(0), Tokenizer.from_file(byte_tokenizer)
-    sequences = [list(range(50_257)), *(draw.choices(range(300), k=9) for _ in range(200)), [64, None, 99_999, 65], None]
-    table = spark.createDataFrame(list(enumerate(sequences)), "doc_id bigint, ids array<int>").selectExpr("*", "1 AS text")
+    single_bytes = [draw.choices(range(300), k=9) for _ in range(200)]
+    sequences = [list(range(50_257)), *single_bytes, [64, None, 99_999, 65], None]
+    table = spark.createDataFrame([(*row, 0) for row in enumerate(sequences)], "doc_id int, ids array<int>, text int")
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in sequences[:-2]]
     assert [row.text for row in by_id(bpe.decode(table, byte_tokenizer))] == [*expected, "ab", ""]
 

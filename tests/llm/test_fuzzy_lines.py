@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 
 from tests.llm.made_up import Author, assert_extras_survive, by_id, corpus, smallest_reachable
+from zonewright.llm import fuzzy_lines
 from zonewright.llm.corpus import identified_texts
 from zonewright.llm.fuzzy_lines import LineSettings, drop_repeated_lines, line_fingerprints, remove_repeated_lines
 
@@ -37,15 +38,15 @@ def removed_by_hand(texts, chosen):
     places = [(*place, simhash(place[2])) for place in places if place[2]]
 
     def similar(first, second):
-        differing = first[3] ^ second[3]
+        differing, longer = first[3] ^ second[3], max(len(first[2]), len(second[2]))
         return (
             sum(differing % 2**end >> start == 0 for start, end in chosen.blocks()) >= chosen.equal_blocks
             and differing.bit_count() <= chosen.max_distance
-            and levenshtein(first[2], second[2]) <= (1 - chosen.min_similarity) * max(len(first[2]), len(second[2])) + 1e-9
+            and 1 - levenshtein(first[2], second[2]) / longer >= chosen.min_similarity - 1e-12
         )
 
     links = [(a, b) for a, b in combinations(range(len(places)), 2) if similar(places[a], places[b])]
-    later = [place for no, (place, root) in enumerate(zip(places, smallest_reachable(len(places), links))) if root != no]
+    later = [places[no] for no, root in enumerate(smallest_reachable(len(places), links)) if root != no]
     return [[place[1] for place in later if place[0] == doc] for doc in range(len(texts))]
 
 
@@ -55,7 +56,9 @@ def test_simhashes_equal_a_count_of_each_bit_however_long_the_line(spark):
     assert [row.simhash % 2**64 for row in found] == list(map(simhash, lines))
 
 
-def test_one_line_stays_of_each_group_that_all_pairs_give(spark):
+def test_one_line_stays_of_each_group_that_all_pairs_give(spark, monkeypatch):
+    # Some lists of SimHashes are then sorted and some are oversized.
+    monkeypatch.setattr(fuzzy_lines, "LISTED_LINES", 6)
     author = Author()
     bases = [author.words(n_words) for n_words in (8, 25, 60)]
     lines = [author.edited(base, no % 6) for base in bases for no in range(40)] + [author.words(9) for _ in range(30)]

@@ -38,7 +38,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, byt
     docs[2]["text"] += "\nAll rights reserved."
     docs[3]["text"] += "\nALL RIGHTS RESERVED"
     rewrapped = docs[5]["text"].replace(" a", "\na")
-    planted = {200: docs[4]["text"], 201: rewrapped, 202: None, 203: "", 204: authors["en"].words(20_000), None: "no id"}
+    long = authors["en"].words(20_000)
+    planted = {200: docs[4]["text"], 201: rewrapped, 202: None, 203: "", 204: long, None: "no id"}
     docs += [*({"doc_id": doc_id, "text": text} for doc_id, text in planted.items()), docs[6]]
 
     clean, lined, distinct, mixed, encoded = run_on(spark, tmp_path, docs, labels)

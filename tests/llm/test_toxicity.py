@@ -32,7 +32,8 @@ def test_the_automaton_finds_the_term_that_comparing_all_finds(terms, words):
     matcher = TermMatcher(terms)
     for word in words:
         distances = [(edits(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
-        assert matcher.closest(word) == min((pair for pair in distances if pair[0] <= allowed_edits(pair[1])), default=None)
+        allowed = [(n_edits, term) for n_edits, term in distances if n_edits <= allowed_edits(term)]
+        assert matcher.closest(word) == min(allowed, default=None)
 
 
 @pytest.mark.parametrize(

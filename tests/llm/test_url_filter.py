@@ -18,7 +18,8 @@ def entries_frame(spark, entries):
 
 def captures_frame(spark, captures):
     dated = [(no, url, day(time), "x", "x", "x") for no, (url, time, *_) in enumerate(captures)]
-    return spark.createDataFrame(dated, "id int, url string, fetched_at timestamp, time string, entry string, blocked string")
+    schema = "id int, url string, fetched_at timestamp, time string, entry string, blocked string"
+    return spark.createDataFrame(dated, schema)
 
 
 def test_entries_become_intervals(spark):

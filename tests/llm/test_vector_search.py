@@ -17,7 +17,8 @@ def test_the_lists_equal_those_of_all_pairs_across_many_blocks(spark, monkeypatc
     random = np.random.default_rng(0)
     smooth = random.integers(-9, 9, (300, 21)).cumsum(axis=1) * 10**6
     vectors = random.permutation(np.r_[np.ones((300, 21), int), random.integers(-1, 2, (300, 21)), smooth])
-    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).selectExpr("*", "'x' AS block", "0 AS rank")
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    table = table.selectExpr("*", "'x' AS block", "0 AS rank")
     expected = []
     for query in range(0, 900, 9):
         scores = np.square(vectors - vectors[query]).sum(axis=1) if by_distance else vectors @ vectors[query]

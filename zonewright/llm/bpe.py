@@ -132,7 +132,8 @@ def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
     word_starts = ~np.isin(np.arange(256), _BLANK_STARTS + [token.encode()[0] for token in special])
     probe = "\n\n".join([_PROBE, *special, _PROBE])
     words, _ = _split(pa.array([probe]), word_starts)
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *map(str, words.cast("utf8"))])
+    texts = [probe, *words.cast(pa.string()).to_pylist()]
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [*chain.from_iterable(parts)]:
         raise ValueError("the tokenizer does not encode words independently of their neighbours")
     return word_starts

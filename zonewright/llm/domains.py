@@ -58,7 +58,8 @@ class DomainClassifier:
         skipped, and a text without any others gets the domains' shares among the examples. Repeated rows give one
         row with the tokens of all. Rows without an id are left out.
         """
-        words = identified_texts(docs).selectExpr(*DOCUMENT_KEY, f"posexplode_outer({words_of('text')}) AS (place, word)")
+        texts = identified_texts(docs)
+        words = texts.selectExpr(*DOCUMENT_KEY, f"posexplode_outer({words_of('text')}) AS (place, word)")
         words = self._log_chances.join(derive(words, feature=f"nvl2(word, {_FEATURE}, NULL)"), "left")
         sums = {f"sum_{no}": f"coalesce(sum(log_chances[{no}]), 0)" for no in range(len(self.domains))}
         scores = summarize(words, DOCUMENT_KEY, n_tokens="count(word)", n_rows="count_if(place = 0)", **sums)

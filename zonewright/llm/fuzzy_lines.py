@@ -100,7 +100,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     # Each row is summed on its own, so that repeated rows cannot overflow a lane.
     lines = derive(texts, row="monotonically_increasing_id()")
     lines = lines.selectExpr(*DOCUMENT_KEY, "row", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = derive(lines, hashes=_once(f"transform({words_of('line')}, word -> xxhash64(word))")).where("size(hashes) > 0")
+    hashes = f"transform({words_of('line')}, word -> xxhash64(word))"
+    lines = derive(lines, hashes=_once(hashes)).where("size(hashes) > 0")
     features = f"IF(size(hashes) > {LANE_WORDS}, array({_SLOW_SIMHASH}), array_distinct(hashes))"
     lines = derive(derive(lines, line_hash="xxhash64(hashes)"), features=_once(features))
     runs = derive(lines, first=f"explode(sequence(0, size(features) - 1, {NIBBLE_WORDS}))")
@@ -113,7 +114,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     # Taking a majority from a lane whose top bit is set leaves that bit set only if the lane held as much.
     counts = derive(counts, majority=f"(n_words DIV 2 + 1) * {_LANES}L")
     tops = (f"shiftright((lanes_{no} | {_LANES << 14}L) - majority, 14) & {_LANES}L" for no in range(16))
-    return counts.selectExpr(*place, " | ".join(f"shiftleft({top}, {no})" for no, top in enumerate(tops)) + " AS simhash")
+    simhash = " | ".join(f"shiftleft({top}, {no})" for no, top in enumerate(tops))
+    return counts.selectExpr(*place, f"{simhash} AS simhash")
 
 
 def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
@@ -155,8 +157,10 @@ def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
     entries, listed = derive(entries, block="simhash & first"), ["block", "first"]
     oversized = large_groups(entries, listed, LISTED_LINES)
     lists = summarize(oversized.join(entries, "anti"), listed, simhashes="collect_list(simhash)")
-    lists = derive(derive(lists, mask=f"explode({masks})"), bits=_once("sort_array(transform(simhashes, s -> s & mask))"))
-    shared = lists.selectExpr("mask", "explode(array_distinct(filter(bits, (own, no) -> own = get(bits, no - 1)))) AS bits")
+    lists = derive(lists, mask=f"explode({masks})")
+    lists = derive(lists, ordered=_once("sort_array(transform(simhashes, simhash -> simhash & mask))"))
+    repeated = "array_distinct(filter(ordered, (bits, no) -> bits = get(ordered, no - 1)))"
+    shared = lists.selectExpr("mask", f"explode({repeated}) AS bits")
     if oversized.rows:
         rest = derive(derive(oversized.join(entries, "semi"), mask=f"explode({masks})"), bits="simhash & mask")
         shared = shared.union(summarize(rest, ["mask", "bits"], n="count(*)").where("n > 1").drop("n"))

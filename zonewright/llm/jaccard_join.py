@@ -19,7 +19,8 @@ from zonewright.operators.skew import Lookup, stored
 BLOCK_BYTES = 8 << 20
 
 _TEXT_DIGEST = "unhex(sha2(text, 256))"
-_PROFILE = "doc_id bigint, version int, n_shingles bigint, shared array<bigint>, buckets array<bigint>, overlaps array<bigint>"
+_PROFILE = """doc_id bigint, version int, n_shingles bigint,
+    shared array<bigint>, buckets array<bigint>, overlaps array<bigint>"""
 
 
 def jaccard_components(

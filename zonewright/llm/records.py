@@ -71,7 +71,8 @@ def write_records(sequences: DataFrame, folder: str, id_type: str = "<u4", shard
         for number, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
             yield from _write_file(folder, number, parts, id_type)
 
-    places = checkpoint(rows.mapInArrow(write, ", ".join(f"{name} bigint" for name in _INDEX_NUMBERS) + ", file string"))
+    schema = "".join(f"{name} bigint, " for name in _INDEX_NUMBERS) + "file string"
+    places = checkpoint(rows.mapInArrow(write, schema))
     files = summarize(places, ["shard", "file"], file_tokens="sum(n_tokens)")
     earlier = F.sum("file_tokens").over(Window.orderBy("shard", "file")) - F.col("file_tokens")
     index = Lookup(files.select("file", earlier.alias("earlier")), ["file"]).join(places)

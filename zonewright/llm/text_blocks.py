@@ -84,7 +84,8 @@ class TextBlocks:
 
         blocks = spread_groups(self._parts, ["block"])
         requests = blocks.applyInArrow(requests_of, "shard bigint, block bigint, request binary")
-        replies = spread_groups(requests, ["shard"]).applyInArrow(replies_to, "shard bigint, block bigint, reply binary")
+        shards = spread_groups(requests, ["shard"])
+        replies = shards.applyInArrow(replies_to, "shard bigint, block bigint, reply binary")
         return blocks.cogroup(spread_groups(replies, ["block"])).applyInArrow(results_of, schema)
 
 

@@ -160,7 +160,9 @@ def _gathered_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, co
     return products
 
 
-def _insert(gains: np.ndarray, chosen: np.ndarray, rows: np.ndarray, new_gains: np.ndarray, new_ids: np.ndarray) -> None:
+def _insert(
+    gains: np.ndarray, chosen: np.ndarray, rows: np.ndarray, new_gains: np.ndarray, new_ids: np.ndarray
+) -> None:
     """Merge further candidates into the sorted lists of their queries."""
     k, changed = gains.shape[1], np.unique(rows)
     rows = np.r_[np.repeat(changed, k), rows]
