@@ -25,8 +25,7 @@ IDS_PER_CHUNK = 1 << 19
 
 # A byte that UTF-8 never uses, which ends each word of a request.
 _WORD_END = b"\xff"
-_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+_BLANK, _LETTER, _WORD_START, _STOP = 1, 2, 4, 8
 # The first bytes of all white space and control characters in UTF-8.
 _BLANK_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Text on which a tokenizer must give the same ids whole as word by word.
@@ -43,14 +42,15 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     Each block is a range of ids, and its rows come out together and in id order. A null or empty text has no
     ids. Rows without an id, repeated rows and rows that share an id are all encoded like any other.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    word_starts = _word_starts(_tokenizer(definition))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    roles, kind = _byte_roles(tokenizer), id_type(tokenizer_path)
     blocks = TextBlocks(texts_of(docs), block_bytes)
-    table = _WordTable(docs.sparkSession.sparkContext.broadcast(definition), id_type(tokenizer_path))
     return blocks.join_distinct_keys(
-        partial(_ask_for_words, word_starts, blocks.n_shards),
-        table.answer,
-        partial(_place_ids, word_starts, blocks.n_shards, table.id_type),
+        partial(_ask_for_words, roles, blocks.n_shards),
+        partial(_answer_with_ids, docs.sparkSession.sparkContext.broadcast(tokenizer), kind),
+        partial(_place_ids, roles, blocks.n_shards, kind),
         "doc_id bigint, block bigint, ids array<int>",
     )
 
@@ -93,71 +93,46 @@ def id_type(tokenizer_path: str) -> str:
     return "<u2" if max(Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 0xFFFF else "<u4"
 
 
-class _WordTable:
-    """One shard of the table from distinct words to their ids."""
-
-    def __init__(self, definition: Broadcast, kind: str) -> None:
-        self.id_type = kind
-        self._definition = definition
-        self._tokenizer = None
-
-    def answer(self, requests: pa.ChunkedArray) -> pa.BinaryArray:
-        """For each request the ids of its words in order, each word's followed by the largest value of the type."""
-        data, request_offsets = bytes_of(requests)
-        word_offsets = np.r_[0, np.flatnonzero(data == _WORD_END[0]) + 1]
-        words = cut_at(data, word_offsets).dictionary_encode()
-        starts = range(0, len(words.dictionary), WORDS_PER_CALL)
-        table = pa.concat_arrays([self._encode(words.dictionary.slice(start, WORDS_PER_CALL)) for start in starts])
-        ids, offsets = bytes_of(table.take(words.indices))
-        return cut_at(ids, offsets[np.searchsorted(word_offsets, request_offsets)])
-
-    def _encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        self._tokenizer = self._tokenizer or _tokenizer(self._definition.value)
-        end = [np.iinfo(self.id_type).max]
-        encode_word = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [encode_word(word[:-1].decode()).ids + end for word in words.to_numpy(zero_copy_only=False)]
-        return cut_at(np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of([*map(len, ids)]))
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """Which bytes after a space or line break begin a word: those that begin no white space or special token."""
+def _byte_roles(tokenizer: Tokenizer) -> bytes:
+    """What each byte can be to a cut. One can start a word unless it may begin white space or a special token."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    word_starts = ~np.isin(np.arange(256), _BLANK_STARTS + [token.encode()[0] for token in special])
+    no_start = _BLANK_STARTS + [token.encode()[0] for token in special]
+    roles = bytes(
+        _BLANK * (byte in b" \n")
+        | _LETTER * bytes([byte]).isalpha()
+        | _WORD_START * (byte not in no_start)
+        | _STOP * (byte in b".,;:!?")
+        for byte in range(256)
+    )
     probe = "\n\n".join([_PROBE, *special, _PROBE])
-    words, _ = _split(pa.array([probe]), word_starts)
+    words, _ = _split(pa.array([probe]), roles)
     texts = [probe, *words.cast(pa.string()).to_pylist()]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [*chain.from_iterable(parts)]:
         raise ValueError("the tokenizer does not encode words independently of their neighbours")
-    return word_starts
+    return roles
 
 
-def _split(texts: pa.Array | pa.ChunkedArray, word_starts: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+def _split(texts: pa.Array | pa.ChunkedArray, roles: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut texts where no piece can reach across: before the blank that leads a word, and between a word and its stop.
 
     Returns the words, which together are the texts, and the offsets that separate the words of different texts.
     """
     data, offsets = bytes_of(texts)
+    played = np.frombuffer(data.tobytes().translate(roles), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & word_starts[data[1:]]
+    cuts[:-2] = (played[:-1] & _BLANK > 0) & (played[1:] & _WORD_START > 0)
     # A blank that ends a text leads no word, whatever the next text begins with.
     cuts[offsets - 1] = False
-    cuts[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
+    cuts[1:-1] |= (played[:-1] & _LETTER > 0) & (played[1:] & _STOP > 0)
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
     return cut_at(data, edges), np.searchsorted(edges, offsets)
 
 
-def _block_words(rows: pa.Table, word_starts: np.ndarray) -> tuple[pa.BinaryArray, list[tuple[pa.Array, np.ndarray]]]:
+def _block_words(rows: pa.Table, roles: bytes) -> tuple[pa.BinaryArray, list[tuple[pa.Array, np.ndarray]]]:
     """A block's distinct words, and for each chunk the word at every position and where each text begins."""
-    words, offsets = zip(*(_split(chunk["text"], word_starts) for chunk in text_chunks(rows)))
+    words, offsets = zip(*(_split(chunk["text"], roles) for chunk in text_chunks(rows)))
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
     starts = offsets_of([*map(len, words)])
     return coded.dictionary, [(coded.indices.slice(start, ends[-1]), ends) for start, ends in zip(starts, offsets)]
@@ -169,17 +144,36 @@ def _by_shard(words: pa.BinaryArray, n_shards: int) -> tuple[np.ndarray, np.ndar
     return np.argsort(shards, kind="stable"), offsets_of(np.bincount(shards, minlength=n_shards))
 
 
-def _ask_for_words(word_starts: np.ndarray, n_shards: int, rows: pa.Table) -> pa.BinaryArray:
-    words, _ = _block_words(rows, word_starts)
+def _ask_for_words(roles: bytes, n_shards: int, rows: pa.Table) -> pa.BinaryArray:
+    words, _ = _block_words(rows, roles)
     order, shard_offsets = _by_shard(words, n_shards)
     data, offsets = bytes_of(pc.binary_join_element_wise(words.take(order), b"", _WORD_END))
     return cut_at(data, offsets[shard_offsets])
 
 
+def _answer_with_ids(tokenizer: Broadcast, kind: str, requests: pa.ChunkedArray) -> pa.BinaryArray:
+    """Build one shard of the table of distinct words, and reply to each request with the ids of its words in order."""
+    data, request_offsets = bytes_of(requests)
+    word_offsets = np.r_[0, np.flatnonzero(data == _WORD_END[0]) + 1]
+    words = cut_at(data, word_offsets).dictionary_encode()
+    runs = (words.dictionary.slice(start, WORDS_PER_CALL) for start in range(0, len(words.dictionary), WORDS_PER_CALL))
+    table = pa.concat_arrays([_encode_words(tokenizer.value, kind, run) for run in runs])
+    ids, offsets = bytes_of(table.take(words.indices))
+    return cut_at(ids, offsets[np.searchsorted(word_offsets, request_offsets)])
+
+
+def _encode_words(tokenizer: Tokenizer, kind: str, words: pa.BinaryArray) -> pa.BinaryArray:
+    """Each word's ids, followed by the largest value of their type to mark the end."""
+    end = [np.iinfo(kind).max]
+    texts = pc.binary_slice(words, 0, -1).cast(pa.string()).to_numpy(zero_copy_only=False)
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids + end for text in texts]
+    return cut_at(np.fromiter(chain.from_iterable(ids), kind), offsets_of([*map(len, ids)]))
+
+
 def _place_ids(
-    word_starts: np.ndarray, n_shards: int, kind: str, block: int, rows: pa.Table, replies: pa.ChunkedArray
+    roles: bytes, n_shards: int, kind: str, block: int, rows: pa.Table, replies: pa.ChunkedArray
 ) -> Iterator[pa.RecordBatch]:
-    words, chunks = _block_words(rows, word_starts)
+    words, chunks = _block_words(rows, roles)
     replied = bytes_of(replies)[0].view(kind)
     is_end = replied == np.iinfo(kind).max
     table = cut_at(replied[~is_end].astype(np.int32), np.r_[0, np.flatnonzero(is_end) - np.arange(len(words))])
