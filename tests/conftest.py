@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.made_up import write_awkward_tables
+from zonewright.functions import nearest
 from zonewright.operators import (
     blocks,
     components,
@@ -12,6 +13,7 @@ from zonewright.operators import (
     dbscan,
     distance_sums,
     neighbours,
+    pivot_blocks,
     quantiles,
     radius,
     ranking,
@@ -28,12 +30,15 @@ SMALL_TASK_LIMITS = (
     (dbscan, "WHOLE_ROWS", 50),
     (dbscan, "TILE_CELLS", 8),
     (distance_sums, "BLOCK_ROWS", 30),
+    (nearest, "CELL_ROWS", 10),
     (neighbours, "MAX_BLOCK_ROWS", 50),
+    (pivot_blocks, "MAX_PIVOTS", 16),
     (quantiles, "SORTED_ROWS", 40),
     (radius, "BLOCK_ROWS", 30),
     (radius, "JOIN_SLICE_ROWS", 10),
     (ranking, "WINDOW_ROWS", 40),
 )
+NO_BROADCAST_LIMITS = ((skew, "BROADCAST_BYTES", 0), (skew, "JOIN_SLICE_ROWS", 25))
 
 
 @pytest.fixture(scope="session")
@@ -79,8 +84,8 @@ def any_tasks(request):
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "JOIN_SLICE_ROWS", 25)
+    for module, name, limit in NO_BROADCAST_LIMITS:
+        monkeypatch.setattr(module, name, limit)
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Neighbour searches, radius searches and votes against their brute-force definitions."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,12 +10,15 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import column, on_a_line, points_frame, rows
-from zonewright.functions.nearest import search_block
-from zonewright.operators.blocks import Blocks
+from zonewright.functions import nearest
+from zonewright.functions.nearest import nearest_points, search_block
+from zonewright.operators import neighbours
+from zonewright.operators.blocks import BoxBlocks
 from zonewright.operators.classification import knn_classify
 from zonewright.operators.distance_sums import distance_sums
 from zonewright.operators.k_distance import curve_bends, distance_curve
 from zonewright.operators.neighbours import NeighbourIndex, nearest_neighbours
+from zonewright.operators.pivot_blocks import PivotBlocks
 from zonewright.operators.radius import count_labels_within, count_within, radius_join
 from zonewright.operators.ranking import first_rows
 
@@ -27,7 +32,7 @@ def lumpy_points(n_points, dimensions):
 
 
 def found_pairs(found):
-    return [[(near.distance, near.id) for near in neighbours] for neighbours in column(found, "neighbours")]
+    return [[(near.distance, near.id) for near in listed] for listed in column(found, "neighbours")]
 
 
 @pytest.mark.parametrize("dimensions", [2, 15, 64])
@@ -60,12 +65,47 @@ def test_a_query_of_an_unknown_data_set_stays_without_neighbours(spark):
 
 def test_no_block_is_oversized_and_only_surplus_copies_are_dropped(spark, small_tasks):
     vectors, ids = lumpy_points(1500, 3)
-    blocks = Blocks(points_frame(spark, vectors, ids), [], 3, 50, lambda rows, by: first_rows(rows, by, ["id"], 9))
+    blocks = PivotBlocks(points_frame(spark, vectors, ids), [], 50, lambda rows, by: first_rows(rows, by, ["id"], 9))
     assert max(size for _, size in rows(blocks.points.groupBy("block").count())) <= 50
     copies = np.sort(ids[(vectors == 1).all(axis=1)])
     assert column(blocks.points, "id") == sorted(set(ids) - set(copies[9:]))
 
 
+def test_no_box_is_oversized_and_no_weight_is_lost(spark, small_tasks):
+    vectors, ids = lumpy_points(900, 2)
+    boxes = BoxBlocks(points_frame(spark, vectors, ids, weight=np.ones(900, int)), [], 50).points.toPandas()
+    assert boxes.block.value_counts().max() <= 50 and boxes.weight.sum() == 900
+
+
+@pytest.mark.parametrize("dimensions", [15, 64])
+def test_among_separate_lumps_a_query_visits_few_blocks(spark, monkeypatch, dimensions):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 200)
+    random = np.random.default_rng(dimensions)
+    vectors = np.repeat(random.normal(0, 4, (30, dimensions)), 100, axis=0) + random.normal(size=(3000, dimensions))
+    blocks = NeighbourIndex(points_frame(spark, vectors), 7, dimensions).blocks
+    bounds = np.sort(brute_force.distances(vectors[::20], vectors))[:, 7]
+    queries = blocks.at_root(points_frame(spark, vectors[::20], bound=bounds, reach_left=np.ones(150)))
+    assert blocks.points.select("block").distinct().count() >= 25
+    assert blocks.descend(queries, ["id"], home_only=False).count() <= 3 * 150
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 6), st.integers(1, 16), st.integers(-12, 12), st.booleans())
+def test_a_search_by_cells_is_exact_at_any_mix_of_scales(seed, dimensions, k, exponent, bounded):
+    random = np.random.default_rng(seed)
+    lumps = random.normal(size=(3, dimensions))[random.integers(3, size=200)] * 10.0**exponent
+    asked = lumps + random.normal(size=lumps.shape).round(random.integers(3))
+    stored, bound = asked[:120], 1.0 if bounded else np.inf
+    with mock.patch.object(nearest, "CELL_ROWS", 10):
+        found = list(zip(*nearest_points(asked, stored, k, bound)))
+    assert found == [
+        (no, point, distance)
+        for no, query in enumerate(asked)
+        for distance, point in brute_force.nearest(query, stored, range(120), k)
+        if distance <= bound
+    ]
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 300), st.integers(1, 20), st.integers(1, 16), st.integers(-12, 12))
 def test_a_block_search_is_exact_at_any_mix_of_scales(seed, n_points, dimensions, k, exponent):
@@ -81,15 +121,15 @@ def test_a_block_search_is_exact_at_any_mix_of_scales(seed, n_points, dimensions
     ]
 
 
-def test_a_calibrated_search_is_narrower_and_reaches_its_recall(spark, small_tasks):
-    vectors = np.random.default_rng(1).normal(size=(250, 6))
+@pytest.mark.parametrize("block_rows", [400, 10_000], ids=["many blocks", "one block"])
+def test_an_approximate_search_is_narrower_and_reaches_its_recall(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(nearest, "CELL_ROWS", 40)
+    vectors = np.random.default_rng(1).normal(size=(1000, 6))
     points = points_frame(spark, vectors)
-    index = NeighbourIndex(points, 7, 6)
-    reach = index.reach_for_recall(points, 0.95)
-    found = np.array(found_pairs(index.search(points, others_only=True, reach=reach)))
+    found = np.array(found_pairs(NeighbourIndex(points, 7, 6).approximate_search(points, 0.95, others_only=True)))
     seventh = np.sort(brute_force.distances(vectors, vectors))[:, 7:8]
-    assert reach < 1
-    assert (found[:, :, 0] <= seventh).mean() >= 0.95
+    assert 0.95 <= (found[:, :, 0] <= seventh).mean() < 1
 
 
 def test_the_radius_join_finds_every_pair_up_to_the_limit(spark, any_tasks):

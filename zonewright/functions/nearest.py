@@ -1,25 +1,34 @@
 """The step of the neighbour join that runs inside a task: searching one block for a slice of queries."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from zonewright.functions.arrays import lists, matrix, places_in_runs
+from zonewright.functions.pivots import Pivots, within_reach
 
 # Scores held at once.
 CHUNK_SCORES = 1 << 20
+# A block is searched in cells of about this many points, and their pivots are learned from so many each.
+CELL_ROWS = 384
+SAMPLE_PER_CELL = 24
 
 
 def search_block(
     k: int, others_only: bool, keep: list[str], found_type: pa.ListType, queries: pa.Table, points: pa.Table
 ) -> pa.Table:
-    """The columns `keep` of each query, and its `k` nearest points within its `bound` as `neighbours`."""
+    """The columns `keep` of each query, and its `k` nearest points within its `bound` as `neighbours`.
+
+    If queries have a `reach_left` below 1, only the cells within that share of their bound are searched.
+    """
     if not (len(queries) and len(points)):
         return queries.select(keep).append_column("neighbours", pa.array([[]] * len(queries), found_type))
-    points = _without_surplus_copies(points, k + 1)
-    query, point, distance = _closest(
-        matrix(queries["vector"]), matrix(points["vector"]), k + others_only, queries["bound"].to_numpy()
+    points = without_surplus_copies(points, k + 1)
+    reach = queries["reach_left"].to_numpy() if "reach_left" in queries.column_names else 1.0
+    query, point, distance = nearest_points(
+        matrix(queries["vector"]), matrix(points["vector"]), k + others_only, queries["bound"].to_numpy(), reach
     )
     if others_only:
         others = np.flatnonzero(queries["id"].to_numpy()[query] != points["id"].to_numpy()[point])
@@ -32,7 +41,7 @@ def search_block(
     return queries.select(keep).append_column("neighbours", lists(query, found, len(queries)))
 
 
-def _without_surplus_copies(points: pa.Table, n_copies: int) -> pa.Table:
+def without_surplus_copies(points: pa.Table, n_copies: int) -> pa.Table:
     """The points by id, without those that follow `n_copies` with the same vector and so lose every tie."""
     vectors, ids = matrix(points["vector"]), points["id"].to_numpy()
     order = np.lexsort((ids, vectors.sum(axis=1)))
@@ -42,12 +51,50 @@ def _without_surplus_copies(points: pa.Table, n_copies: int) -> pa.Table:
     return points.take(kept[np.argsort(ids[kept])])
 
 
+def nearest_points(
+    asked: np.ndarray, stored: np.ndarray, k: int, bounds: np.ndarray | float = np.inf, reach: np.ndarray | float = 1.0
+) -> list[np.ndarray]:
+    """Query index, point index and distance of the nearest points, ordered by query, distance and point.
+
+    A query's own cell bounds its search, which then takes in the other cells within reach. Exact bounds rule out
+    less as vectors get longer, so exact searches of those use larger cells.
+    """
+    bounds = np.full(len(asked), bounds, float)
+    exact = np.min(reach) >= 1
+    n_cells = len(stored) // (CELL_ROWS * (max(stored.shape[1] // 2, 1) if exact else 1))
+    # Placing the points in their cells costs about as much as searching all of them for a few queries per cell.
+    if n_cells < 2 or (exact and len(asked) < 16 * n_cells):
+        return _closest(asked, stored, k, bounds)
+
+    pivots = Pivots.learn(stored[:: max(len(stored) // (SAMPLE_PER_CELL * n_cells), 1)], n_cells)
+    cells, offsets = pivots.nearest(stored)
+    radii = np.zeros(len(pivots.vectors))
+    np.maximum.at(radii, cells, offsets)
+    members = np.split(np.argsort(cells, kind="stable"), np.cumsum(np.bincount(cells, minlength=len(radii)))[:-1])
+
+    def search(visits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for points, queries in zip(members, map(np.flatnonzero, visits.T)):
+            if len(points) and len(queries):
+                query, point, distance = _closest(asked[queries], stored[points], k, bounds[queries])
+                last = np.flatnonzero(places_in_runs(np.diff(query, prepend=-1) > 0) == k - 1)
+                bounds[queries[query[last]]] = distance[last]
+                yield queries[query], points[point], distance
+
+    at_home = pivots.nearest(asked)[0][:, None] == np.arange(len(radii))
+    found = [(cells[:0], cells[:0], offsets[:0]), *search(at_home)]
+    found += search(within_reach(pivots.gaps(asked, radii), bounds, reach) & ~at_home)
+    query, point, distance = map(np.concatenate, zip(*found))
+    close = np.flatnonzero(distance <= bounds[query])
+    kept = _first_of_each_query(query, close[np.lexsort((point[close], distance[close], query[close]))], k)
+    return [query[kept], point[kept], distance[kept]]
+
+
 def _first_of_each_query(query: np.ndarray, pairs: np.ndarray, k: int) -> np.ndarray:
     return pairs[places_in_runs(np.diff(query[pairs], prepend=-1) > 0) < k]
 
 
 def _closest(asked: np.ndarray, stored: np.ndarray, k: int, bounds: np.ndarray) -> list[np.ndarray]:
-    """Query index, point index and distance of the nearest points, ordered by query, distance and point.
+    """Like `nearest_points`, among all the points.
 
     A fast, inexact matrix product draws up a shortlist, whose distances are then taken from differences.
     """

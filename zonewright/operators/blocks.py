@@ -1,11 +1,12 @@
 """Partitioning points into compact blocks that each fit one task.
 
-A small data set is one block. A larger one is cut at medians learned from a sample, again and again until
-every part is small. The sample only steers where the cuts fall: every point lands in exactly one block.
-The cuts and the parts' bounding boxes are tables, so queries find the blocks they need by joins.
+A small data set is one block. A larger one is cut as a sample suggests, again and again until every part is
+small. The sample only steers where the cuts fall: every point lands in exactly one block. The cuts and the
+parts' extents are tables, so queries find the blocks they need by joins.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,7 +29,8 @@ SAMPLE_ROWS = 128 << MAX_HALVINGS
 # Parts aim below the limit, so that sampling error seldom forces another level.
 TARGET_FILL = 0.7
 
-PART_COLUMNS = ("part", "part_weight", "diagonal", "nearest", "farthest")
+PART_COLUMNS = ("part", "part_weight", "nearest", "farthest")
+_AXES = (0, 1)
 
 
 @dataclass(frozen=True)
@@ -46,32 +48,27 @@ class Level:
     points: DataFrame
 
 
-class Blocks:
+class Blocks[Step](ABC):
     """Points with `id` and `vector`, partitioned into blocks of bounded size.
 
     Args:
         points: The points. They are read several times, so they should be cheap to recompute.
         by: The columns that tell data sets apart.
-        dimensions: The length of every vector.
         block_rows: The most rows in a block.
         merge_copies: Reduces each set of equal vectors, which no cut can part, to a few rows. It is
             given the points of oversized blocks and the columns that identify a set.
-        weight: SQL for how many points a row stands for.
     """
 
     def __init__(
         self,
         points: DataFrame,
         by: Sequence[str],
-        dimensions: int,
         block_rows: int,
         merge_copies: Callable[[DataFrame, list[str]], DataFrame],
-        weight: str = "1",
     ) -> None:
         self.by = list(by)
         self.keys = [*by, "block"]
-        self.dimensions = dimensions
-        self.levels: list[Level] = []
+        self.levels: list[Step] = []
         self.block_rows = block_rows
 
         finished = []
@@ -83,12 +80,11 @@ class Blocks:
             # Most data sets are done after one level and are spared this shuffle.
             if len(self.levels) == 1:
                 pending = checkpoint(merge_copies(pending, [*self.keys, "vector"]))
-            cuts = self._learn_cuts(oversized.join(pending))
-            routed = checkpoint(_with_part(pending, cuts))
-            boxes = self._measure_parts(routed, weight)
-            self.levels.append(Level(cuts, boxes, routed))
-            pending = step_down(routed)
-            if boxes.figures["largest"] <= self.block_rows:
+            drawn = f"{uniform(len(self.levels), 'cuts', 'id')} * group_rows < {SAMPLE_ROWS}"
+            sample = oversized.join(pending).where(drawn).select(*self.keys, "group_rows", "vector")
+            level, pending, largest = self._cut(pending, sample)
+            self.levels.append(level)
+            if largest <= self.block_rows:
                 break
             oversized = large_groups(pending, self.keys, self.block_rows)
         self.points = reduce(DataFrame.unionByName, [*finished, pending])
@@ -98,54 +94,56 @@ class Blocks:
         # Spark folds a literal away, which would leave the joins of a lone data set without any key.
         return derive(rows, block="''" if self.by else "string(size(vector))")
 
-    def at_home(self, queries: DataFrame) -> DataFrame:
-        """Put each query into the `block` that a point with its vector would be in."""
-        placed = self.at_root(queries)
-        for level in self.levels:
-            placed = step_down(_with_part(placed, level.cuts))
-        return placed
+    def visit(
+        self,
+        queries: DataFrame,
+        identity: Sequence[str],
+        task: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+        contents: DataFrame | None = None,
+    ) -> DataFrame:
+        """Call `task` with the queries in each block, a bounded slice at a time, and its points or other `contents`."""
+        contents = self.points if contents is None else contents
+        return apply_to_blocks(queries, contents, self.keys, identity, task, schema, QUERY_SLICE_ROWS)
+
+    @abstractmethod
+    def _cut(self, points: DataFrame, sample: DataFrame) -> tuple[Step, DataFrame, int]:
+        """Cut oversized blocks. Returns the new level, the points in their parts, and the largest part's size."""
+
+
+class BoxBlocks(Blocks[Level]):
+    """Points on a plane, each with the `weight` that it stands for, in boxes that are cut at medians."""
+
+    def __init__(self, points: DataFrame, by: Sequence[str], block_rows: int) -> None:
+        super().__init__(points, by, block_rows, partial(summarize, id="min(id)", weight="sum(weight)"))
 
     def with_parts(self, queries: DataFrame, level: Level) -> DataFrame:
-        """Pair queries with each `part` of their block that this level made, its `part_weight` and `diagonal`.
+        """Pair queries with each `part` of their block that this level made, and its `part_weight`.
 
         `nearest` and `farthest` bound the squared distances from the query to the part's points.
         """
-        axes = range(self.dimensions)
         # Flat columns that cannot be null keep the generated code short enough for the JVM to compile it.
-        paired = level.boxes.join(derive(queries, **{f"at_{i}": f"coalesce(get(vector, {i}), 0D)" for i in axes}))
+        paired = level.boxes.join(derive(queries, **{f"at_{i}": f"coalesce(get(vector, {i}), 0D)" for i in _AXES}))
         return derive(
             paired,
-            nearest=" + ".join(f"pow(greatest(low_{i} - at_{i}, at_{i} - high_{i}, 0D), 2)" for i in axes),
-            farthest=" + ".join(f"pow(greatest(at_{i} - low_{i}, high_{i} - at_{i}), 2)" for i in axes),
+            nearest=" + ".join(f"pow(greatest(low_{i} - at_{i}, at_{i} - high_{i}, 0D), 2)" for i in _AXES),
+            farthest=" + ".join(f"pow(greatest(at_{i} - low_{i}, high_{i} - at_{i}), 2)" for i in _AXES),
         ).select(*queries.columns, *PART_COLUMNS)
 
-    def visit(
-        self,
-        queries: DataFrame,
-        identity: Sequence[str],
-        task: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-    ) -> DataFrame:
-        """Call `task` with the queries in each block, a bounded slice at a time, and that block's points."""
-        return apply_to_blocks(queries, self.points, self.keys, identity, task, schema, QUERY_SLICE_ROWS)
-
-    def _learn_cuts(self, points: DataFrame) -> Lookup:
-        sample = points.where(f"{uniform(len(self.levels), 'cuts', 'id')} * group_rows < {SAMPLE_ROWS}")
-        sample = sample.select(*self.keys, "group_rows", "vector")
+    def _cut(self, points: DataFrame, sample: DataFrame) -> tuple[Level, DataFrame, int]:
         added = [StructField("axes", ArrayType(IntegerType())), StructField("limits", ArrayType(DoubleType()))]
         schema = StructType([*(sample.schema[key] for key in self.keys), *added])
         task = partial(_median_cuts, self.keys, self.block_rows * TARGET_FILL)
-        return Lookup(apply_to_groups(sample.groupBy(*self.keys), task, schema), self.keys)
-
-    def _measure_parts(self, routed: DataFrame, weight: str) -> Lookup:
+        cuts = Lookup(apply_to_groups(sample.groupBy(*self.keys), task, schema), self.keys)
+        routed = checkpoint(_with_part(points, cuts))
         extent = {
             f"{end}_{axis}": f"coalesce({extreme}(vector[{axis}]), 0D)"
-            for axis in range(self.dimensions)
+            for axis in _AXES
             for end, extreme in (("low", "min"), ("high", "max"))
         }
-        boxes = summarize(routed, [*self.keys, "part"], part_rows="count(*)", part_weight=f"sum({weight})", **extent)
-        sides = " + ".join(f"pow(high_{axis} - low_{axis}, 2)" for axis in range(self.dimensions))
-        return Lookup(derive(boxes, diagonal=f"sqrt({sides})"), self.keys, largest="max(part_rows)")
+        boxes = summarize(routed, [*self.keys, "part"], part_rows="count(*)", part_weight="sum(weight)", **extent)
+        boxes = Lookup(boxes, self.keys, largest="max(part_rows)")
+        return Level(cuts, boxes, routed), step_down(routed), boxes.figures["largest"]
 
 
 def step_down(rows: DataFrame) -> DataFrame:

@@ -1,32 +1,34 @@
 """The k-nearest-neighbour join, by Euclidean distance.
 
 A query first searches its home block. In a small data set that settles it. In a large one, its k-th
-distance there bounds the search: it visits only the other blocks whose bounding box comes that close.
+distance there bounds the search: it visits only the other blocks that can come that close.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from zonewright.functions.draws import random_bits
-from zonewright.functions.expressions import derive, summarize
+from zonewright.functions.expressions import array_of, derive, summarize
 from zonewright.functions.nearest import search_block
-from zonewright.operators.blocks import Blocks, step_down
+from zonewright.operators.pivot_blocks import PivotBlocks
 from zonewright.operators.ranking import first_rows
+from zonewright.operators.skew import with_keys_of
 from zonewright.scratch import checkpoint
 
-# Boxes prune less as vectors get longer, so those get larger blocks, and their queries fewer visits.
+# Bounds prune less as vectors get longer, so those get larger blocks, and their queries fewer visits.
 BLOCK_ROWS_PER_DIMENSION = 8192
 MAX_BLOCK_ROWS = 49_152
-# Pruning errs on the side of visiting, so that rounding never hides a neighbour.
-BOUND_MARGIN = 1 + 1e-9
 CALIBRATION_QUERIES = 1000
-CALIBRATION_STEPS = 20
+CALIBRATED_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.8, 1.0)
+
+log = logging.getLogger(__name__)
 
 
 class NeighbourIndex:
@@ -38,14 +40,18 @@ class NeighbourIndex:
         k: The number of neighbours per query.
         dimensions: The length of every vector.
         by: The columns that tell data sets apart. A query finds only points of its own.
+        sparse: Searches are expected to touch few blocks, so they first list those and read no others.
     """
 
-    def __init__(self, points: DataFrame, k: int, dimensions: int, by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, points: DataFrame, k: int, dimensions: int, by: Sequence[str] = (), sparse: bool = False
+    ) -> None:
         self.k = k
+        self._sparse = sparse
         # Of equal vectors only the smallest ids can be found; one more serves a query that skips itself.
         first_copies = partial(first_rows, order=["id"], n=k + 1)
         block_rows = max(min(BLOCK_ROWS_PER_DIMENSION * dimensions, MAX_BLOCK_ROWS), 2 * (k + 1))
-        self._blocks = Blocks(points, by, dimensions, block_rows, first_copies)
+        self.blocks = PivotBlocks(points, by, block_rows, first_copies)
         carried = ["id", *(name for name in points.columns if name not in (*by, "id", "vector"))]
         fields = [StructField(name, points.schema[name].dataType) for name in carried]
         self._found = ArrayType(StructType([StructField("distance", DoubleType()), *fields]))
@@ -62,20 +68,20 @@ class NeighbourIndex:
             queries: `by`, `vector`, and columns that together tell the queries apart.
             others_only: Skip the point that has the query's own `id`.
             within: The greatest distance of interest, or the column that holds it.
-            reach: 1 for the exact neighbours. Less, down to 0, visits only the blocks within that share of
-                a query's bound, which is faster and can miss neighbours. May name a column.
+            reach: 1 for the exact neighbours. Less, down to 0, visits only the blocks and cells within that
+                share of a query's bound, which is faster and can miss neighbours. May name a column.
         """
         identity = [name for name in queries.columns if name != "vector"]
-        queries = queries.withColumn("bound", F.col(within) if isinstance(within, str) else F.lit(float(within)))
-        blocks = self._blocks
-        if not blocks.levels:
-            return self._search_blocks(blocks.at_root(queries), identity, others_only)
-
-        first_cut = blocks.levels[0].boxes
-        settled = self._search_blocks(first_cut.join(blocks.at_root(queries), "anti"), identity, others_only)
-        at_home = blocks.at_home(first_cut.join(blocks.at_root(queries), "semi"))
+        whole, split = self.blocks.by_size(queries.withColumns({"bound": _limit(within), "reach_left": _limit(reach)}))
+        settled = self._search_blocks(whole, identity, others_only)
+        if split is None:
+            return settled
+
+        at_home = self.blocks.descend(split, identity, home_only=True)
         near = checkpoint(self._search_blocks(at_home, at_home.columns, others_only))
-        far = self._search_blocks(self._further_blocks(near, identity, reach), identity, others_only)
+        bounded = derive(near, home="block", bound=f"least(bound, get(neighbours, {self.k - 1}).distance)")
+        visits = self.blocks.descend(self.blocks.at_root(bounded.drop("neighbours")), identity, home_only=False)
+        far = self._search_blocks(visits.where("block != home").drop("home"), identity, others_only)
         found = near.select(*far.columns).unionByName(far.where("size(neighbours) > 0"))
         # The k nearest lie in the k lists that begin best. One more makes room for an empty list from home.
         heads = [F.expr(f"get(neighbours, 0).{name}") for name in ("distance", "id")]
@@ -83,48 +89,31 @@ class NeighbourIndex:
         merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})"
         return settled.unionByName(summarize(best, identity, neighbours=merged))
 
-    def reach_for_recall(self, points: DataFrame, recall: float) -> float:
-        """The least `reach` at which a random sample of the points finds that share of its true neighbours."""
-        if not self._blocks.levels:
-            return 1.0
-        sample = points.orderBy(F.expr(random_bits(0, "recall", "id"))).limit(CALIBRATION_QUERIES)
-        steps = f"transform(sequence(0, {CALIBRATION_STEPS}), step -> step / {CALIBRATION_STEPS})"
-        trials = self.search(derive(checkpoint(sample), reach=f"explode({steps})"), others_only=True, reach="reach")
-        query = Window.partitionBy(*points.drop("vector").columns)
+    def approximate_search(self, queries: DataFrame, recall: float, others_only: bool = False) -> DataFrame:
+        """Like `search`, at the least reach that finds the share `recall` of the true neighbours in a trial.
+
+        The trial compares every reach with the exact search, on a random sample of the queries by their `id`.
+        """
+        sample = checkpoint(queries.orderBy(F.expr(random_bits(0, "recall", "id"))).limit(CALIBRATION_QUERIES))
+        reaches = array_of(f"{reach}D" for reach in CALIBRATED_REACHES)
+        trials = self.search(derive(sample, reach=f"explode({reaches})"), others_only, reach="reach")
+        query = Window.partitionBy(*queries.drop("vector").columns)
         true_limit = F.max(F.expr("IF(reach = 1, array_max(neighbours.distance), NULL)")).over(query)
         hits = "sum(size(filter(neighbours, found -> found.distance <= true_limit)))"
-        by_reach = dict(summarize(trials.withColumn("true_limit", true_limit), ["reach"], hits=hits).collect())
-        return min(reach for reach, n_hits in by_reach.items() if n_hits >= recall * by_reach[1.0])
+        hits = dict(summarize(trials.withColumn("true_limit", true_limit), ["reach"], hits=hits).collect())
+        reach = min((reach for reach, n_hits in hits.items() if n_hits >= recall * hits[1]), default=1.0)
+        log.info("A reach of %s found %d of the trial's %d true neighbours", reach, hits.get(reach, 0), hits.get(1, 0))
+        return self.search(queries, others_only, reach=reach)
 
     def _search_blocks(self, queries: DataFrame, keep: list[str], others_only: bool) -> DataFrame:
         schema = StructType([*(queries.schema[name] for name in keep), StructField("neighbours", self._found)])
         task = partial(search_block, self.k, others_only, keep, to_arrow_type(self._found))
-        return self._blocks.visit(queries, keep, task, schema)
-
-    def _further_blocks(self, near: DataFrame, identity: list[str], reach: float | str) -> DataFrame:
-        """One row per query and block, other than its home, that may hold one of its neighbours."""
-        kth = f"get(neighbours, {self.k - 1}).distance"
-        visits = derive(
-            near,
-            home="block",
-            bound=f"least(bound, {kth})",
-            horizon=f"pow(least(bound, {kth} * {reach}) * {BOUND_MARGIN}D, 2)",
-        )
-        visits = self._blocks.at_root(visits.drop("neighbours"))
-        for level in self._blocks.levels:
-            parts = self._blocks.with_parts(visits, level).where("nearest <= horizon")
-            parts = step_down(parts) if level is self._blocks.levels[-1] else self._tightened(parts, identity)
-            visits = parts.unionByName(level.boxes.join(visits, "anti"))
-        return visits.where("block != home").drop("home", "horizon")
-
-    def _tightened(self, parts: DataFrame, identity: list[str]) -> DataFrame:
-        """Step down into the parts that no other part, with enough points and wholly nearer, rules out.
-
-        A remote query gets a poor bound from its home, and would otherwise visit all of a dense region.
-        """
-        beyond = f"IF(part_weight > {self.k}, pow((sqrt(nearest) + diagonal) * {BOUND_MARGIN}D, 2), NULL)"
-        horizon = F.least("horizon", F.min(F.expr(beyond)).over(Window.partitionBy(*identity)))
-        return checkpoint(step_down(parts.withColumn("horizon", horizon).where("nearest <= horizon")))
+        points = with_keys_of(self.blocks.points, queries, self.blocks.keys) if self._sparse else None
+        return self.blocks.visit(queries, keep, task, schema, points)
+
+
+def _limit(value: float | str) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(float(value))
 
 
 def nearest_neighbours(

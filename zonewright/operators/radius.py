@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from zonewright.functions.arrays import matrix, row_chunks, squared_distances
 from zonewright.functions.expressions import derive, quoted, summarize
-from zonewright.operators.blocks import Blocks, step_down
+from zonewright.operators.blocks import BoxBlocks, step_down
 from zonewright.operators.skew import Lookup, slice_large_groups
 from zonewright.scratch import checkpoint
 from zonewright.session import task_count
@@ -52,7 +52,7 @@ def count_within(queries: DataFrame, points: DataFrame, radius: float, by: Seque
     """
     identity = [name for name in queries.columns if name != "vector"]
     points = points.selectExpr(*by, "id", "vector", "weight" if "weight" in points.columns else "1L AS weight")
-    blocks = Blocks(points, by, 2, BLOCK_ROWS, partial(summarize, id="min(id)", weight="sum(weight)"), weight="weight")
+    blocks = BoxBlocks(points, by, BLOCK_ROWS)
     limit = float(radius) * radius
 
     visits = blocks.at_root(queries)

@@ -159,10 +159,15 @@ def apply_to_blocks(
     slice_rows: int,
 ) -> DataFrame:
     """Call `task` with a slice of each key's queries and that key's block, which the caller has bounded."""
+    columns = queries.columns
+
+    def run(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return task(asked.select(columns), block)
+
     queries, blocks, keys = slice_large_groups(queries, blocks, keys, identity, slice_rows)
     # Fresh aliases keep the two sides apart when both come from one table.
     queries, blocks = (side.toDF(*side.columns) for side in (queries, blocks))
-    return spread_groups(queries, keys).cogroup(spread_groups(blocks, keys)).applyInArrow(task, schema)
+    return spread_groups(queries, keys).cogroup(spread_groups(blocks, keys)).applyInArrow(run, schema)
 
 
 def _slice_counts(frame: DataFrame, keys: Sequence[str], draw: str, slice_rows: int) -> DataFrame:
