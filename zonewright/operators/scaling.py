@@ -8,6 +8,9 @@ from zonewright.functions.expressions import array_of, by_axis, number, quoted,
 from zonewright.operators.skew import Lookup
 from zonewright.schema import COORDINATES
 
+# A power of two, so that dividing by it is exact.
+HUGE_UNIT = 2.0**600
+
 
 class Scaler:
     """Z-scores by the means and population deviations of each data set.
@@ -26,8 +29,8 @@ class Scaler:
     def fit(cls, frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> "Scaler":
         """Measure the present values of each feature."""
         # The deviation of equal values need not come out as exactly 0, so their range decides.
-        std = "IF(min(value) < max(value), stddev_pop(value), NULL)"
-        axes = summarize(by_axis(frame, features, by), [*by, "axis"], mean="avg(value)", std=std)
+        std = f"IF(min(value) < max(value), {_without_overflow('stddev_pop')}, NULL)"
+        axes = summarize(by_axis(frame, features, by), [*by, "axis"], mean=_without_overflow("avg"), std=std)
         return cls.from_axes(axes, features, by)
 
     @classmethod
@@ -49,17 +52,23 @@ class Scaler:
         )
         return self._lookup.join(frame).selectExpr(*keep, *scores)
 
-    def vectors(self, frame: DataFrame, *keep: str, how: str = "inner") -> DataFrame:
-        """The SQL expressions `keep` and a `vector` of z-scores, in which a missing value is 0.
+    def vectors(self, frame: DataFrame, *keep: str, how: str = "inner", features: Sequence[str] = ()) -> DataFrame:
+        """The SQL expressions `keep` and a `vector` of all z-scores, or those of `features`. A missing value is 0.
 
         With `how='left'`, rows of data sets that were not fitted stay, with a vector of zeros.
         """
-        vector = array_of(map(_z_score, self.features))
+        vector = array_of(map(_z_score, features or self.features))
         return self._lookup.join(frame, how).selectExpr(*keep, f"{vector} AS vector")
 
 
+def _without_overflow(moment: str) -> str:
+    """An aggregate of `value`, taken in huge units if the values are too large to add up or to square."""
+    return f"IF(max(abs(value)) < 1e140, {moment}(value), {moment}(value / {HUGE_UNIT}D) * {HUGE_UNIT}D)"
+
+
 def _z_score(name: str) -> str:
-    return f"coalesce(try_divide({number(name)} - {quoted('mean_' + name)}, {quoted('std_' + name)}), 0D)"
+    """Halving is exact, and keeps the difference of two huge numbers finite."""
+    return f"coalesce(try_divide({number(name)} / 2 - {quoted('mean_' + name)} / 2, {quoted('std_' + name)}) * 2, 0D)"
 
 
 def scaled_points(

@@ -57,16 +57,19 @@ class ZoneModel:
         self.scaler = Scaler.fit(frame, self.features, by)
 
         label = f"string({LABEL if LABEL in frame.columns else 'NULL'}) AS {LABEL}"
-        points = self.scaler.vectors(frame, *by, f"bigint({quoted(id_column)}) AS id", label, *asdict(DEFAULTS))
-        points, figures = measured_checkpoint(points, max_k="coalesce(max(k), 1)")
+        key = [*by, f"bigint({quoted(id_column)}) AS id"]
+        positions = self.scaler.vectors(frame, *key, label, *asdict(DEFAULTS), features=COORDINATES)
+        positions, figures = measured_checkpoint(positions, max_k="coalesce(max(k), 1)")
         self._max_k = figures["max_k"]
 
-        clustered = dbscan(points, "eps", "min_samples", by).drop("eps", "min_samples", "point_kind")
+        clustered = dbscan(positions, "eps", "min_samples", by).drop("vector", "eps", "min_samples", "point_kind")
         # Clusters keep a radius apart within a spread of 1, so even a huge data set has few of them.
         n_clustered = F.sum(F.expr(f"IF({CLUSTERED}, n_areas, 0)")).over(Window.partitionBy(*by))
         cluster = [*by, "dbscan_cluster"]
         names = majority_labels(clustered, LABEL, by).select(*cluster, "zone_dbscan", n_clustered.alias("n_clustered"))
-        self.areas = checkpoint(Lookup(names, cluster).join(clustered))
+        # Only now do the long vectors join in, so they are shuffled and stored once.
+        vectors = self.scaler.vectors(frame, *key)
+        self.areas = checkpoint(vectors.join(Lookup(names, cluster).join(clustered), [*by, "id"]))
 
     @property
     def training(self) -> DataFrame:
@@ -75,7 +78,8 @@ class ZoneModel:
         return voters.selectExpr(*self.by, "id", "vector", "zone_dbscan AS label")
 
     @cached_property
-    def _index(self) -> NeighbourIndex:
+    def index(self) -> NeighbourIndex:
+        """The voters, prepared for searches."""
         return NeighbourIndex(self.training, self._max_k, len(self.features), self.by)
 
     @property
@@ -85,7 +89,7 @@ class ZoneModel:
 
     def with_voters(self, queries: DataFrame) -> DataFrame:
         """Replace each query's scaled `vector` by its nearest voters, as `neighbours`."""
-        return self._index.search(queries)
+        return self.index.search(queries)
 
     @cached_property
     def predicted(self) -> DataFrame:
@@ -108,9 +112,9 @@ class ZoneModel:
         return summarize(self.areas.where("n_clustered < k"), [*self.by, "n_clustered", "k"], n_areas="count(*)")
 
     def save(self, folder: str) -> None:
-        """Write the scaling and the voters, for `SavedZoneModel`."""
+        """Write the scaling and the voters, for `SavedZoneModel`. A data set's voters lie together."""
         write_table(self.scaler.moments, f"{folder}/scaling")
-        write_table(self.training, f"{folder}/voters")
+        write_table(self.training.orderBy(*self.by, "id"), f"{folder}/voters")
 
 
 class SavedZoneModel:
@@ -120,7 +124,8 @@ class SavedZoneModel:
         if not self.exists(spark, folder):
             raise FileNotFoundError(f"no completely saved zone model in {folder}")
         self._scaler = Scaler(spark.read.parquet(f"{folder}/scaling"), by)
-        self._index = NeighbourIndex(spark.read.parquet(f"{folder}/voters"), k, len(self._scaler.features), by)
+        voters = spark.read.parquet(f"{folder}/voters")
+        self._index = NeighbourIndex(voters, k, len(self._scaler.features), by, sparse=True)
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -131,7 +136,8 @@ class SavedZoneModel:
     def score(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`keep`, `zone_knn` and `vote_share` per row; both are null if its data set has no model.
 
-        `keep` includes the data set's columns and tells the rows apart.
+        `keep` includes the data set's columns and tells the rows apart. Only the voters that the rows can need are
+        read, so a small batch costs little.
         """
         require_columns(frame, self._scaler.features, "Scoring")
         found = self._index.search(checkpoint(self._scaler.vectors(frame, *keep, how="left")))
