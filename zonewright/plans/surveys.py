@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from zonewright.functions.expressions import derive, nan_to_null
+from zonewright.functions.expressions import derive, nan_to_null, quoted
 from zonewright.functions.scalar import area_code, clip, round_half_even, truncated_ratio
 from zonewright.operators.ranking import latest_rows
 from zonewright.operators.skew import Lookup
@@ -83,26 +83,30 @@ def score_surveys(
 def surveyed_rows(stored: DataFrame, surveys: DataFrame) -> DataFrame:
     """The new rows of the areas that have a located survey more recent than the one they reflect.
 
-    The latest survey's values replace the stored ones, except where it has none. An area keeps its city.
+    Where that survey lacks a value, the one from before any survey counts. Those are kept apart as `unsurveyed`, so
+    an older survey leaves no trace and the order of arrival has no effect. A known area keeps its other columns.
     """
     winners = latest_rows(surveys.where(_LOCATED), ["area_id"], SURVEY_RECENCY)
+    stored = derive(stored, unsurveyed=f"IF(survey_id IS NULL, struct({', '.join(SURVEYED_VALUES)}), unsurveyed)")
     paired = winners.alias("new").join(stored.alias("old"), "area_id", "left")
     newer = "old.survey_id IS NULL OR (new.surveyed_at, new.survey_id) > (old.surveyed_at, old.survey_id)"
-    return paired.where(newer).selectExpr(
-        "area_id",
-        "coalesce(old.city_id, new.city_id) AS city_id",
-        *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in SURVEYED_VALUES),
-        "new.survey_id",
-        "IF(old.outcome != 'inserted', 'updated', 'inserted') AS outcome",
-        "new.surveyed_at",
-    )
+    known = "old.outcome != 'inserted'"
+    changed = {
+        "area_id": "area_id",
+        "city_id": f"IF({known}, old.city_id, new.city_id)",
+        **{name: f"coalesce(new.{name}, old.unsurveyed.{name})" for name in SURVEYED_VALUES},
+        **{name: f"new.{name}" for name in SURVEY_RECENCY},
+        "outcome": f"IF({known}, 'updated', 'inserted')",
+    }
+    columns = (f"{changed.get(name, f'old.{quoted(name)}')} AS {quoted(name)}" for name in stored.columns)
+    return paired.where(newer).selectExpr(*columns)
 
 
 def merge_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each area's latest located survey into a stored copy of the areas, in one atomic step.
 
-    The first run seeds the versioned table `merged_areas`; later runs merge into it, and a survey never
-    replaces a more recent one. Surveys that lack a coordinate go to `unlocated_surveys`.
+    The first run seeds the versioned table `merged_areas`; later runs merge into it, and give the table that one
+    merge of all their surveys would. Surveys that lack a coordinate go to `unlocated_surveys`.
     """
     folder = output_folder(spark, output_dir)
     surveys = nan_to_null(read_table(spark, data_dir, "survey_feed"))
@@ -110,13 +114,14 @@ def merge_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def merge() -> None:
         if not table.exists():
-            areas = nan_to_null(read_table(spark, data_dir, "areas").select(*AREA_KEYS, *SURVEYED_VALUES))
+            areas = nan_to_null(read_table(spark, data_dir, "areas"))
+            areas = derive(areas, unsurveyed=f"IF(false, struct({', '.join(SURVEYED_VALUES)}), NULL)")
             table.replace(derive(areas, survey_id="bigint(NULL)", outcome="'untouched'", surveyed_at="timestamp(NULL)"))
         table.upsert(surveyed_rows(table.read(), surveys))
 
     unlocated = surveys.where(f"NOT ({_LOCATED})").distinct()
     run_together(spark, merge, lambda: write_table(unlocated, f"{folder}/unlocated_surveys"))
-    return table.read().drop("surveyed_at")
+    return table.read().select(*AREA_KEYS, *SURVEYED_VALUES, "survey_id", "outcome")
 
 
 def reclassify_after_surveys(
