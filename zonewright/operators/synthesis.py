@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewright.functions.draws import random_bits, standard_normal, uniform
-from zonewright.functions.expressions import derive, literal, nan_to_null, number, quoted, summarize
+from zonewright.functions.expressions import array_of, derive, literal, nan_to_null, number, quoted, summarize
 from zonewright.functions.scalar import area_code, clip, round_half_even, truncated_ratio
 from zonewright.operators.quantiles import exact_quantiles
 from zonewright.operators.skew import Lookup
@@ -18,6 +18,8 @@ from zonewright.schema import COORDINATES, LABEL, MEASURE_DECIMALS, MEASURES, NU
 DRAWN_MEASURES = tuple(name for name in MEASURES if name != "household_count")
 DISTRICT_SPREAD_DEGREES = 0.015
 COORDINATE_DECIMALS = 6
+# A zone's areas share a centre if they lie in one square of this side, so a long district gets several.
+SITE_DEGREES = 2 * DISTRICT_SPREAD_DEGREES
 
 
 def learn_traits(areas: DataFrame) -> DataFrame:
@@ -29,6 +31,30 @@ def learn_traits(areas: DataFrame) -> DataFrame:
     return summarize(areas.dropna(subset=[LABEL]), [LABEL], **traits)
 
 
+def learn_sites(areas: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per labelled area: `area_id`, `by`, its zone, and as coordinates the centre of that zone's areas around it.
+
+    A position of (0, 0) is a failed fix. Such an area gets the busiest centre of its zone, or else of its data set.
+    """
+    square = [*by, LABEL, "square"]
+    areas = areas.dropna(subset=[LABEL]).selectExpr(
+        "area_id",
+        *by,
+        LABEL,
+        *COORDINATES,
+        f"""IF(latitude = 0 AND longitude = 0, array(),
+            {array_of(f"floor({name} / {SITE_DEGREES}D)" for name in COORDINATES)}) AS square""",
+    )
+    centre = f"struct({', '.join(f'avg({name}) AS {name}' for name in COORDINATES)})"
+    centres = Lookup(summarize(areas, square, centre=centre, n_areas="count(*)"), square)
+    sites = centres.join(areas.drop(*COORDINATES))
+    for name, keys in (("zone_centre", [*by, LABEL]), ("main_centre", by)):
+        busiest = {name: "max_by(centre, struct(n_areas, centre))"}
+        sites = Lookup(summarize(centres.table.where("size(square) > 0"), keys, **busiest), keys).join(sites, "left")
+    sites = derive(sites, centre="IF(size(square) > 0, centre, coalesce(zone_centre, main_centre, centre))")
+    return sites.select("area_id", *by, LABEL, "centre.*")
+
+
 def generate_areas(sites: DataFrame, traits: DataFrame, seed: int = 42) -> DataFrame:
     """Draw one raw area per site, with clipped normal measures from its zone's `traits`.
 

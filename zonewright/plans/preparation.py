@@ -15,7 +15,7 @@ from zonewright.operators.quantiles import exact_medians, sketched_quantiles
 from zonewright.operators.ranking import shuffle_rows
 from zonewright.operators.scaling import Scaler
 from zonewright.operators.skew import Lookup
-from zonewright.operators.synthesis import generate_areas, inject_gaps, learn_traits
+from zonewright.operators.synthesis import generate_areas, inject_gaps, learn_sites, learn_traits
 from zonewright.schema import (
     CITY,
     COORDINATES,
@@ -144,14 +144,11 @@ def shuffle_areas(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 def synthesize_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Draw a synthetic twin of every labelled area, so that the data can be shared without a real reading.
 
-    A twin lies near the centre of its zone in its city, has measures typical of the zone, and gaps like
-    field data. Writes the CSV folder `synthetic_areas`.
+    A twin lies in its original's district, has measures typical of the zone, and gaps like field data.
+    Writes the CSV folder `synthetic_areas`.
     """
     areas = read_table(spark, data_dir, "areas", spread=True).dropna(subset=[LABEL])
-    zone = [*CITY, LABEL]
-    centres = Lookup(summarize(areas, zone, **{name: f"avg({name})" for name in COORDINATES}), zone)
-    sites = centres.join(areas.select(*AREA_KEYS, LABEL)).select(*AREA_KEYS, LABEL, *COORDINATES)
-    twins = checkpoint(generate_areas(sites, learn_traits(areas), seed))
+    twins = checkpoint(generate_areas(learn_sites(areas, CITY), learn_traits(areas), seed))
     twins = inject_gaps(twins, GAP_COLUMNS, "area_id", seed=seed).drop("masked")
     write_csv(twins, f"{output_folder(spark, output_dir)}/synthetic_areas")
     return twins
