@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, copy_tables, modification_times, run_sql, side_by_side
+from tests.support import assert_same_table, column, copy_tables, modification_times, run_sql, side_by_side
 from zonewright.plans import surveys_sql
-from zonewright.streaming import feeds, feeds_sql, files, files_sql
+from zonewright.streaming import feeds, feeds_sql, files, files_sql, runner
 
 STREAMS = {
     files.stream_classify_uploads: ("upload_files", files_sql.UPLOAD_ZONE_COUNTS),
@@ -67,3 +67,12 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_dir):
         query.stop()
     assert not ended_early
     assert_same_table(running.result().toArrow(), run_sql(feeds_sql.DAILY_GAPS, awkward_dir))
+
+
+def test_batches_are_merged_so_that_a_reader_opens_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGED_BATCHES", 2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        runner.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), str(tmp_path), batch_id)
+    table = runner.read_batches(spark, str(tmp_path), "id bigint")
+    assert column(table, "id") == list(range(7))
+    assert len({Path(file).parent for file in table.inputFiles()}) == 3

@@ -19,13 +19,15 @@ class VersionedTable:
 
     A version counts once Spark has marked its folder complete. An upsert writes only what changes, and
     nothing is ever deleted: versions before the newest whole one can be expired by whoever owns the storage.
-    The table has one writer at a time.
+    The table has one writer at a time. If it is `ordered`, whole versions are sorted by key, so that a reader of a
+    few keys skips most files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], ordered: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._key = list(key)
+        self._ordered = ordered
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -42,7 +44,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, "whole")
+        self._commit(rows.orderBy(*self._key) if self._ordered else rows, "whole")
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows whose key occurs in them or in `cleared`.

@@ -7,8 +7,9 @@ survey or area, and belongs in the RocksDB state store, which `start_session` se
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewright.functions.expressions import derive, melt, nan_to_null, summarize
-from zonewright.operators.metrics import confusion_matrix, count_outcomes
+from zonewright.operators.metrics import confusion_matrix
 from zonewright.operators.profiling import describe
+from zonewright.operators.skew import with_keys_of
 from zonewright.operators.zoning import SavedZoneModel
 from zonewright.plans.cities import fit_cities
 from zonewright.plans.surveys import SURVEY_KEYS, SURVEYED_VALUES
@@ -17,14 +18,7 @@ from zonewright.scratch import output_folder
 from zonewright.settings import DEFAULTS, ZoneSettings
 from zonewright.sources.tables import read_table
 from zonewright.sources.versions import VersionedTable
-from zonewright.streaming.runner import (
-    append_batch,
-    first_deliveries,
-    keep_table,
-    read_batches,
-    read_stream,
-    run_batches,
-)
+from zonewright.streaming.runner import append_batch, keep_table, read_batches, read_stream, run_batches
 
 SCORED_SCHEMA = "survey_id bigint, area_id bigint, city_id bigint, zone_knn string, vote_share double"
 # Counted from the epoch, so that the session's time zone has no say.
@@ -32,8 +26,8 @@ _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(surveyed_at) / 86400)))"
 
 
 def _new_surveys(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The stream of surveys, each at its first delivery only."""
-    return first_deliveries(read_stream(spark, data_dir, "survey_feed").select("survey_id", *columns), "survey_id")
+    """The stream of surveys, each at its first delivery only, however long ago that was."""
+    return read_stream(spark, data_dir, "survey_feed").select("survey_id", *columns).dropDuplicates(["survey_id"])
 
 
 def stream_score_surveys(
@@ -105,25 +99,37 @@ def stream_review_confusion(
 ) -> DataFrame:
     """Keep the confusion matrix of recorded zones against each area's latest expert verdict.
 
-    Maintains the tables `latest_verdicts` and, from it, `review_confusion`.
+    The first start stores the `recorded_zones` by area. A batch then reads only its own areas from that table and
+    from `latest_verdicts`, and moves each from its old cell of `review_confusion` to its new one.
     """
     folder = output_folder(spark, output_dir)
-    recorded = read_table(spark, data_dir, "areas").select("area_id", LABEL)
-    verdicts = VersionedTable(spark, f"{folder}/latest_verdicts", ["area_id"])
+    recorded, verdicts = (
+        VersionedTable(spark, f"{folder}/{name}", ["area_id"], ordered=True)
+        for name in ("recorded_zones", "latest_verdicts")
+    )
     matrix = VersionedTable(spark, f"{folder}/review_confusion", ["actual_zone", "reviewed_zone"])
 
-    def recount(reviewed: DataFrame) -> None:
-        cells = confusion_matrix(count_outcomes(reviewed, LABEL, "reviewed_zone"))
-        matrix.replace(cells.withColumnRenamed("predicted_zone", "reviewed_zone"))
-
-    def update(changed: DataFrame, _: int) -> None:
-        verdicts.upsert(changed.join(recorded, "area_id"))
-        recount(verdicts.read())
+    def store(outcomes: DataFrame, batch_id: int) -> None:
+        cells = confusion_matrix(outcomes).withColumnRenamed("predicted_zone", "reviewed_zone")
+        matrix.replace(derive(cells, batch_id=f"{batch_id}L"))
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        # The matrix changes first and records the batch, so a replay after either step counts nothing twice.
+        cells = matrix.read()
+        if cells.first().batch_id < batch_id:
+            moves = derive(changed, n="1L")
+            if verdicts.exists():
+                moves = moves.unionByName(derive(with_keys_of(verdicts.read(), changed, ["area_id"]), n="-1L"))
+            moves = moves.join(with_keys_of(recorded.read(), changed, ["area_id"]), "area_id")
+            before = cells.selectExpr("actual_zone AS truth", "reviewed_zone AS predicted", "n_areas AS n")
+            store(before.union(moves.select(LABEL, "reviewed_zone", "n")), batch_id)
+        verdicts.upsert(changed)
 
+    if not matrix.exists():
+        recorded.replace(read_table(spark, data_dir, "areas").select("area_id", LABEL))
+        store(spark.createDataFrame([], "truth string, predicted string, n bigint"), -1)
     reviews = read_stream(spark, data_dir, "zone_reviews").dropna(subset=["reviewed_zone"])
     recency = f"struct({', '.join(REVIEW_RECENCY)})"
     latest = summarize(reviews, ["area_id"], reviewed_zone=f"max_by(reviewed_zone, {recency})")
     run_batches(latest, f"{folder}/review_confusion_progress", update, every, "update")
-    if not matrix.exists():
-        recount(derive(recorded, reviewed_zone="string(NULL)"))
-    return matrix.read()
+    return matrix.read().drop("batch_id")

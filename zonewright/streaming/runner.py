@@ -1,9 +1,7 @@
 """Reading a table as a stream, and writing its batches so that a replay does no harm."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +11,9 @@ from zonewright.sources.versions import VersionedTable
 
 # A backlog is worked off in batches of about this much input.
 BATCH_BYTES = 64 << 30
+# This many batches are merged into one table, as many of those into one again, and so on for some levels.
+MERGED_BATCHES = 32
+MERGE_LEVELS = 4
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,17 +23,6 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop the rows whose id has been seen before, however long ago."""
-
-    # Streaming deduplication shuffles every copy to one task, so a flood of them is thinned out first.
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
-
-
 def run_batches(
     stream: DataFrame,
     progress_dir: str,
@@ -56,11 +46,33 @@ def keep_table(aggregated: DataFrame, path: str, key: Sequence[str], every: str
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add one batch to a table. A replayed batch takes the place of its first attempt."""
-    write_table(rows, f"{path}/batch={batch_id}")
+    """Add the next batch to a table. A replayed batch takes the place of its first attempt.
+
+    A batch that completes a group also merges it, so a reader opens few folders however long the stream has run.
+    The folders of a merged group are never read again, and can be expired by whoever owns the storage.
+    """
+    for level in range(MERGE_LEVELS + 1):
+        span = MERGED_BATCHES**level
+        group = _group_folder(path, span, batch_id)
+        write_table(rows, f"{group}/from={batch_id + 1 - span}")
+        if (batch_id + 1) % (span * MERGED_BATCHES):
+            break
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(*_tables_in(rows.sparkSession, group))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns `schema` of all completely written batches of a table."""
-    batches = [f"{path}/{name}" for name in completed_folders(spark, path)]
-    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+    tables, n_batches = [], 0
+    for level in range(MERGE_LEVELS, -1, -1):
+        found = _tables_in(spark, _group_folder(path, MERGED_BATCHES**level, n_batches))
+        tables, n_batches = tables + found, n_batches + len(found) * MERGED_BATCHES**level
+    return spark.read.schema(schema).parquet(*tables) if tables else spark.createDataFrame([], schema)
+
+
+def _group_folder(path: str, span: int, batch_id: int) -> str:
+    """Where the tables of `span` batches lie that will be merged together with this batch."""
+    return f"{path}/batches={span}/group={batch_id // (span * MERGED_BATCHES)}"
+
+
+def _tables_in(spark: SparkSession, group: str) -> list[str]:
+    return [f"{group}/{name}" for name in completed_folders(spark, group)]
