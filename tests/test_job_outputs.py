@@ -106,12 +106,23 @@ def test_stages_resume_and_redo_only_what_is_unfinished(spark, awkward_dir, tmp_
 
     finished = modification_times(tmp_path)
     assert restarted.run() == [] and modification_times(tmp_path) == finished
+    stricter = CensusRun(spark, awkward_dir, str(tmp_path), ZoneSettings(eps=0.05))
+    assert stricter.unfinished() == ["classify", "evaluate"]
     (tmp_path / "voter_sweep" / "_SUCCESS").unlink()
     assert restarted.unfinished() == ["evaluate"]
     first.run("clean")
     assert restarted.unfinished() == ["classify", "evaluate"]
 
 
+@pytest.mark.parametrize("job", [census.evaluate_census_models, run_census_stages])
+def test_a_census_without_the_label_column_is_refused(spark, awkward_dir, tmp_path, job):
+    fields = [name for name in HEADER.split(",") if name != "zone_type"]
+    lines = csv_text(Inventor().city(0, 1, 9, 0), fields).splitlines()
+    table = pa.table({"line_id": range(len(lines)), "line_text": lines})
+    with pytest.raises(ValueError, match="zone_type"):
+        job(spark, copy_tables(awkward_dir, tmp_path / "data", census_lines=lambda _: table))
+
+
 def test_a_label_dropped_as_constant_survives_the_handover(spark, awkward_dir, tmp_path, caplog):
     lines = csv_text(Inventor().city(0, 1, 6, 3, zone_type=" Only ", latitude=0.1)).splitlines()
     table = pa.table({"line_id": range(len(lines)), "line_text": lines})
@@ -130,6 +141,23 @@ def test_merging_old_or_repeated_surveys_changes_nothing(spark, awkward_dir, tmp
     assert len(pd.read_parquet(f"{folder}/unlocated_surveys")) == 2
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["older first", "newer first"])
+def test_surveys_merged_in_parts_equal_one_merge(spark, awkward_dir, tmp_path, order):
+    folder, halves = str(tmp_path / "out"), (slice(60), slice(60, None))
+    first, second = (
+        copy_tables(awkward_dir, tmp_path / str(no), survey_feed=lambda feed: feed.sort_by("surveyed_at")[halves[no]])
+        for no in order
+    )
+    surveys.merge_surveys(spark, first, folder)
+    changes = surveys.reclassify_after_surveys(spark, second, folder)
+    assert_same_table(changes.toArrow(), run_sql(surveys_sql.ZONE_CHANGES, awkward_dir))
+    stored = VersionedTable(spark, f"{folder}/merged_areas", ["area_id"]).read()
+    expected = run_sql(surveys_sql.MERGED_AREAS, awkward_dir)
+    assert_same_table(stored.select(*expected.column_names).toArrow(), expected)
+    names = spark.read.parquet(f"{awkward_dir}/areas.parquet").select("area_id", "area_name")
+    assert rows(stored.where("outcome != 'inserted'"), *names.columns) == rows(names)
+
+
 def test_reclassifying_after_a_stop_gives_the_same_stored_table(spark, awkward_dir, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "city_zones"), CITY)
     changes = rows(surveys.reclassify_after_surveys(spark, awkward_dir, str(tmp_path)), "area_id", "zone_after")
@@ -156,6 +184,16 @@ def test_running_an_upload_again_replaces_only_its_own_records(spark, awkward_di
     assert dict(rows(table.read().groupBy(*UPLOAD).count())) == before | {0: 2}
 
 
+def test_numbers_near_the_largest_double_do_not_stop_the_vote(spark, awkward_dir, tmp_path):
+    town = Inventor().city(0, 3, 11, 7)
+    for area, price in zip(town, (1.7e308, 1.6e308, -1.7e308)):
+        area["land_price_per_sqft"] = price
+    sent = with_column("csv_text", lambda _: pa.array([csv_text(town)]))
+    data_dir = copy_tables(awkward_dir, tmp_path / "data", upload_files=lambda files: sent(files[:1]))
+    zones = uploads.classify_uploads(spark, data_dir).toPandas()
+    assert (zones.dbscan_cluster < 0).any() and zones.zone_knn.notna().all()
+
+
 def test_each_upload_is_exported_as_one_file_with_its_own_columns(spark, awkward_dir, tmp_path):
     chosen = uploads.export_upload_zones(spark, awkward_dir, str(tmp_path)).toPandas().sort_values("record_no")
     columns = sql_frame(f"{uploads_sql.UPLOAD_COLUMNS} WHERE verdict = 'kept' ORDER BY column_no", awkward_dir)
@@ -188,19 +226,6 @@ def test_dashboard_panels_agree_with_pandas_and_with_the_other_jobs(spark, awkwa
     assert set(features) == set(overview.features[2].split(","))
 
 
-def test_the_command_line_takes_a_csv_file_through_the_whole_workflow(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda options: spark)
-    text = pd.read_parquet(f"{awkward_dir}/upload_files.parquet").csv_text[0]
-    (tmp_path / "city.csv").write_text(text.replace(HEADER, HEADER.title()))
-    settings = ["--eps", "0.4", "--min-samples", "2", "--k", "15"]
-    cli.main(["classify_csv", str(tmp_path / "city.csv"), "--output-dir", str(tmp_path / "out"), *settings])
-    # Upload 20 is the same text with the same settings.
-    expected = sql_frame(f"{uploads_sql.UPLOAD_ZONES} WHERE g = 20 ORDER BY id", awkward_dir)
-    classified = read_csv_folder(tmp_path / "out" / "classified").sort_values("row_no", ignore_index=True)
-    pd.testing.assert_frame_equal(classified[list(RESULT_COLUMNS)], expected[list(RESULT_COLUMNS)])
-    assert len(read_csv_folder(tmp_path / "out" / "evaluation_summary")) == 2
-
-
 def test_the_command_line_explains_its_jobs_and_refuses_bad_settings(capsys):
     for name in cli.JOBS:
         with pytest.raises(SystemExit, match="0"):

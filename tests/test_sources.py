@@ -11,7 +11,7 @@ import pytest
 from tests.made_up import LINE_BREAKS, NAN, ODD_TEXTS
 from tests.support import column, rows
 from zonewright.functions import csv_text
-from zonewright.scratch import shared_folder
+from zonewright.scratch import output_folder, shared_folder
 from zonewright.sources import versions
 from zonewright.sources.csv_files import read_csv, scan_csv, write_csv
 from zonewright.sources.versions import VersionedTable
@@ -120,3 +120,9 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_default_outputs_lie_outside_the_checkpoint_folder(spark):
+    assert output_folder(spark, None).startswith(spark.conf.get("spark.zonewright.output.dir"))
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.sql.warehouse.dir": "/tables"})
+    assert output_folder(cluster, None).startswith("/tables/")

@@ -66,6 +66,9 @@ _OPTIONS = {
     "zones": {"nargs": "*", "help": "predicted zones to export"},
     "stage": {"choices": list(stages.STAGES), "help": "run only this stage"},
     "line_breaks": {"action": "store_true", "help": "quoted fields may span lines"},
+    "csv_files": {"action": "store_true", "help": "the input is a CSV file or a folder of them"},
+    "estimate": {"action": "store_true", "help": "estimate the silhouette and the importances, which is cheaper"},
+    "agreement": {"type": float, "help": "least share of areas that must get exactly their true voters"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
 }
 

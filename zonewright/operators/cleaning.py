@@ -9,6 +9,7 @@ from zonewright.functions.expressions import array_of, derive, literal, nan_to_n
 from zonewright.operators.quantiles import exact_medians
 from zonewright.operators.skew import Lookup
 from zonewright.schema import IDENTIFIERS, LABEL
+from zonewright.scratch import checkpoint
 
 
 def numeric_columns(
@@ -85,3 +86,23 @@ def clean(
     pruned = drop_uninformative(frame, audit_columns(frame, identifiers=identifiers), keep)
     by = [label] if label in pruned.columns else []
     return fill_medians(pruned, numeric_columns(pruned, exclude=[label, *keep]), by)
+
+
+def clean_with_report(frame: DataFrame, keep: Sequence[str] = (), zones: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """The rows as `clean` leaves them, stored, and a report on every column but the untouched ones in `keep`.
+
+    It gives `column_no` from 1, `column_name`, `data_type`, `verdict`, `missing_before` and `missing_after`, which is
+    null for a dropped column. If the label survives, gaps are filled by the column `zones`.
+    """
+    audit = checkpoint(audit_columns(frame.drop(*keep)))
+    pruned = drop_uninformative(frame, audit)
+    by = [zones] if LABEL in pruned.columns else []
+    cleaned = checkpoint(fill_medians(pruned, numeric_columns(pruned, exclude=[LABEL, *keep]), by))
+    layout = array_of(
+        f"""struct({no} AS column_no, {literal(name)} AS column_name, {literal(kind)} AS data_type,
+            {f"count_if({quoted(name)} IS NULL)" if name in cleaned.columns else "bigint(NULL)"} AS missing_after)"""
+        for no, (name, kind) in enumerate(frame.drop(*keep).dtypes, start=1)
+    )
+    columns = summarize(cleaned, [], n_rows="count(*)", layout=layout).selectExpr("inline(layout)")
+    report = columns.join(audit, "column_name").withColumnRenamed("n_missing", "missing_before")
+    return cleaned, report.select("column_no", "column_name", "data_type", "verdict", "missing_before", "missing_after")

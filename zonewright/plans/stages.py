@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from zonewright.plans.census import clean_census_csv, write_classification
 from zonewright.schema import LABEL, MODEL_FEATURES, RESULT_COLUMNS
 from zonewright.scratch import checkpoint, output_folder
 from zonewright.settings import DEFAULTS, ZoneSettings
-from zonewright.sources.census import CENSUS_FIELDS
+from zonewright.sources.census import CENSUS_FIELDS, require_label
 from zonewright.sources.csv_files import read_csv, write_csv
-from zonewright.sources.tables import completed_folders, write_tables
+from zonewright.sources.tables import completed_folders, read_table, write_table, write_tables
 
 # The type of every column that a handed-over file can hold.
 _HANDOVER_TYPES = {"line_id": "bigint", **CENSUS_FIELDS, "dbscan_cluster": "bigint"}
@@ -50,16 +50,23 @@ class CensusRun:
         return chosen
 
     def unfinished(self) -> list[str]:
-        """The stages from the first whose outputs are incomplete, or older than those it was made from."""
+        """The stages from the first whose outputs are incomplete, outdated or made with other settings."""
         completed = completed_folders(self.spark, self.folder)
         inputs_ready = 0
         for no, stage in enumerate(STAGES.values()):
             times = [completed.get(name, -1) for name in stage.outputs]
             if min(times) < inputs_ready:
                 return list(STAGES)[no:]
+            # Settings are written last, so a newer output beside them is from a run that stopped midway.
+            if "settings" in stage.outputs and (times[-1] < max(times) or self.stored_settings() != self.settings):
+                return list(STAGES)[no:]
             inputs_ready = max(times)
         return []
 
+    def stored_settings(self) -> ZoneSettings:
+        """The settings with which the stored classification was made."""
+        return ZoneSettings(**self.spark.read.parquet(f"{self.folder}/settings").first().asDict())
+
     def read(self, name: str, required: tuple[str, ...] = ()) -> DataFrame:
         """Read a handed-over file, check its columns, and restore those that cleaning dropped."""
         schema = StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in _HANDOVER_TYPES.items()))
@@ -76,11 +83,13 @@ class CensusRun:
 
 
 def _clean(run: CensusRun) -> None:
+    require_label(read_table(run.spark, run.data_dir, "census_lines"))
     clean_census_csv(run.spark, run.data_dir, run.folder)
 
 
 def _classify(run: CensusRun) -> None:
     write_classification(checkpoint(run.read("cleaned")), run.column_report(), run.folder, run.settings)
+    write_table(run.spark.createDataFrame([asdict(run.settings)]).coalesce(1), f"{run.folder}/settings")
 
 
 def _evaluate(run: CensusRun) -> None:
@@ -101,7 +110,7 @@ class Stage:
 
 STAGES = {
     "clean": Stage(_clean, ("cleaned", "column_report", "rejected_lines")),
-    "classify": Stage(_classify, ("classified", "cluster_summary", "zone_counts")),
+    "classify": Stage(_classify, ("classified", "cluster_summary", "zone_counts", "settings")),
     "evaluate": Stage(_evaluate, ("evaluation_summary", "class_reports", "confusion_matrices", "voter_sweep")),
 }
 
@@ -115,8 +124,8 @@ def run_census_stages(
 ) -> DataFrame:
     """Clean, classify and evaluate the census, and count its rows by recorded, cluster and final zone.
 
-    Started again on the same folder, it skips what is finished. With `stage`, only that one runs, even if
-    finished, which is how new settings are applied; the result is then the column report.
+    Started again on the same folder, it skips what is finished, and redoes what was made with other settings.
+    With `stage`, only that one runs, even if finished; the result is then the column report.
     """
     folder = output_folder(spark, output_dir)
     run = CensusRun(spark, data_dir, folder, settings)
