@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy task functions travel with their tasks, so executors need no copy of this package.
+# Task functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
