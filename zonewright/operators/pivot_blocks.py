@@ -54,9 +54,9 @@ class PivotBlocks(Blocks[Lookup]):
 
 def _learn_pivots(keys: list[str], part_rows: float, sample: pa.Table) -> pa.Table:
     n_pivots = min(MAX_PIVOTS, math.ceil(sample["group_rows"][0].as_py() / part_rows))
-    pivots = Pivots.learn(matrix(sample["vector"]), n_pivots).vectors
+    pivots = pa.array([*Pivots.learn(matrix(sample["vector"]), n_pivots).vectors], sample["vector"].type)
     parts = [f"{sample['block'][0]}.{no}" for no in range(len(pivots))]
-    return pa.table({key: pa.repeat(sample[key][0], len(parts)) for key in keys} | {"part": parts, "pivot": [*pivots]})
+    return pa.table({key: pa.repeat(sample[key][0], len(parts)) for key in keys} | {"part": parts, "pivot": pivots})
 
 
 def _assign(points: pa.Table, parts: pa.Table) -> pa.Table:
