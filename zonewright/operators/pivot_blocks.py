@@ -5,7 +5,7 @@ all axes at once, and the triangle inequality tells which of them a query can sk
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,8 @@ MAX_PIVOTS = 128
 # Cells differ in size, so they aim well below the limit.
 TARGET_FILL = 0.5
 
+Step = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class PivotBlocks(Blocks[Lookup]):
     """Each level lists, for every block that it cut, the `pivot` and `radius` of each `part`."""
@@ -36,21 +38,43 @@ class PivotBlocks(Blocks[Lookup]):
     def descend(self, queries: DataFrame, identity: Sequence[str], home_only: bool) -> DataFrame:
         """Move queries from the root to the `block` of their nearest pivot, or copy them to all within their reach."""
         for level in self.levels:
-            task = partial(_step_down, home_only)
-            stepped = self.visit(level.join(queries, "semi"), identity, task, queries.schema, level.table)
-            queries = checkpoint(stepped.unionByName(level.join(queries, "anti")))
+            queries = self._route(queries, identity, level, partial(_step_down, home_only), queries.schema)
         return queries
 
     def _cut(self, points: DataFrame, sample: DataFrame) -> tuple[Lookup, DataFrame, int]:
         schema = sample.selectExpr(*self.keys, "block AS part", "vector AS pivot").schema
         task = partial(_learn_pivots, self.keys, self.block_rows * TARGET_FILL)
-        pivots = checkpoint(apply_to_groups(sample.groupBy(*self.keys), task, schema))
+        pivots = Lookup(apply_to_groups(sample.groupBy(*self.keys), task, schema), self.keys)
         schema = StructType([*points.schema, StructField("part", StringType()), StructField("radius", DoubleType())])
-        routed = checkpoint(self.visit(points, ["id"], _assign, schema, pivots))
+        routed = checkpoint(self._route(points, ["id"], pivots, _assign, schema))
         parts = summarize(routed, [*self.keys, "part"], part_rows="count(*)", radius="max(radius)")
-        level = Lookup(parts.join(pivots, [*self.keys, "part"]), self.keys, largest="max(part_rows)")
+        level = Lookup(parts.join(pivots.table, [*self.keys, "part"]), self.keys, largest="max(part_rows)")
         return level, derive(routed, block="part").drop("part", "radius"), level.figures["largest"]
 
+    def _route(
+        self, rows: DataFrame, identity: Sequence[str], parts: Lookup, task: Step, schema: StructType
+    ) -> DataFrame:
+        """Pass the rows of each block that has `parts` through `task`, without a shuffle if the parts are few."""
+        if not parts.is_small:
+            routed = self.visit(parts.join(rows, "semi"), identity, task, schema, parts.table)
+            return checkpoint(routed.unionByName(parts.join(rows, "anti"), allowMissingColumns=True))
+        keys = self.keys
+        shared = rows.sparkSession.sparkContext.broadcast(dict(_by_key(parts.table.toArrow(), keys)))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, group in _by_key(pa.Table.from_batches([batch]), keys):
+                    yield from (task(group, shared.value[key]) if key in shared.value else group).to_batches()
+
+        return rows.sortWithinPartitions(*keys).mapInArrow(route, schema)
+
+
+def _by_key(rows: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    numbered = rows.select(keys).append_column("_row", pa.array(np.arange(len(rows))))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    for key, members in zip(groups.select(keys).to_pylist(), groups["_row_list"]):
+        yield tuple(key.values()), rows.take(members.values)
+
 
 def _learn_pivots(keys: list[str], part_rows: float, sample: pa.Table) -> pa.Table:
     n_pivots = min(MAX_PIVOTS, math.ceil(sample["group_rows"][0].as_py() / part_rows))
@@ -85,4 +109,4 @@ def _step_down(home_only: bool, queries: pa.Table, parts: pa.Table) -> pa.Table:
 
 
 def _replaced(table: pa.Table, name: str, values: pa.Array | pa.ChunkedArray) -> pa.Table:
-    return table.set_column(table.column_names.index(name), name, values)
+    return table.set_column(table.column_names.index(name), table.field(name), values)

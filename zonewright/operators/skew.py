@@ -37,6 +37,7 @@ class Lookup:
 
     Attributes:
         rows: How many rows it has.
+        is_small: Whether it may be broadcast.
         figures: The values of the SQL aggregates given as further keyword arguments.
     """
 
@@ -47,6 +48,7 @@ class Lookup:
             table, n_rows="count(*)", n_bytes=f"coalesce(sum(16 + {row_bytes}), 0)", **figures
         )
         self.rows: int = self.figures["n_rows"]
+        self.is_small: bool = self.figures["n_bytes"] <= BROADCAST_BYTES
 
     @cached_property
     def table(self) -> DataFrame:
@@ -60,7 +62,7 @@ class Lookup:
             return frame
         if not self.keys:
             return self._join_constants(frame, how)
-        if self.figures["n_bytes"] <= BROADCAST_BYTES:
+        if self.is_small:
             return frame.join(F.broadcast(self.table), self.keys, how)
         return salted_join(frame, self.table, self.keys, how)
 
