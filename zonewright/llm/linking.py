@@ -47,7 +47,17 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
     bridges = _verified(pairs.where(f"(root = main OR root < other_root) AND ({may_link})"), contents, links)
     if not bridges.rows:
         return groups.table
-    return contract_to_stars(bridges.table.unionByName(groups.table.selectExpr("node AS a", "root AS b")))
+    return _joined_by(bridges.table, groups)
+
+
+def _joined_by(bridges: DataFrame, groups: Lookup) -> DataFrame:
+    """The groups after further links. Only the roots that those touch take part in finding them."""
+    for end in ("a", "b"):
+        bridges = groups.join(bridges.withColumnRenamed(end, "node"), "left")
+        bridges = derive(bridges, **{end: "coalesce(root, node)"}).select("a", "b")
+    merged = Lookup(contract_to_stars(bridges).selectExpr("node AS root", "root AS new_root"), ["root"])
+    moved = merged.join(groups.table, "left").selectExpr("node", "coalesce(new_root, root) AS root")
+    return moved.unionByName(groups.join(merged.table.selectExpr("root AS node", "new_root AS root"), "anti"))
 
 
 def _verified(candidates: DataFrame, contents: DataFrame, links: str) -> Lookup:
