@@ -56,6 +56,14 @@ def test_simhashes_equal_a_count_of_each_bit_however_long_the_line(spark):
     assert [row.simhash % 2**64 for row in found] == list(map(simhash, lines))
 
 
+def test_the_quick_bound_is_never_below_the_edit_distance(spark):
+    author = Author(n_words=12)
+    pairs = [(line := author.words(1 + no % 15), author.edited(line, no % 5) or "a") for no in range(3000)]
+    compared = spark.createDataFrame(pairs, "x string, y string")
+    excess = compared.selectExpr(f"{fuzzy_lines.EDITS_AT_MOST} - levenshtein(x, y) AS excess").toPandas().excess
+    assert excess.min() == 0
+
+
 def test_one_line_stays_of_each_group_that_all_pairs_give(spark, monkeypatch):
     # Some lists of SimHashes are then sorted and some are oversized.
     monkeypatch.setattr(fuzzy_lines, "LISTED_LINES", 6)

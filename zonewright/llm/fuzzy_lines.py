@@ -9,11 +9,10 @@ from zonewright.functions.expressions import array_of, derive, summarize
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, joiner, with_findings, with_results, words_of
 from zonewright.llm.linking import linked_groups
 from zonewright.operators.skew import Lookup, large_groups, stored
+from zonewright.scratch import checkpoint
 
 # The most SimHashes that are sorted as one array.
 LISTED_LINES = 500_000
-# Lines are first compared in pieces of at most this many characters, which end with their word.
-PIECE_LENGTH = 9
 # Bits are counted side by side in one number: those of a few words in lanes of 4 bits, and a line's in lanes of 16.
 NIBBLE_WORDS = 7
 LANE_WORDS = 0x3FFF
@@ -27,6 +26,20 @@ _SLOW_SIMHASH = """aggregate(
     votes -> aggregate(votes, 0L, (bits, vote) -> shiftleft(bits, 1) | IF(vote > 0, 1L, 0L))
 )"""
 
+_LOOK_AHEAD = "int(array_position(slice(others, seen.next + 1, seen.missed + 3), word))"
+# Edits that suffice to turn the normalised line `x` into `y`: delete and insert all but some words that they have in
+# the same order. Those are matched greedily, looking a little further ahead after every word that is not found.
+EDITS_AT_MOST = f"""length(x) + length(y) + 2 - 2 * transform(array(split(y, ' ')), others -> aggregate(
+    split(x, ' '),
+    struct(0 AS next, 0 AS missed, 0 AS common),
+    (seen, word) -> CASE
+        WHEN word = get(others, seen.next)
+            THEN struct(seen.next + 1 AS next, 0 AS missed, seen.common + length(word) + 1 AS common)
+        WHEN {_LOOK_AHEAD} > 0
+            THEN struct(seen.next + {_LOOK_AHEAD} AS next, 0 AS missed, seen.common + length(word) + 1 AS common)
+        ELSE struct(seen.next, seen.missed + 1 AS missed, seen.common) END
+).common)[0]"""
+
 # Lines with the same words in the same order agree in both hashes, and other lines practically never do.
 _LINE_KEY = ("line_hash", "simhash")
 _PLACE = "struct(doc_id, version, line_no)"
@@ -78,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
         docs,
         _later_lines(docs, settings),
         text=_REMAINING_TEXT,
-        n_lines=r"IF(text != '', size(split(text, '\n')), 0)",
+        n_lines=r"IF(text != '', octet_length(text) - octet_length(replace(text, '\n')) + 1, 0)",
         removed_lines="coalesce(gone, array())",
     )
 
@@ -100,11 +113,10 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     # Each row is summed on its own, so that repeated rows cannot overflow a lane.
     lines = derive(texts, row="monotonically_increasing_id()")
     lines = lines.selectExpr(*DOCUMENT_KEY, "row", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    hashes = f"transform({words_of('line')}, word -> xxhash64(word))"
-    lines = derive(lines, hashes=_once(hashes)).where("size(hashes) > 0")
+    lines = derive(lines, hashes=f"transform({words_of('line')}, word -> xxhash64(word))")
     features = f"IF(size(hashes) > {LANE_WORDS}, array({_SLOW_SIMHASH}), array_distinct(hashes))"
-    lines = derive(derive(lines, line_hash="xxhash64(hashes)"), features=_once(features))
-    runs = derive(lines, first=f"explode(sequence(0, size(features) - 1, {NIBBLE_WORDS}))")
+    lines = derive(lines, line_hash="xxhash64(hashes)", features=features)
+    runs = derive(lines, first=f"explode(sequence(0, nullif(size(features), 0) - 1, {NIBBLE_WORDS}))")
     words = {f"word_{no}": f"coalesce(get(features, first + {no}), 0L)" for no in range(NIBBLE_WORDS)}
     nibbles = (" + ".join(f"(shiftright({word}, {no}) & {_NIBBLES}L)" for word in words) for no in range(4))
     runs = derive(derive(runs, **words), **{f"nibbles_{no}": total for no, total in enumerate(nibbles)})
@@ -121,8 +133,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
 def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The documents that lose lines, with the numbers of those that are `gone`."""
     texts = identified_texts(docs)
-    occurrences = stored(line_fingerprints(texts))
-    lines = stored(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
+    occurrences = checkpoint(line_fingerprints(texts))
+    lines = checkpoint(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
     members = _bucket_members(lines, settings)
     groups = linked_groups(
         members,
@@ -136,11 +148,6 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     return summarize(later, DOCUMENT_KEY, gone="sort_array(collect_set(line_no))")
 
 
-def _once(value: str) -> str:
-    """As a generator's output, a costly value is not copied into later steps and computed again there."""
-    return f"explode_outer(array({value}))"
-
-
 def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """Each line in every `bucket` that it shares with another: a choice of blocks, and its bits in those.
 
@@ -158,7 +165,8 @@ def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
     oversized = large_groups(entries, listed, LISTED_LINES)
     lists = summarize(oversized.join(entries, "anti"), listed, simhashes="collect_list(simhash)")
     lists = derive(lists, mask=f"explode({masks})")
-    lists = derive(lists, ordered=_once("sort_array(transform(simhashes, simhash -> simhash & mask))"))
+    # Spark sorts much faster if it knows that no element is null.
+    lists = derive(lists, ordered="sort_array(transform(simhashes, simhash -> coalesce(simhash & mask, 0L)))")
     repeated = "array_distinct(filter(ordered, (bits, no) -> bits = get(ordered, no - 1)))"
     shared = lists.selectExpr("mask", f"explode({repeated}) AS bits")
     if oversized.rows:
@@ -181,19 +189,11 @@ def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = summarize(members.select("node.*"), DOCUMENT_KEY, numbers="collect_set(line_no)")
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
     lines = lines.selectExpr(*DOCUMENT_KEY, "numbers", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = derive(lines.where("array_contains(numbers, line_no)"), text=_once(f"array_join({words_of('line')}, ' ')"))
-    # In its outline, each short piece of a line is one character: four bytes of UTF-8 with 18 bits of its hash.
-    pieces = f"regexp_extract_all(text, '[^ ]{{1,{PIECE_LENGTH - 1}}}+ ?', 0)"
-    symbols = f"transform({pieces}, piece -> hex(xxhash64(piece) & {0x003F3F3F} | {0xF1808080}))"
-    content = f"struct(text, length(text) AS length, string(unhex(array_join({symbols}, ''))) AS outline)"
-    return stored(lines.selectExpr(f"{_PLACE} AS node", f"{content} AS content"))
+    lines = lines.where("array_contains(numbers, line_no)")
+    return stored(lines.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('line')}, ' ') AS content"))
 
 
 def _edit_similar(min_similarity: float) -> str:
-    """Comparing costs the square of the length, so the far shorter outlines first settle the close pairs.
-
-    Editing one piece takes no more edits of characters than a piece is long.
-    """
-    edits = f"int(greatest(x.length, y.length) * {1 - min_similarity}D + 1e-9)"
-    close = f"levenshtein(x.outline, y.outline, int({edits} / {PIECE_LENGTH})) >= 0"
-    return f"{close} OR levenshtein(x.text, y.text, {edits}) >= 0"
+    """The edit distance costs the square of the length, so an upper bound that takes one pass settles close pairs."""
+    edits = f"int(greatest(length(x), length(y)) * {1 - min_similarity}D + 1e-9)"
+    return f"{EDITS_AT_MOST} <= {edits} OR levenshtein(x, y, {edits}) >= 0"
