@@ -72,7 +72,8 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with byte-level BPE, and give its token count and digests of both results."""
-    return round_trip(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    return with_digests(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).drop("ids")
 
 
 def export_token_records(
@@ -83,7 +84,7 @@ def export_token_records(
     The files and their index go to `token_records`. Returns, from the files, where each document starts among all
     tokens, its number of tokens and their checksum.
     """
-    tokenizer = _tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     folder = f"{output_folder(spark, output_dir)}/token_records"
     sequences = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
     sequences = derive(sequences, ids=f"concat(ids, array({END_OF_DOCUMENT}))")
@@ -104,10 +105,9 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     return DomainClassifier(docs, labelled.selectExpr("doc_id", "lang AS domain"))
 
 
-def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every row's byte-level BPE `ids`, their number, and SHA-256 digests of the ids and of their decoded text."""
-    tokenizer = _tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+def with_digests(sequences: DataFrame, tokenizer: str) -> DataFrame:
+    """Every row's `ids`, their number, and SHA-256 digests of the ids and of the text that they decode to."""
+    return bpe.decode(sequences, tokenizer).select(
         "doc_id",
         _token_count(),
         F.sha2(_id_bytes(), 256).alias("ids_sha256"),
@@ -116,7 +116,8 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in the given folder, or in the one that the environment variable TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 

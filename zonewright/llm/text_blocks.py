@@ -113,11 +113,12 @@ def _compressed(rows: pa.RecordBatch) -> bytes:
 
 def _rows(parts: pa.Table) -> pa.Table:
     rows = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in parts["part"])
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return _tidy(rows)
 
 
 def _tidy(result: pa.Table) -> pa.Table:
-    """Hand a block's working memory back, since the worker may now sit idle while others need it."""
+    """Hand working memory back. Arrow and NumPy cannot reuse each other's, and an idle worker would keep both."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
     return result
