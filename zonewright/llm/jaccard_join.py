@@ -13,7 +13,7 @@ from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, with_results
 from zonewright.llm.linking import linked_groups, shared_buckets
 from zonewright.llm.shingles import JaccardSettings, frequency_levels, shingle_sets, signatures, spare_shingles
 from zonewright.llm.text_blocks import TextBlocks
-from zonewright.operators.skew import Lookup, stored
+from zonewright.operators.skew import Lookup, salted_join, stored
 
 # A block's shingles need about twelve times its size in memory.
 BLOCK_BYTES = 8 << 20
@@ -83,7 +83,7 @@ def _components(texts: DataFrame, settings: JaccardSettings, block_bytes: int) -
         links=enough("size(array_intersect(x.shared, y.shared))"),
     )
     placed = Lookup(groups, ["node"]).join(profiles.select("node", "version", "n_shingles").distinct(), "left")
-    rows = Lookup(placed, ["node", "version"]).join(rows)
+    rows = salted_join(rows, placed, ["node", "version"])
     rows = derive(rows, component_id="IF(n_shingles = 0, doc_id, coalesce(root, node))")
     return rows.select(*DOCUMENT_KEY, "n_shingles", "component_id")
 
