@@ -57,6 +57,11 @@ class Blocks[Step](ABC):
         block_rows: The most rows in a block.
         merge_copies: Reduces each set of equal vectors, which no cut can part, to a few rows. It is
             given the points of oversized blocks and the columns that identify a set.
+
+    Attributes:
+        points: All points, each in its `block`.
+        whole_points: Those of the data sets that are one block.
+        split_points: Those of the other data sets, if there are any.
     """
 
     def __init__(
@@ -88,6 +93,8 @@ class Blocks[Step](ABC):
                 break
             oversized = large_groups(pending, self.keys, self.block_rows)
         self.points = reduce(DataFrame.unionByName, [*finished, pending])
+        self.whole_points = [*finished, pending][0]
+        self.split_points = reduce(DataFrame.unionByName, [*finished[1:], pending]) if finished else None
 
     def at_root(self, rows: DataFrame) -> DataFrame:
         """Put rows into the `block` that stands for their whole data set."""
@@ -101,10 +108,11 @@ class Blocks[Step](ABC):
         task: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
         contents: DataFrame | None = None,
+        slice_rows: int | None = None,
     ) -> DataFrame:
         """Call `task` with the queries in each block, a bounded slice at a time, and its points or other `contents`."""
         contents = self.points if contents is None else contents
-        return apply_to_blocks(queries, contents, self.keys, identity, task, schema, QUERY_SLICE_ROWS)
+        return apply_to_blocks(queries, contents, self.keys, identity, task, schema, slice_rows or QUERY_SLICE_ROWS)
 
     @abstractmethod
     def _cut(self, points: DataFrame, sample: DataFrame) -> tuple[Step, DataFrame, int]:

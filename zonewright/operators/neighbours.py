@@ -26,7 +26,7 @@ from zonewright.scratch import checkpoint
 BLOCK_ROWS_PER_DIMENSION = 8192
 MAX_BLOCK_ROWS = 49_152
 CALIBRATION_QUERIES = 1000
-CALIBRATED_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.8, 1.0)
+CALIBRATED_REACHES = (0.1, 0.2, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.7, 0.8, 1.0)
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class NeighbourIndex:
         """
         identity = [name for name in queries.columns if name != "vector"]
         whole, split = self.blocks.by_size(queries.withColumns({"bound": _limit(within), "reach_left": _limit(reach)}))
-        settled = self._search_blocks(whole, identity, others_only)
+        settled = self._search_blocks(whole, identity, others_only, split=False)
         if split is None:
             return settled
 
@@ -105,11 +105,14 @@ class NeighbourIndex:
         log.info("A reach of %s found %d of the trial's %d true neighbours", reach, hits.get(reach, 0), hits.get(1, 0))
         return self.search(queries, others_only, reach=reach)
 
-    def _search_blocks(self, queries: DataFrame, keep: list[str], others_only: bool) -> DataFrame:
+    def _search_blocks(self, queries: DataFrame, keep: list[str], others_only: bool, split: bool = True) -> DataFrame:
         schema = StructType([*(queries.schema[name] for name in keep), StructField("neighbours", self._found)])
         task = partial(search_block, self.k, others_only, keep, to_arrow_type(self._found))
-        points = with_keys_of(self.blocks.points, queries, self.blocks.keys) if self._sparse else None
-        return self.blocks.visit(queries, keep, task, schema, points)
+        blocks = self.blocks
+        points = blocks.split_points if split else blocks.whole_points
+        points = with_keys_of(points, queries, blocks.keys) if self._sparse else points
+        # Every slice gets a copy of its block. Many blocks keep the cores busy, so their slices can be larger.
+        return blocks.visit(queries, keep, task, schema, points, blocks.block_rows // 2 if split else None)
 
 
 def _limit(value: float | str) -> Column:
