@@ -87,7 +87,8 @@ def test_one_line_stays_of_each_group_that_all_pairs_give(spark, monkeypatch):
 
 def test_awkward_rows_and_documents_that_lose_all_words(spark):
     long = Author().words(5000)
-    texts = [None, "", "***", "A b\r\n\nc\na, B", "c\n***", "c", "twice", "twice", long, f"{long} more\nnew"]
+    texts = [None, "", "***", "A b\r\n\nc\na, B", "c\n***", "c", "twice", "twice"]
+    texts += [long, f"{long} more" + "\nnew" * 50_000]
     kept = by_id(drop_repeated_lines(corpus(spark, texts, [0, 1, 2, 3, 4, None, 5, 5, 6, 7])))
     assert [row.doc_id for row in kept] == [None, 0, 1, 2, 3, 5, 5, 6, 7]
     assert [row.text for row in kept] == ["c", None, "", "***", "A b\r\n\nc", "twice", "twice", long, "new"]

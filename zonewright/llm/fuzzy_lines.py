@@ -26,7 +26,7 @@ _SLOW_SIMHASH = """aggregate(
     votes -> aggregate(votes, 0L, (bits, vote) -> shiftleft(bits, 1) | IF(vote > 0, 1L, 0L))
 )"""
 
-_LOOK_AHEAD = "int(array_position(slice(others, seen.next + 1, seen.missed + 3), word))"
+_LOOK_AHEAD = "int(array_position(slice(others, seen.next + 1, least(seen.missed + 3, 256)), word))"
 # Edits that suffice to turn the normalised line `x` into `y`: delete and insert all but some words that they have in
 # the same order. Those are matched greedily, looking a little further ahead after every word that is not found.
 EDITS_AT_MOST = f"""length(x) + length(y) + 2 - 2 * transform(array(split(y, ' ')), others -> aggregate(
@@ -43,7 +43,8 @@ EDITS_AT_MOST = f"""length(x) + length(y) + 2 - 2 * transform(array(split(y, ' '
 # Lines with the same words in the same order agree in both hashes, and other lines practically never do.
 _LINE_KEY = ("line_hash", "simhash")
 _PLACE = "struct(doc_id, version, line_no)"
-_REMAINING_LINES = r"filter(split(text, '\n'), (line, no) -> NOT array_contains(gone, no))"
+_REMAINING_LINES = r"""transform(array(split(text, '\n')), lines ->
+    transform(array_except(sequence(0, size(lines) - 1), gone), no -> lines[no]))[0]"""
 _REMAINING_TEXT = rf"IF(gone IS NULL, text, array_join({_REMAINING_LINES}, '\n'))"
 
 
@@ -188,9 +189,8 @@ def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The `content` of the lines that share a bucket. No other line's text is stored or shuffled."""
     wanted = summarize(members.select("node.*"), DOCUMENT_KEY, numbers="collect_set(line_no)")
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
-    lines = lines.selectExpr(*DOCUMENT_KEY, "numbers", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.where("array_contains(numbers, line_no)")
-    return stored(lines.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('line')}, ' ') AS content"))
+    lines = derive(derive(lines, lines=r"split(text, '\n')"), line_no="explode(numbers)")
+    return stored(lines.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('lines[line_no]')}, ' ') AS content"))
 
 
 def _edit_similar(min_similarity: float) -> str:

@@ -32,7 +32,8 @@ class TextBlocks:
     """A corpus, shuffled once in compressed form into blocks of at most about `block_bytes` of text.
 
     Blocks are ranges of `doc_id`, numbered in rising order; rows without an id come first. A row's block
-    depends on its id alone, so a task that is run again fills the same blocks.
+    depends on its id alone, so a task that is run again fills the same blocks. Rows that share an id are never
+    parted, so the bound holds as long as ids are close to unique.
 
     Attributes:
         n_shards: How many shards own the keys. With one per block, a shard gets as many keys as a block sends.
