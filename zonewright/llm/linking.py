@@ -17,8 +17,8 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links: str) -> DataFrame:
     """Each linked `node` with its `root`, the smallest node that it reaches by links. All work stays in the JVM.
 
-    Two nodes link if they share a bucket in which `may_link` holds, and `links` holds. First every member is
-    compared with one pivot per bucket, which joins a family of near copies in linear work. Then the members
+    Two nodes link if they share a bucket in which `may_link` holds, and `links` holds. First members are
+    compared with their buckets' pivots, which joins a family of near copies in linear work. Then the members
     outside a bucket's largest group are compared with those of all its other groups. Only pairs that are already
     connected are skipped, so the groups are those that comparing all pairs would give.
 
@@ -30,11 +30,11 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
     """
     pivots = summarize(members, ["bucket"], pivot="min(struct(traits, node))")
     pivots = Lookup(pivots.selectExpr("bucket", "pivot.node AS b", "pivot.traits AS y"), ["bucket"])
-    others = pivots.join(members).where("node != b")
-    spokes = others.selectExpr("node AS a", "traits AS x", "b", "y").where(may_link)
-    groups = Lookup(contract_to_stars(_verified(spokes, contents, links).table), ["node"])
+    spokes = pivots.join(members).selectExpr("node AS a", "traits AS x", "b", "y").where(f"a != b AND ({may_link})")
+    tried = Lookup(_promising(spokes), ["a", "b"])
+    groups = Lookup(contract_to_stars(_verified(tried, contents, links).table), ["node"])
 
-    placed = groups.join(others.select(*members.columns), "left")
+    placed = groups.join(members, "left")
     placed = stored(derive(placed, root="coalesce(root, node)"))
     sizes = summarize(placed, ["bucket", "root"], n_rows="count(*)")
     divided = summarize(sizes, ["bucket"], main="max(struct(n_rows, root)).root", n_groups="count(*)")
@@ -44,12 +44,22 @@ def linked_groups(members: DataFrame, contents: DataFrame, may_link: str, links:
     placed = divided.join(placed)
     outsiders = placed.where("root != main").selectExpr("bucket", "node AS b", "traits AS y", "root AS other_root")
     pairs = Lookup(outsiders, ["bucket"]).join(placed.withColumnsRenamed({"node": "a", "traits": "x"}))
-    bridges = _verified(pairs.where(f"(root = main OR root < other_root) AND ({may_link})"), contents, links)
+    pairs = pairs.where(f"(root = main OR root < other_root) AND ({may_link})")
+    in_pivot_order = "(x > y OR x = y AND a > b)"
+    pairs = pairs.selectExpr(f"IF({in_pivot_order}, a, b) AS a", f"IF({in_pivot_order}, b, a) AS b")
+    bridges = _verified(Lookup(tried.join(pairs, "anti").distinct(), ["a", "b"]), contents, links)
     if not bridges.rows:
         return groups.table
     return _joined_by(bridges.table, groups)
 
 
+def _promising(spokes: DataFrame) -> DataFrame:
+    """Each member `a` with its first pivot. Of those with the same first pivot, one will do to reach each other `b`."""
+    listed = summarize(spokes, ["a"], pivots="sort_array(collect_set(struct(y, b))).b")
+    spokes = listed.selectExpr("a", "pivots[0] AS first", "explode(pivots) AS b")
+    return summarize(derive(spokes, own="IF(b = first, a, NULL)"), ["first", "b", "own"], a="min(a)").select("a", "b")
+
+
 def _joined_by(bridges: DataFrame, groups: Lookup) -> DataFrame:
     """The groups after further links. Only the roots that those touch take part in finding them."""
     for end in ("a", "b"):
@@ -60,9 +70,8 @@ def _joined_by(bridges: DataFrame, groups: Lookup) -> DataFrame:
     return moved.unionByName(groups.join(merged.table.selectExpr("root AS node", "new_root AS root"), "anti"))
 
 
-def _verified(candidates: DataFrame, contents: DataFrame, links: str) -> Lookup:
-    """The distinct pairs of `a` and `b` whose contents link. One `b` may be in most of them."""
-    candidates = Lookup(candidates.select("a", "b").distinct(), ["a", "b"])
+def _verified(candidates: Lookup, contents: DataFrame, links: str) -> Lookup:
+    """The pairs of `a` and `b` whose contents link. One `b` may be in most of them."""
     if not candidates.rows:
         return candidates
     involved = Lookup(candidates.table.selectExpr("explode(array(a, b)) AS node").distinct(), ["node"])
