@@ -1,13 +1,14 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import re
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import xxhash
 
 from tests.llm.made_up import Author, assert_extras_survive, by_id, corpus, smallest_reachable
-from zonewright.llm import fuzzy_lines
+from zonewright.llm import fuzzy_lines, line_buckets
 from zonewright.llm.corpus import identified_texts
 from zonewright.llm.fuzzy_lines import LineSettings, drop_repeated_lines, line_fingerprints, remove_repeated_lines
 
@@ -33,17 +34,40 @@ def levenshtein(first, second):
     return row[-1]
 
 
+@cache
+def minhashes(line, gram):
+    padded = ("^" * (gram // 2) + line + "$" * (gram // 2)).encode("utf-16-be")
+    grams = [padded[start : start + 2 * gram] for start in range(0, len(padded) - 2 * gram + 1, 2)]
+    hashes = [xxhash.xxh64_intdigest(characters, SEED) % 2**31 for characters in grams]
+    return (np.outer(hashes, line_buckets.MULTIPLIERS) % 2**32).min(axis=0)
+
+
+def characters_meet(first, second):
+    shorter, longer = sorted((len(first), len(second)))
+    for banding in line_buckets.BANDINGS:
+        if shorter >= 0.8 * banding.shortest and longer <= banding.longest:
+            differing = minhashes(first, banding.gram) ^ minhashes(second, banding.gram)
+            bands = np.all([np.roll(differing % 2**16 == 0, -offset) for offset in banding.offsets], axis=0)
+            if bands[:: banding.step].any() and (differing % 16 == 0).sum() >= line_buckets.AGREEING_MINHASHES:
+                return True
+    return longer <= line_buckets.SHORT_LINE
+
+
+def edit_similar(first, second, chosen=LineSettings()):
+    return 1 - levenshtein(first, second) / max(len(first), len(second)) >= chosen.min_similarity - 1e-12
+
+
 def removed_by_hand(texts, chosen):
     places = [(doc, no, normalised(line)) for doc, text in enumerate(texts) for no, line in enumerate(text.split("\n"))]
     places = [(*place, simhash(place[2])) for place in places if place[2]]
 
     def similar(first, second):
-        differing, longer = first[3] ^ second[3], max(len(first[2]), len(second[2]))
-        return (
+        differing = first[3] ^ second[3]
+        blocks_meet = (
             sum(differing % 2**end >> start == 0 for start, end in chosen.blocks()) >= chosen.equal_blocks
             and differing.bit_count() <= chosen.max_distance
-            and 1 - levenshtein(first[2], second[2]) / longer >= chosen.min_similarity - 1e-12
         )
+        return (blocks_meet or characters_meet(first[2], second[2])) and edit_similar(first[2], second[2], chosen)
 
     links = [(a, b) for a, b in combinations(range(len(places)), 2) if similar(places[a], places[b])]
     later = [places[no] for no, root in enumerate(smallest_reachable(len(places), links)) if root != no]
@@ -85,6 +109,31 @@ def test_one_line_stays_of_each_group_that_all_pairs_give(spark, monkeypatch):
     assert_extras_survive(found)
 
 
+def test_nine_in_ten_similar_lines_of_every_length_go_however_far_apart_their_simhashes_are(spark):
+    author = Author()
+    kinds = [(4, 1), (8, 1), (15, 3), (40, 7), (120, 20)]
+    pairs = [(kind, line := author.words(kind[0]), author.edited(line, kind[1])) for kind in kinds for _ in range(150)]
+    # Typing errors made up for the test, in lines without spaces.
+    unbroken = [author.words(3 + no % 30).replace(" ", "") for no in range(150)]
+    pairs += [("typos", line, re.sub(r"(.{9}).(.{,15})", r"\1é\2", line)) for line in unbroken]
+    pairs = [(kind, line, copy) for kind, line, copy in pairs if line != copy and edit_similar(line, copy)]
+
+    found = by_id(remove_repeated_lines(corpus(spark, [f"{line}\n{copy}" for _, line, copy in pairs])))
+    gone = np.array([1 in row.removed_lines for row in found])
+    bits = np.array([(simhash(line) ^ simhash(copy)).bit_count() for _, line, copy in pairs])
+    of_kind = [np.array([pair[0] == kind for pair in pairs]) for kind in (*kinds, "typos")]
+    for chosen in (*of_kind, (bits > 3) & (bits <= 10), bits > 10):
+        assert chosen.sum() >= 20 and gone[chosen].mean() >= 0.9
+
+
+def test_no_pair_of_short_lines_is_missed(spark):
+    draw = Author().random
+    texts = ["".join(draw.choices("aé𠀀", (3, 3, 1), k=draw.randint(1, 14))) for _ in range(200)]
+    expected = removed_by_hand(texts, LineSettings())
+    assert [row.removed_lines for row in by_id(remove_repeated_lines(corpus(spark, texts)))] == expected
+    assert sum(map(len, expected)) > len(texts) - len(set(texts)) + 25
+
+
 def test_awkward_rows_and_documents_that_lose_all_words(spark):
     long = Author().words(5000)
     texts = [None, "", "***", "A b\r\n\nc\na, B", "c\n***", "c", "twice", "twice"]

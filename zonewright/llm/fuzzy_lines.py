@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, by SimHash. All work stays in the JVM."""
+"""Removing lines that repeat across a corpus, exactly or nearly. All work stays in the JVM."""
 
 from dataclasses import dataclass
 from itertools import chain, combinations, pairwise
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from zonewright.functions.expressions import array_of, derive, summarize
 from zonewright.llm.corpus import DOCUMENT_KEY, identified_texts, joiner, with_findings, with_results, words_of
+from zonewright.llm.line_buckets import allowed_edits, character_members, may_be_similar
 from zonewright.llm.linking import linked_groups
 from zonewright.operators.skew import Lookup, large_groups, stored
 from zonewright.scratch import checkpoint
@@ -52,13 +53,13 @@ _REMAINING_TEXT = rf"IF(gone IS NULL, text, array_join({_REMAINING_LINES}, '\n')
 class LineSettings:
     """When two normalised lines count as copies.
 
-    Their 64-bit SimHashes must agree in `equal_blocks` of `n_blocks` blocks. By the pigeonhole principle that is
-    certain when they differ in at most `n_blocks - equal_blocks` bits, and it is likely somewhat beyond. Unrelated
-    lines meet by chance once a corpus has as many lines as the equal blocks have values, 2**32 by default; for a
-    larger corpus raise both numbers alike.
+    Edit similarity decides. Lines are compared if their characters bring them together (see `line_buckets`), or if
+    their 64-bit SimHashes agree in `equal_blocks` of `n_blocks` blocks. By the pigeonhole principle that is certain
+    when they differ in at most `n_blocks - equal_blocks` bits. Unrelated SimHashes meet by chance once a corpus has as
+    many lines as the equal blocks have values, 2**32 by default; for a larger corpus raise both numbers alike.
 
     Attributes:
-        max_distance: The most bits in which the SimHashes may differ.
+        max_distance: The most bits in which the SimHashes may differ for equal blocks to lead to a comparison.
         min_similarity: The least edit similarity: one minus the Levenshtein distance over the longer length.
     """
 
@@ -136,11 +137,16 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     texts = identified_texts(docs)
     occurrences = checkpoint(line_fingerprints(texts))
     lines = checkpoint(summarize(occurrences, _LINE_KEY, node=f"min({_PLACE})", n_rows="count(*)"))
+    by_characters = character_members(_normalised_lines(texts, lines), settings.min_similarity)
     members = _bucket_members(lines, settings)
+    for further in by_characters:
+        members = members.unionByName(further, allowMissingColumns=True)
+    # In a bucket of one search, the traits of the others are null.
+    close = f"bit_count(x.simhash ^ y.simhash) <= {settings.max_distance}"
     groups = linked_groups(
         members,
-        _normalised_lines(texts, members),
-        may_link=f"bit_count(x.simhash ^ y.simhash) <= {settings.max_distance}",
+        stored(_normalised_lines(texts, members)),
+        may_link=f"coalesce({close}, {may_be_similar(settings.min_similarity)})",
         links=_edit_similar(settings.min_similarity),
     )
     repeated = Lookup(groups, ["node"]).join(lines, "left").where("n_rows > 1 OR root != node")
@@ -186,14 +192,14 @@ def _bits(mask: int) -> str:
 
 
 def _normalised_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The `content` of the lines that share a bucket. No other line's text is stored or shuffled."""
+    """The `content` of the lines that are a `node` of `members`."""
     wanted = summarize(members.select("node.*"), DOCUMENT_KEY, numbers="collect_set(line_no)")
     lines = Lookup(wanted, DOCUMENT_KEY).join(texts)
     lines = derive(derive(lines, lines=r"split(text, '\n')"), line_no="explode(numbers)")
-    return stored(lines.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('lines[line_no]')}, ' ') AS content"))
+    return lines.selectExpr(f"{_PLACE} AS node", f"array_join({words_of('lines[line_no]')}, ' ') AS content")
 
 
 def _edit_similar(min_similarity: float) -> str:
     """The edit distance costs the square of the length, so an upper bound that takes one pass settles close pairs."""
-    edits = f"int(greatest(length(x), length(y)) * {1 - min_similarity}D + 1e-9)"
+    edits = allowed_edits("greatest(length(x), length(y))", min_similarity)
     return f"{EDITS_AT_MOST} <= {edits} OR levenshtein(x, y, {edits}) >= 0"
