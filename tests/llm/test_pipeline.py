@@ -56,6 +56,22 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, byt
     assert [tokenizer.decode(ids) for ids in encoded.ids] == list(mixed.text.fillna(""))
 
 
+def test_copies_with_a_changed_word_in_several_lines_leave_no_remnant(spark, tmp_path):
+    author = Author()
+    originals = [[author.words(40) for _ in range(8)] for _ in range(20)]
+    copies = [
+        [f"{line.rsplit(' ', 1)[0]} changed" if no % 2 else line for no, line in enumerate(lines)]
+        for lines in originals
+    ]
+    docs = [{"doc_id": no, "lang": "en", "text": "\n".join(lines)} for no, lines in enumerate(originals + copies)]
+    labels = [{"doc_id": no, "toxic": 0} for no in range(len(originals))]
+
+    clean, _, distinct, mixed, _ = run_on(spark, tmp_path, docs, labels)
+    assert len(clean) == len(docs)
+    assert dict(zip(distinct.doc_id, distinct.text)) == dict(enumerate(map("\n".join, originals)))
+    assert mixed.doc_id.max() < len(originals)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert [len(table) for table in run_on(spark, tmp_path, [], [])] == [0] * 5
 
