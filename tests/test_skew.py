@@ -81,3 +81,10 @@ def test_first_rows_are_limited_before_the_shuffle(skewed, capsys):
 def test_the_latest_row_is_kept_once_despite_copies(spark):
     visits = spark.createDataFrame([(1, 5, 1), (1, 5, 2), (1, 5, 2), (1, 4, 9)], "key int, time int, id int")
     assert rows(latest_rows(visits, ["key"], ["time", "id"])) == [(1, 5, 2)]
+
+
+def test_a_large_lookup_drops_most_rows_without_a_match_before_the_shuffle(spark, no_broadcast):
+    lookup = Lookup(spark.range(0, 20_000, 100).select("id"), ["id"])
+    frame = spark.range(20_000).selectExpr("nullif(int(id), 7) AS id")
+    assert lookup.sift(frame).count() < 1000
+    assert column(lookup.join_few(frame), "id") == list(range(0, 20_000, 100))
