@@ -5,7 +5,9 @@ import numpy as np
 from tests import brute_force
 from tests.support import points_frame, rows
 from zonewright.functions.expressions import derive
+from zonewright.operators import neighbours, sensitivity
 from zonewright.operators.neighbours import NeighbourIndex
+from zonewright.operators.zoning import ZoneModel
 
 
 def test_a_pair_visits_a_block_once_and_every_swap_finds_its_exact_neighbours(spark, small_tasks):
@@ -22,3 +24,19 @@ def test_a_pair_visits_a_block_once_and_every_swap_finds_its_exact_neighbours(sp
         for no, own in enumerate(vectors)
         for axis in np.flatnonzero(own != own[::-1])
     }
+
+
+def test_pairs_go_in_bounded_waves_that_give_the_same_importance(spark, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(160, 3)) * (0.03, 0.03, 1) + np.arange(160)[:, None] % 2
+    schema = "area_id long, latitude double, longitude double, population double"
+    model = ZoneModel(spark.createDataFrame([(no, *row) for no, row in enumerate(values.tolist())], schema), "area_id")
+    whole = rows(sensitivity.feature_importance(model), "feature", "n_changed")
+    assert sum(n_changed for _, n_changed in whole) > 0
+
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr(sensitivity, "WAVE_PAIRS", 80)
+    del model.index
+    waves, search = [], model.index.search_swaps
+    monkeypatch.setattr(model.index, "search_swaps", lambda pairs: waves.append(pairs.count()) or search(pairs))
+    assert rows(sensitivity.feature_importance(model), "feature", "n_changed") == whole
+    assert sum(waves) == 160 and max(waves) < 100
