@@ -11,8 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from zonewright.functions.arrays import matrix, row_chunks, squared_distances
 from zonewright.functions.expressions import derive, quoted, summarize
 from zonewright.operators.blocks import BoxBlocks, step_down
-from zonewright.operators.skew import Lookup, slice_large_groups
-from zonewright.scratch import checkpoint
+from zonewright.operators.skew import Lookup, slice_large_groups, summarize_many
+from zonewright.scratch import checkpoint, measured_checkpoint
 from zonewright.session import task_count
 
 # Sides of the squares in which points meet, in radii.
@@ -66,7 +66,8 @@ def count_within(queries: DataFrame, points: DataFrame, radius: float, by: Seque
     opened = blocks.visit(visits, identity, partial(_count_block, limit, identity), schema)
     if not blocks.levels:
         return opened
-    return summarize(reduce(DataFrame.unionByName, counts, opened), identity, n_within="sum(n_within)")
+    counts = reduce(DataFrame.unionByName, counts, opened)
+    return summarize_many(counts, identity, queries.count(), n_within="sum(n_within)")
 
 
 def count_labels_within(points: DataFrame, radius: float) -> DataFrame:
@@ -80,9 +81,10 @@ def count_labels_within(points: DataFrame, radius: float) -> DataFrame:
     spots = checkpoint(in_squares(spots, side))
     labels = Lookup(spots.select(*square, "label").distinct(), square)
     centres = spots.selectExpr("vector[0] AS x", "vector[1] AS y").distinct()
-    queries = checkpoint(labels.join(in_squares(derive(centres, vector="array(x, y)"), side, radius)))
+    queries = labels.join(in_squares(derive(centres, vector="array(x, y)"), side, radius))
+    queries, asked = measured_checkpoint(queries, n_rows="count(*)")
     counts = count_within(queries, spots, radius, [*square, "label"]).where("n_within > 0")
-    return summarize(counts, ["x", "y", "label"], n_within="sum(n_within)")
+    return summarize_many(counts, ["x", "y", "label"], asked["n_rows"], n_within="sum(n_within)")
 
 
 def in_squares(points: DataFrame, side: float, radius: float = 0) -> DataFrame:
