@@ -40,3 +40,20 @@ def test_pairs_go_in_bounded_waves_that_give_the_same_importance(spark, monkeypa
     monkeypatch.setattr(model.index, "search_swaps", lambda pairs: waves.append(pairs.count()) or search(pairs))
     assert rows(sensitivity.feature_importance(model), "feature", "n_changed") == whole
     assert sum(waves) == 160 and max(waves) < 100
+
+
+def test_small_data_sets_store_no_pairs_and_get_the_same_importance(spark, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(240, 3)) * (0.06, 0.06, 1) + np.arange(240)[:, None] % 2
+    schema = "city_id long, area_id long, latitude double, longitude double, population double"
+    areas = [(int(no < 90), 1000 - no, *row) for no, row in enumerate(values.tolist())]
+    model = ZoneModel(spark.createDataFrame(areas, schema), "area_id", ["city_id"])
+    stored, store = [], sensitivity.checkpoint
+    monkeypatch.setattr(sensitivity, "checkpoint", lambda pairs: stored.append(pairs.count()) or store(pairs))
+
+    found = []
+    for limit in (150, 90, 0):
+        monkeypatch.setattr(sensitivity, "WHOLE_ROWS", limit)
+        found.append(rows(sensitivity.feature_importance(model, seed=3), "city_id", "feature", "n_changed"))
+    assert stored == [150, 240]
+    assert found[0] == found[1] == found[2]
+    assert {city for city, _, n_changed in found[0] if n_changed} == {0, 1}
