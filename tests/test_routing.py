@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from tests.support import points_frame
-from zonewright.operators import pivot_blocks
+from tests import brute_force
+from tests.support import column, points_frame
+from zonewright.operators import neighbours, pivot_blocks, skew
 from zonewright.operators.neighbours import NeighbourIndex
 
 
@@ -22,3 +23,29 @@ def test_copies_of_queries_are_made_a_bounded_piece_at_a_time():
     parts = pa.table({"part": list(map(str, range(50))), "pivot": vectors[:50], "radius": np.ones(50)})
     sizes = [piece.num_rows for piece in pivot_blocks._step_down(False, queries, parts)]
     assert sum(sizes) == 50_000 and max(sizes) <= pivot_blocks.ROUTED_ROWS
+
+
+def test_only_a_sample_of_the_queries_is_routed_to_size_their_slices(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 800)
+    monkeypatch.setattr(skew, "COUNTED_PER_SLICE", 20)
+    points = points_frame(spark, np.random.default_rng(0).normal(size=(1000, 3)))
+    routed, step = spark.sparkContext.accumulator(0), pivot_blocks._step_down
+
+    def counting_step(home_only, queries, parts):
+        routed.add(len(queries))
+        return step(home_only, queries, parts)
+
+    monkeypatch.setattr(pivot_blocks, "_step_down", counting_step)
+    assert len(NeighbourIndex(points, 3, 3).search(points).collect()) == 1000
+    assert 2000 <= routed.value < 2400
+
+
+def test_the_blocks_of_an_approximate_index_grow_with_the_points_and_keep_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 20)
+    vectors = np.random.default_rng(0).normal(size=(1920, 6))
+    points = points_frame(spark, vectors)
+    index = NeighbourIndex(points, 3, 6, approximate=True)
+    assert index.blocks.block_rows == 60 and index.blocks.points.select("block").distinct().count() <= 70
+    found = column(index.approximate_search(points.where("id < 200"), 0.95, others_only=True), "neighbours")
+    third = np.sort(brute_force.distances(vectors[:200], vectors))[:, 3:4]
+    assert (np.array(found)[:, :, 0] <= third).mean() >= 0.95
