@@ -6,6 +6,7 @@ import numpy as np
 
 from tests import brute_force
 from zonewright.functions import nearest
+from zonewright.functions.pivots import Pivots
 
 
 def normal(*shape):
@@ -26,3 +27,11 @@ def test_a_wild_reading_that_ties_with_every_point():
     (_, point, distance), peak = with_peak_mb(nearest.nearest_points, asked, stored, 7)
     assert list(zip(distance[:7], point[:7])) == brute_force.nearest(asked[0], stored, range(8000), 7)
     assert peak < 60
+
+
+def test_bounding_the_distances_to_many_blocks():
+    queries = normal(10_000, 15)
+    pivots, radii = Pivots(queries[:128]), np.ones(128)
+    gaps, peak = with_peak_mb(pivots.gaps, queries, radii)
+    assert np.allclose(gaps[::999], np.vstack([pivots.gaps(query[None], radii) for query in queries[::999]]))
+    assert peak < 1.5 * gaps.nbytes / 1e6
