@@ -35,3 +35,14 @@ def test_bounding_the_distances_to_many_blocks():
     gaps, peak = with_peak_mb(pivots.gaps, queries, radii)
     assert np.allclose(gaps[::999], np.vstack([pivots.gaps(query[None], radii) for query in queries[::999]]))
     assert peak < 1.5 * gaps.nbytes / 1e6
+
+
+def test_many_queries_that_each_want_many_neighbours():
+    vectors = normal(50_000, 4)
+    found, peak = with_peak_mb(nearest.nearest_points, vectors, vectors, 16)
+    for no in (0, 25_000, 49_999):
+        listed = slice(16 * no, 16 * no + 16)
+        assert list(zip(found[2][listed], found[1][listed])) == brute_force.nearest(
+            vectors[no], vectors, range(50_000), 16
+        )
+    assert peak < 3 * sum(part.nbytes for part in found) / 1e6
