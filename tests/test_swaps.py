@@ -57,3 +57,17 @@ def test_small_data_sets_store_no_pairs_and_get_the_same_importance(spark, monke
     assert stored == [150, 240]
     assert found[0] == found[1] == found[2]
     assert {city for city, _, n_changed in found[0] if n_changed} == {0, 1}
+
+
+def test_a_swap_that_lands_far_from_its_row_visits_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 100)
+    vectors = np.random.default_rng(0).uniform(-1, 1, (1000, 2)) * (100, 1)
+    points = points_frame(spark, vectors)
+    index, visits = NeighbourIndex(points, 3, 2), []
+    descend = index.blocks.descend_swaps
+    monkeypatch.setattr(index.blocks, "descend_swaps", lambda *given: visits.append(descend(*given)) or visits[-1])
+    found = index.search_swaps(derive(points.where("id < 100"), partner="array(-vector[0], vector[1])")).collect()
+    assert {row.id: list(map(tuple, row.neighbours)) for row in found} == {
+        no: brute_force.nearest(own * (-1, 1), vectors, range(1000), 3) for no, own in enumerate(vectors[:100])
+    }
+    assert visits[0].count() <= 2 * 100
