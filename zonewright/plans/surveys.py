@@ -17,10 +17,11 @@ from zonewright.schema import (
     MEASURE_CEILINGS,
     MEASURE_DECIMALS,
     MEASURES,
+    MODEL_FEATURES,
     NUMERIC_COLUMNS,
     SURVEY_RECENCY,
 )
-from zonewright.scratch import output_folder
+from zonewright.scratch import output_folder, scratch_folder
 from zonewright.session import run_together
 from zonewright.settings import DEFAULTS, ZoneSettings
 from zonewright.sources.csv_files import write_csv
@@ -133,10 +134,16 @@ def reclassify_after_surveys(
     versioned table `city_zones`. Also writes `zone_changes` and the outputs of `merge_surveys`.
     """
     folder = output_folder(spark, output_dir)
+
+    def merged_areas() -> DataFrame:
+        # Fitting reads its rows many times, and each reading of a versioned table joins its versions again.
+        merged = merge_surveys(spark, data_dir, folder).select(*AREA_KEYS, *MODEL_FEATURES, LABEL)
+        return write_table(merged, scratch_folder(spark))
+
     before, after = run_together(
         spark,
         lambda: fit_cities(read_table(spark, data_dir, "areas"), settings).classified(),
-        lambda: fit_cities(merge_surveys(spark, data_dir, folder), settings).classified(),
+        lambda: fit_cities(merged_areas(), settings).classified(),
     )
     compared = after.alias("new").join(before.alias("old"), "area_id", "left")
     changes = compared.where("old.city_id IS NULL OR new.zone_knn IS DISTINCT FROM old.zone_knn").selectExpr(
