@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from tests import brute_force
 from zonewright.functions import nearest
@@ -46,3 +47,11 @@ def test_many_queries_that_each_want_many_neighbours():
             vectors[no], vectors, range(50_000), 16
         )
     assert peak < 3 * sum(part.nbytes for part in found) / 1e6
+
+
+def test_dropping_surplus_copies_of_long_vectors():
+    vectors = np.tile(normal(4000, 64), (5, 1))
+    points = pa.table({"id": np.arange(20_000), "vector": list(vectors)})
+    kept, peak = with_peak_mb(nearest.without_surplus_copies, points, 3)
+    assert kept["id"].to_pylist() == list(range(12_000))
+    assert peak < 0.5 * vectors.nbytes / 1e6
