@@ -55,3 +55,10 @@ def test_dropping_surplus_copies_of_long_vectors():
     kept, peak = with_peak_mb(nearest.without_surplus_copies, points, 3)
     assert kept["id"].to_pylist() == list(range(12_000))
     assert peak < 0.5 * vectors.nbytes / 1e6
+
+
+def test_placing_points_among_many_blocks():
+    points = normal(16_384, 15)
+    (cells, _), peak = with_peak_mb(Pivots(points[:128]).nearest, points)
+    assert (cells[::50] == brute_force.distances(points[::50], points[:128]).argmin(axis=1)).all()
+    assert peak < 4
